@@ -1,0 +1,92 @@
+"""Maintained tables as numbered Parquet snapshots, for upserts and restarts.
+
+A maintained table lives under one folder as ``v=<n>`` snapshot folders.
+Each update writes the whole new state as the next snapshot and never touches
+the current one, so a job stopped mid-write leaves the last complete snapshot
+in place; readers take the highest number. Streaming jobs number snapshots by
+micro-batch id, which makes a replayed batch rewrite the same snapshot.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"/v=(\d+)/")
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Snapshot numbers present under ``path`` (from the file listing)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+
+
+def snapshot_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/v={version}"
+
+
+def read_version(spark: SparkSession, path: str, version: int,
+                 schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(snapshot_path(path, version))
+
+
+def latest(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    found = [v for v in versions(spark, path) if before is None or v < before]
+    return found[-1] if found else None
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None):
+    v = latest(spark, path)
+    return None if v is None else read_version(spark, path, v, schema)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
+    """Write ``df`` as snapshot ``version`` and return the written snapshot."""
+    target = snapshot_path(path, version)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def merge(current: DataFrame | None, updates: DataFrame, keys: list[str],
+          deletes: DataFrame | None = None) -> DataFrame:
+    """Rows of ``updates`` plus the rows of ``current`` whose key they do not
+    carry (and that ``deletes`` does not name)."""
+    if current is None:
+        return updates
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    if deletes is not None:
+        kept = kept.join(deletes.select(*keys), keys, "left_anti")
+    return updates.unionByName(kept.select(*updates.columns))
+
+
+def upsert(df: DataFrame, path: str, keys: list[str], version: int | None = None,
+           base: int | None = None) -> DataFrame:
+    """Upsert ``df`` by ``keys`` into the table at ``path`` as a new snapshot.
+
+    ``version`` defaults to one past the latest snapshot; ``base`` (the
+    snapshot merged into) defaults to the latest snapshot below ``version``.
+    """
+    spark = df.sparkSession
+    if version is None:
+        last = latest(spark, path)
+        version = 0 if last is None else last + 1
+    if base is None:
+        base = latest(spark, path, before=version)
+    current = None if base is None else read_version(spark, path, base, df.schema)
+    return write_version(merge(current, df, keys), path, version)
+
+
+def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def with_literal(df: DataFrame, name: str, value) -> DataFrame:
+    return df.withColumn(name, F.lit(value))

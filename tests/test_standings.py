@@ -7,7 +7,7 @@ import pytest
 from scorebook.plans import standings as P
 from scorebook.plans import standings_sql as Q
 from scorebook.plans.rosters import roster_frame
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
     (P.team_record, Q.TEAM_RECORD_SQL),
@@ -39,8 +39,7 @@ def test_export_round_trip(spark, odd_dir):
     direct = P.standings_frame(spark, odd_dir)
     assert [(f.name, f.dataType) for f in exported.schema] == \
         [(f.name, f.dataType) for f in direct.schema]
-    assert exported.exceptAll(direct).count() == 0
-    assert direct.exceptAll(exported).count() == 0
+    assert spark_rows(exported) == spark_rows(direct)
 
 
 def test_venue_records_add_up(spark, odd_dir):
