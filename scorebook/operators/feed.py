@@ -23,8 +23,9 @@ CLOSED_STATES = ["final", "postponed"]
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per msg_id (redeliveries are identical copies)."""
-    return feed.dropDuplicates(["msg_id"])
+    """One row per msg_id: redeliveries are identical copies, so a row
+    ``distinct`` (a hash aggregate, reduced map-side) removes them."""
+    return feed.distinct()
 
 
 def parsed_finals(feed: DataFrame) -> DataFrame:

@@ -19,8 +19,13 @@ GAME_COLUMNS = ["game_id", "league_code", "sport", "season", "game_date",
 
 
 def distinct_games(game_scores: DataFrame) -> DataFrame:
-    """One row per game_id; the copies of a game_id are identical rows."""
-    return game_scores.dropDuplicates(["game_id"])
+    """One row per game_id.
+
+    The copies of a game_id are identical rows, so a row ``distinct`` gives
+    one row per game_id; it plans as a hash aggregate that collapses copies
+    map-side, even for a game repeated very many times.
+    """
+    return game_scores.distinct()
 
 
 def cleaned_games(game_scores: DataFrame) -> DataFrame:

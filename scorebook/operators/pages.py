@@ -39,7 +39,9 @@ def sport_slug(sport: Column) -> Column:
 
 def manifest(crawl_dates: DataFrame, prefix: str = URL_PREFIX) -> DataFrame:
     """One url per distinct (division_uid, game_date); repeated rows count once."""
-    rows = crawl_dates.dropDuplicates(["division_uid", "game_date"])
+    # Rows equal in (division_uid, game_date) are copies: a row distinct
+    # removes them with a hash aggregate.
+    rows = crawl_dates.select(*MANIFEST_COLUMNS[:-1]).distinct()
     url = F.concat(F.lit(prefix), F.date_format("game_date", URL_DATE_FORMAT),
                    F.lit("&sport="), sport_slug(F.col("sport")),
                    F.lit("&league="), F.col("league_code"),
