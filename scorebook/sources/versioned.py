@@ -58,12 +58,13 @@ def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
 def merge(current: DataFrame | None, updates: DataFrame, keys: list[str],
           deletes: DataFrame | None = None) -> DataFrame:
     """Rows of ``updates`` plus the rows of ``current`` whose key they do not
-    carry (and that ``deletes`` does not name)."""
+    carry and whose columns match no row of ``deletes`` (joined on all of
+    ``deletes``' columns, e.g. a url to drop all its rows)."""
     if current is None:
         return updates
     kept = current.join(updates.select(*keys), keys, "left_anti")
     if deletes is not None:
-        kept = kept.join(deletes.select(*keys), keys, "left_anti")
+        kept = kept.join(deletes, deletes.columns, "left_anti")
     return updates.unionByName(kept.select(*updates.columns))
 
 
