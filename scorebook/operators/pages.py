@@ -56,15 +56,17 @@ def good_fetch(status: Column | str = "http_status", html: Column | str = "html"
     return (s == 200) & h.isNotNull() & (F.length(h) > 0)
 
 
+def with_fetch_reason(facts: DataFrame) -> DataFrame:
+    """Add ``reason`` ('http_status' or 'empty_html') for unusable fetches."""
+    return facts.withColumn("reason", F.when(F.col("http_status") != 200, F.lit("http_status"))
+                            .when(~F.col("good"), F.lit("empty_html")))
+
+
 def fetch_facts(pages: DataFrame) -> DataFrame:
     """Fetch metadata without the page body: page_id, url, fetched_at,
-    http_status, good, and reason ('http_status' or 'empty_html') for
-    fetches that cannot be used."""
-    return (pages
-            .select("page_id", "url", "fetched_at", "http_status",
-                    good_fetch().alias("good"))
-            .withColumn("reason", F.when(F.col("http_status") != 200, F.lit("http_status"))
-                        .when(~F.col("good"), F.lit("empty_html"))))
+    http_status, good, and reason for fetches that cannot be used."""
+    return with_fetch_reason(pages.select("page_id", "url", "fetched_at", "http_status",
+                                          good_fetch().alias("good")))
 
 
 def page_elements(pages: DataFrame) -> DataFrame:

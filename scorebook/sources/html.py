@@ -190,6 +190,20 @@ def find_elements(html: str | None, attribute: str, value: str | None = None,
     return [(v, i, "".join(parts)) for v, i, parts in parser.found]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Pages spread over at least the cluster's parallelism before parsing.
+
+    Parsing is CPU-bound Python; a page table stored in a few large row
+    groups would otherwise be parsed by a few tasks. A large table already
+    yields many more scan partitions than cores and is left as it is, so
+    the pages are shuffled only when that is cheap.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 ELEMENT_FIELDS = [
     T.StructField("pos", T.IntegerType()),
     T.StructField("value", T.StringType()),
@@ -215,7 +229,7 @@ def extract_elements(df: DataFrame, attribute: str, value: str | None = None,
     map-only: it runs where the pages are read.
     """
     keep = list(keep or [])
-    src = df.select(*keep, html_col)
+    src = spread(df.select(*keep, html_col))
     kept_fields = [f for f in src.schema.fields if f.name in keep]
     schema = T.StructType(kept_fields + ELEMENT_FIELDS)
 
