@@ -69,9 +69,9 @@ def text_greater(left: Column, right: Column) -> Column:
 
 
 def outcomes_compat(games: DataFrame) -> DataFrame:
-    """Outcomes by the original rules: text comparison, tie = home both ways.
+    """Outcomes by the legacy rules: text comparison, tie = home both ways.
 
-    Labels carry the text 'NA' instead of NULL, as the original output did.
+    Labels carry the text 'NA' instead of NULL, as legacy outputs do.
     """
     a_txt, h_txt = F.col("away_score").cast("string"), F.col("home_score").cast("string")
     at, ht = F.col("away_team"), F.col("home_team")

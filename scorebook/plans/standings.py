@@ -66,7 +66,7 @@ def standings_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standings_full_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full standings table by the original script's rules."""
+    """The full standings table by the legacy rules."""
     return standings_frame(spark, data_dir, compat=True)
 
 
@@ -76,7 +76,7 @@ def game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_outcomes_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game outcomes by the original rules (text comparison, tie = home both)."""
+    """Game outcomes by the legacy rules (text comparison, tie = home both)."""
     return G.outcomes_compat(archive_frame(spark, data_dir)).select(*OUTCOME_COLUMNS)
 
 
