@@ -12,10 +12,11 @@ Two rule sets share the plan:
 
 * default: scores compare as numbers, a tie is neither a win nor a loss but
   counts as a game, counts and sums of nothing are 0, means of nothing NULL;
-* ``compat=True``: the legacy rules, defects included, to reproduce old outputs: scores
-  compare as text, a tie books the home team as winner and loser, games
-  played is wins plus losses, and only the overall and venue records are
-  zero-filled, so sums, totals and in-class counts of nothing stay NULL.
+* ``compat=True``: the legacy rules, defects included, to reproduce old
+  outputs: scores compare as text, a tie books the home team as winner and
+  loser, games played is wins plus losses, and only the overall and venue
+  records are zero-filled, so sums, totals and in-class counts of nothing
+  stay NULL.
 """
 
 from __future__ import annotations

@@ -23,9 +23,15 @@ def _source(data_dir: str, name: str) -> str:
     return table_path(data_dir, name) + "*"
 
 
+# Version of the streaming state layout. A stream checkpoint only resumes
+# with the aggregation that wrote it, so a change to a streaming job's state
+# bumps this number and starts its tables afresh in a new folder.
+STATE_VERSION = 1
+
+
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> str:
     checkpoint_dir(spark)
-    return f"{dataset_dir(spark, data_dir)}/streams/{job}"
+    return f"{dataset_dir(spark, data_dir)}/streams/{job}-v{STATE_VERSION}"
 
 
 def feed_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
