@@ -101,3 +101,24 @@ def test_computer_ranking(spark, small_dir):
         members.sort(key=lambda r: r["rank"])
         assert [r["rank"] for r in members] == list(range(1, len(members) + 1))
         assert all(a.rating >= b.rating for a, b in zip(members, members[1:]))
+
+
+def test_sparse_solver_matches_dense():
+    from scorebook.operators import ratings as R
+    rng = np.random.default_rng(7)
+    n, half = 240, 120
+    edges = [(i, j) for i in range(n) for j in range(i + 1, n)
+             if rng.random() < 0.06 and (i < half) == (j < half)]
+    rows = np.array([a for a, _ in edges] + [b for _, b in edges])
+    cols = np.array([b for _, b in edges] + [a for a, _ in edges])
+    ones = np.ones(len(rows))
+    degree = np.bincount(rows, minlength=n).astype(float)
+    b = rng.normal(size=n)
+    for part in (slice(0, half), slice(half, n)):
+        b[part] -= b[part].mean()
+    dense = R._solve_system(degree, rows, cols, ones, b, singular=True)
+    sparse = R._conjugate_gradient(degree, rows, cols, ones, b)
+    assert np.abs(dense - sparse).max() < 1e-9
+    assert abs(sparse[:half].sum()) < 1e-9 and abs(sparse[half:].sum()) < 1e-9
+    colley = R._conjugate_gradient(degree + 2, rows, cols, ones, b)
+    assert np.abs(colley - R._solve_system(degree + 2, rows, cols, ones, b, False)).max() < 1e-9
