@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators import pages as PG
-from scorebook.session import checkpoint_dir, dataset_dir
+from scorebook.session import cut_lineage, dataset_dir
 from scorebook.sources.html import extract_elements
 from scorebook.sources.sinks import write_and_read, write_parquet
 from scorebook.sources import versioned
@@ -23,8 +23,7 @@ from scorebook.sources.tables import read_table
 
 def scoreboard_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed elements and fetch facts of every stored scoreboard page."""
-    checkpoint_dir(spark)
-    return PG.page_elements(read_table(spark, data_dir, "scoreboard_pages")).checkpoint()
+    return cut_lineage(PG.page_elements(read_table(spark, data_dir, "scoreboard_pages")))
 
 
 def manifest_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.scorebook.outputDir"
 
@@ -79,3 +80,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{output_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the checkpoint folder and continue from there.
+
+    An eager checkpoint runs one job to count the rows and a second one to
+    write them; persisting first lets the second job read the first one's
+    result instead of recomputing the plan. The cache is dropped once the
+    checkpoint files exist.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -29,6 +29,7 @@ from scorebook.functions.dates import season_of
 from scorebook.operators import feed as FD
 from scorebook.operators import standings as S
 from scorebook.sources import versioned
+from scorebook.session import cut_lineage
 from scorebook.sources.tables import SCHEMAS
 
 LATEST_COLUMNS = ["contest_id", "msg_id", "seq", "status", "text", "received_at", "messages"]
@@ -163,8 +164,7 @@ def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         finals = _upsert_finals(batch, finals_table, batch_id)
-        touched = (batch.select(season_of("m.game_date").alias("season")).distinct()
-                   .checkpoint())
+        touched = cut_lineage(batch.select(season_of("m.game_date").alias("season")).distinct())
         games = finals.join(touched, finals.game_date.isNotNull() &
                             (season_of(finals.game_date) == touched.season), "left_semi")
         records = season_records(games, roster.join(touched, "season", "left_semi"))

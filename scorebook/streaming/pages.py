@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators import pages as PG
-from scorebook.session import checkpoint_dir
+from scorebook.session import cut_lineage
 from scorebook.sources import versioned
 from scorebook.sources.sinks import write_parquet
 from scorebook.sources.tables import SCHEMAS
@@ -52,8 +52,7 @@ def _later(candidate: DataFrame, current: DataFrame | None) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, games_table: str, fetches_table: str,
                  quarantine: str) -> None:
     spark = batch.sparkSession
-    checkpoint_dir(spark)
-    elements = PG.page_elements(batch).checkpoint()
+    elements = cut_lineage(PG.page_elements(batch))
     facts = PG.headers(elements)
     write_parquet(PG.fetch_facts(batch).where(~F.col("good")).drop("good"),
                   f"{quarantine}/fetches/batch={batch_id}")
@@ -62,7 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, games_table: str, fetches_tabl
     fetch_schema = PG.selected_fetches(facts).schema
     current = None if base_fetch is None else versioned.read_version(
         spark, fetches_table, base_fetch, fetch_schema)
-    newer = _later(PG.selected_fetches(facts), current).checkpoint()
+    newer = cut_lineage(_later(PG.selected_fetches(facts), current))
 
     parsed = PG.selected_boxscores(elements).join(newer.select("page_id"), "page_id", "left_semi")
     write_parquet(PG.rejected_contests(parsed), f"{quarantine}/contests/batch={batch_id}")
