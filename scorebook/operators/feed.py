@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.contest import with_parsed_contest
-from scorebook.functions.dates import season_of
 
 GAME_FIELDS = ["away_score", "away_team", "home_score", "home_team"]
 FINAL = "final"
@@ -186,12 +185,6 @@ def contest_rows(feed: DataFrame) -> DataFrame:
     return feed.groupBy("contest_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def feed_season(game_date: Column | str) -> Column:
-    return season_of(game_date)
-
-
-def page_side(page_contests: DataFrame) -> DataFrame:
-    return page_contests.select("contest_id", *GAME_FIELDS)
 
 
 def reconcile(feed_side: DataFrame, page_rows: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from scorebook.functions.rounding import share_2dp, whole
 from scorebook.operators.games import team_sides
 
-ROSTER_KEY = ["school_id", "season", "sport"]
 ROSTER_OUT = ["school_id", "season", "sport", "league_code", "class_code", "team", "enrollment"]
 MATCH_KEYS = ["league_code", "sport", "season"]
 

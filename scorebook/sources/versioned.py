@@ -13,7 +13,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"/v=(\d+)/")
@@ -84,10 +83,3 @@ def upsert(df: DataFrame, path: str, keys: list[str], version: int | None = None
     current = None if base is None else read_version(spark, path, base, df.schema)
     return write_version(merge(current, df, keys), path, version)
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_literal(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

@@ -9,7 +9,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scorebook.functions import clean_name, fold_name, season_of, share_2dp, whole
 from scorebook.functions.contest import with_parsed_contest
