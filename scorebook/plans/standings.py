@@ -114,6 +114,14 @@ def ordered_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.select(*KEY, "win_pct", F.row_number().over(division).alias("position"))
 
 
+def division_leaders(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The ``top`` teams of each division by win share (the top of
+    ``ordered_standings``). Spark plans the ranked window with a limit as a
+    per-partition top-k before the shuffle, so only ``top`` rows per
+    division and task are exchanged."""
+    return ordered_standings(spark, data_dir).where(F.col("position") <= top)
+
+
 def standings_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings written as CSV files with a header, one folder per season and
     sport, and read back with the standings schema (an exact round trip)."""

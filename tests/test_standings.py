@@ -47,3 +47,19 @@ def test_venue_records_add_up(spark, odd_dir):
     bad = st.where("home_wins + away_wins <> wins OR home_losses + away_losses <> losses "
                    "OR wins + losses > games_played")
     assert bad.count() == 0
+
+
+def test_division_leaders_are_the_top_positions(spark, small_dir):
+    leaders = P.division_leaders(spark, small_dir)
+    ordered = P.ordered_standings(spark, small_dir).where("position <= 3")
+    assert spark_rows(leaders) == spark_rows(ordered)
+    assert leaders.groupBy("league_code", "sport", "season", "class_code").count() \
+        .where("count > 3").count() == 0
+
+
+def test_source_comparison_flags(spark, small_dir):
+    from scorebook.plans import runs
+    rows = runs.standings_source_comparison(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.agree == (r.page_wins == r.feed_wins and r.page_losses == r.feed_losses)
