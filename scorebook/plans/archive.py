@@ -10,7 +10,7 @@ from scorebook.operators import archive as A
 from scorebook.plans.rosters import roster_frame
 from scorebook.plans.standings import archive_frame, standings_frame
 from scorebook.session import dataset_dir
-from scorebook.sources import versioned
+from scorebook.sources import keyed
 from scorebook.sources.sinks import write_and_read, write_parquet
 from scorebook.sources.tables import read_table
 
@@ -74,10 +74,12 @@ def archive_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_games_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per real game, upserted into the merged games table by game
     identity."""
-    merged = A.merged_reports(read_table(spark, data_dir, "game_scores"))
-    return versioned.upsert(merged, f"{dataset_dir(spark, data_dir)}/merged_games",
-                            ["sport", "game_date", "league_code", "away_team", "home_team"]) \
-        .select(*A.DEDUP_COLUMNS)
+    merged = (A.merged_reports(read_table(spark, data_dir, "game_scores"))
+              .withColumn("away_fold", F.lower("away_team"))
+              .withColumn("home_fold", F.lower("home_team")))
+    table = f"{dataset_dir(spark, data_dir)}/merged_games"
+    keyed.upsert(merged, table, A.IDENTITY)
+    return keyed.read(spark, table, merged.schema).select(*A.DEDUP_COLUMNS)
 
 
 def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:

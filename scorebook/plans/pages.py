@@ -17,7 +17,7 @@ from scorebook.operators import pages as PG
 from scorebook.session import cut_lineage, dataset_dir
 from scorebook.sources.html import extract_elements
 from scorebook.sources.sinks import write_and_read, write_parquet
-from scorebook.sources import versioned
+from scorebook.sources import keyed
 from scorebook.sources.tables import read_table
 
 
@@ -122,8 +122,9 @@ def unfinished_contests(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_games_by_contest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One league-wide row per contest, upserted into the contest games table."""
     merged = PG.games_by_contest(_parsed(spark, data_dir))
-    return versioned.upsert(merged, f"{dataset_dir(spark, data_dir)}/contest_games",
-                            ["contest_id"])
+    table = f"{dataset_dir(spark, data_dir)}/contest_games"
+    keyed.upsert(merged, table, ["contest_id"])
+    return keyed.read(spark, table, merged.schema).select(*merged.columns)
 
 
 def cross_division_contests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,93 @@
+"""Maintained tables: Parquet tables upserted by key, one hash bucket at a time.
+
+A maintained table is partitioned into ``bucket=<n>`` folders by a hash of
+its bucket key. An upsert computes the new content of only the buckets its
+rows (and deletions) fall into and writes them with dynamic partition
+overwrite, so the cost of an update grows with the update, not with the
+table. Every rewritten bucket also carries one marker row (``live`` false),
+so a bucket whose rows were all deleted is still rewritten; readers keep
+``live`` rows only.
+
+Upserts are idempotent: writing the same updates again gives the same
+table. Streaming jobs rely on that: a micro-batch replayed after a stop
+rewrites the same buckets with the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scorebook.session import cut_lineage
+
+BUCKET = "bucket"
+LIVE = "live"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(columns: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
+    try:
+        if schema is None:
+            return spark.read.parquet(path)
+        full = T.StructType(list(schema.fields) + [T.StructField(LIVE, T.BooleanType())])
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table's live rows (without the bucket and marker columns), or
+    None if it was never written."""
+    stored = _stored(spark, path, schema)
+    if stored is None:
+        return None
+    return stored.where(F.col(LIVE)).drop(LIVE, BUCKET)
+
+
+def upsert(updates: DataFrame, path: str, keys: list[str], bucket_keys: list[str] | None = None,
+           deletes: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace by ``keys`` the rows of ``updates``; drop rows matching
+    ``deletes`` on all of its columns (which must include ``bucket_keys``).
+
+    ``bucket_keys`` (default ``keys``) must be a subset of ``keys`` and of
+    ``deletes``' columns, so every row a change can touch lies in a bucket
+    the change names.
+    """
+    spark = updates.sparkSession
+    bucket_keys = bucket_keys or keys
+    columns = updates.columns
+    new_rows = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    touched = new_rows.select(BUCKET)
+    if deletes is not None:
+        touched = touched.unionByName(deletes.select(bucket_of(bucket_keys, buckets).alias(BUCKET)))
+    # At most ``buckets`` small integers reach the driver.
+    names = sorted(r[0] for r in touched.distinct().collect())
+    if not names:
+        return
+    stored = _stored(spark, path, updates.schema)
+    merged = new_rows.withColumn(LIVE, F.lit(True))
+    if stored is not None:
+        kept = (stored.where(F.col(LIVE) & F.col(BUCKET).isin(names))
+                .join(updates.select(*keys), keys, "left_anti"))
+        if deletes is not None:
+            kept = kept.join(deletes, deletes.columns, "left_anti")
+        merged = merged.unionByName(kept.select(*columns, BUCKET, LIVE))
+    markers = spark.createDataFrame([(n,) for n in names], f"{BUCKET} int") \
+        .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in updates.schema.fields],
+                BUCKET, F.lit(False).alias(LIVE))
+    # Materialised first: the write below replaces files this plan reads.
+    result = cut_lineage(merged.unionByName(markers))
+    (result.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def replace_all(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert every row of ``df`` (a full recomputation of the table's keys)."""
+    upsert(df, path, keys, buckets=buckets)

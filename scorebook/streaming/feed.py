@@ -11,12 +11,12 @@ Each job is a Structured Streaming query:
   (an ordered-struct ``max``/``min`` and counts), so arrival order and batch
   boundaries do not change the result. Aggregates are combined map-side
   before the state shuffle, so a flooding contest adds one row per task.
-* ``update`` mode hands each micro-batch the keys whose summary changed;
-  ``foreachBatch`` upserts them into a table kept as numbered snapshots (see
-  ``sources.versioned``), the snapshot number being the micro-batch id. A
-  micro-batch replayed after a stop rewrites the same snapshot from the same
-  base, and the stream checkpoint records which input files are done, so a
-  restart neither loses nor repeats messages.
+* ``update`` mode hands each micro-batch the keys whose summary changed,
+  with their full current value; ``foreachBatch`` upserts them into a
+  bucketed table (see ``sources.keyed``), rewriting only the buckets those
+  keys fall in. The sink mirrors the state store, so a micro-batch replayed
+  after a stop writes the same rows again, and the stream checkpoint records
+  which input files are done: a restart neither loses nor repeats messages.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from scorebook.functions.contest import with_parsed_contest
 from scorebook.functions.dates import season_of
 from scorebook.operators import feed as FD
 from scorebook.operators import standings as S
-from scorebook.sources import versioned
+from scorebook.sources import keyed
 from scorebook.session import cut_lineage
 from scorebook.sources.tables import SCHEMAS
 
@@ -50,11 +50,11 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def _result(spark: SparkSession, table: str, schema, columns: list[str]) -> DataFrame:
-    """The table's latest snapshot; an empty table before the first one."""
-    latest = versioned.read_latest(spark, table, schema)
-    if latest is None:
-        latest = spark.createDataFrame([], schema)
-    return latest.select(*columns)
+    """The table's rows; an empty table before the first write."""
+    rows = keyed.read(spark, table, schema)
+    if rows is None:
+        rows = spark.createDataFrame([], schema)
+    return rows.select(*columns)
 
 
 def _run(summary: DataFrame, checkpoint: str, on_batch) -> None:
@@ -68,7 +68,7 @@ def _run(summary: DataFrame, checkpoint: str, on_batch) -> None:
 
 def _upsert_batch(table: str, keys: list[str], shape):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        versioned.upsert(shape(batch), table, keys, version=batch_id)
+        keyed.upsert(shape(batch), table, keys)
     return on_batch
 
 
@@ -115,26 +115,21 @@ def _chosen(batch: DataFrame) -> DataFrame:
     return with_parsed_contest(chosen)
 
 
-def _upsert_finals(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+def _upsert_finals(batch: DataFrame, table: str) -> DataFrame:
     """Upsert the batch's chosen finals: accepted ones replace the contest's
-    row, rejected ones remove it."""
-    parsed = _chosen(batch).persist()
-    spark = batch.sparkSession
-    base = versioned.latest(spark, table, before=batch_id)
+    row, rejected ones remove it. Returns the updated table."""
+    parsed = cut_lineage(_chosen(batch))
     accepted = parsed.where("accepted").select(*FD.FINAL_GAME_COLUMNS)
-    current = None if base is None else versioned.read_version(spark, table, base, accepted.schema)
-    merged = versioned.merge(current, accepted, ["contest_id"],
-                             deletes=parsed.where(~F.col("accepted")).select("contest_id"))
-    written = versioned.write_version(merged, table, batch_id)
-    parsed.unpersist()
-    return written
+    keyed.upsert(accepted, table, ["contest_id"],
+                 deletes=parsed.where(~F.col("accepted")).select("contest_id"))
+    return keyed.read(batch.sparkSession, table, accepted.schema)
 
 
 def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Finished-games table: each contest's newest final, corrections applied."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _upsert_finals(batch, table, batch_id)
+        _upsert_finals(batch, table)
 
     summary = _final_summary(stream)
     _run(summary, checkpoint, on_batch)
@@ -163,17 +158,13 @@ def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        finals = _upsert_finals(batch, finals_table, batch_id)
+        finals = _upsert_finals(batch, finals_table)
         touched = cut_lineage(batch.select(season_of("m.game_date").alias("season")).distinct())
         games = finals.join(touched, finals.game_date.isNotNull() &
                             (season_of(finals.game_date) == touched.season), "left_semi")
         records = season_records(games, roster.join(touched, "season", "left_semi"))
-        base = versioned.latest(spark, standings_table, before=batch_id)
-        current = None if base is None else versioned.read_version(
-            spark, standings_table, base, records.schema)
-        kept = None if current is None else current.join(touched, "season", "left_anti")
-        merged = records if kept is None else records.unionByName(kept)
-        versioned.write_version(merged, standings_table, batch_id)
+        keyed.upsert(records, standings_table, ["school_id", "season", "sport"],
+                     bucket_keys=["season"], deletes=touched)
 
     summary = _final_summary(stream)
     _run(summary, checkpoint, on_batch)

@@ -11,9 +11,11 @@ up new files and, per micro-batch:
 4. appends rejected contests and failed or empty fetches to quarantine
    tables, one folder per micro-batch.
 
-Tables are numbered snapshots keyed by micro-batch id (``sources.versioned``)
-and quarantine folders are per micro-batch, so a micro-batch replayed after a
-stop rewrites exactly what it wrote before; the stream checkpoint records
+Tables are bucketed and upserted by key (``sources.keyed``): the games table
+by url, written before the table of current fetches, so a micro-batch
+replayed after a stop either redoes both or finds its fetches already
+current and its games already in place. Quarantine folders are per
+micro-batch and rewritten whole on replay; the stream checkpoint records
 which files are done. Because "later fetch wins" is order-independent, the
 final games table equals the batch result whatever the batch boundaries or
 arrival order.
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import pages as PG
 from scorebook.session import cut_lineage
-from scorebook.sources import versioned
+from scorebook.sources import keyed
 from scorebook.sources.sinks import write_parquet
 from scorebook.sources.tables import SCHEMAS
 
@@ -57,23 +59,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, games_table: str, fetches_tabl
     write_parquet(PG.fetch_facts(batch).where(~F.col("good")).drop("good"),
                   f"{quarantine}/fetches/batch={batch_id}")
 
-    base_fetch = versioned.latest(spark, fetches_table, before=batch_id)
-    fetch_schema = PG.selected_fetches(facts).schema
-    current = None if base_fetch is None else versioned.read_version(
-        spark, fetches_table, base_fetch, fetch_schema)
-    newer = cut_lineage(_later(PG.selected_fetches(facts), current))
+    candidates = PG.selected_fetches(facts)
+    current = keyed.read(spark, fetches_table, candidates.schema)
+    newer = cut_lineage(_later(candidates, current))
 
     parsed = PG.selected_boxscores(elements).join(newer.select("page_id"), "page_id", "left_semi")
     write_parquet(PG.rejected_contests(parsed), f"{quarantine}/contests/batch={batch_id}")
-    new_games = PG.page_games(parsed)
-
-    base_games = versioned.latest(spark, games_table, before=batch_id)
-    old_games = None if base_games is None else versioned.read_version(
-        spark, games_table, base_games, new_games.schema)
-    versioned.write_version(
-        versioned.merge(old_games, new_games, ["url", "pos"], deletes=newer.select("url")),
-        games_table, batch_id)
-    versioned.write_version(versioned.merge(current, newer, ["url"]), fetches_table, batch_id)
+    keyed.upsert(PG.page_games(parsed), games_table, ["url", "pos"], bucket_keys=["url"],
+                 deletes=newer.select("url"))
+    keyed.upsert(newer, fetches_table, ["url"])
 
 
 def run_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -93,8 +87,7 @@ def run_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
              .start())
     query.awaitTermination()
     spark = stream.sparkSession
-    latest = versioned.read_latest(spark, games_table)
-    if latest is None:
-        empty = spark.createDataFrame([], SCHEMAS["scoreboard_pages"])
-        latest = PG.page_games(PG.selected_boxscores(PG.page_elements(empty)))
-    return latest.select(*PG.PAGE_GAME_COLUMNS)
+    empty = spark.createDataFrame([], SCHEMAS["scoreboard_pages"])
+    shape = PG.page_games(PG.selected_boxscores(PG.page_elements(empty)))
+    games = keyed.read(spark, games_table, shape.schema)
+    return (shape if games is None else games).select(*PG.PAGE_GAME_COLUMNS)

@@ -1,0 +1,34 @@
+"""Bucketed maintained tables: upserts replace by key, deletions remove,
+replaying an upsert changes nothing, and an emptied bucket stays empty."""
+
+from __future__ import annotations
+
+import os
+
+from scorebook.sources import keyed
+
+
+def _rows(spark, path):
+    got = keyed.read(spark, path)
+    return sorted(map(tuple, got.select("k", "v").collect()))
+
+
+def test_upsert_delete_replay(spark, scratch):
+    path = os.path.join(scratch, "keyed-table")
+    base = spark.createDataFrame([(k, f"a{k}") for k in range(10)], "k int, v string")
+    keyed.upsert(base, path, ["k"], buckets=4)
+    assert _rows(spark, path) == [(k, f"a{k}") for k in range(10)]
+
+    changes = spark.createDataFrame([(2, "b2"), (3, "b3"), (11, "b11")], "k int, v string")
+    gone = spark.createDataFrame([(5,)], "k int")
+    for _ in range(2):
+        keyed.upsert(changes, path, ["k"], deletes=gone, buckets=4)
+        want = sorted([(k, f"a{k}") for k in range(10) if k not in (2, 3, 5)]
+                      + [(2, "b2"), (3, "b3"), (11, "b11")])
+        assert _rows(spark, path) == want
+
+    everything = spark.createDataFrame([(k,) for k in range(12)], "k int")
+    empty = spark.createDataFrame([], "k int, v string")
+    keyed.upsert(empty, path, ["k"], deletes=everything, buckets=4)
+    assert _rows(spark, path) == []
+    assert keyed.read(spark, os.path.join(scratch, "never-written")) is None
