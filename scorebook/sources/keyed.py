@@ -15,15 +15,16 @@ rewrites the same buckets with the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.session import cut_lineage
-
 BUCKET = "bucket"
 LIVE = "live"
+# Buckets per table: each bucket is written by one task, so a table that
+# grows past a few GB per bucket is given more buckets.
 DEFAULT_BUCKETS = 64
 
 
@@ -57,37 +58,36 @@ def upsert(updates: DataFrame, path: str, keys: list[str], bucket_keys: list[str
 
     ``bucket_keys`` (default ``keys``) must be a subset of ``keys`` and of
     ``deletes``' columns, so every row a change can touch lies in a bucket
-    the change names.
+    the change names. One job writes the touched buckets: dynamic partition
+    overwrite stages the new files and swaps the bucket folders at commit,
+    so the job may read the buckets it replaces, and a retried task reads
+    the same old files.
     """
     spark = updates.sparkSession
     bucket_keys = bucket_keys or keys
     columns = updates.columns
-    new_rows = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-    touched = new_rows.select(BUCKET)
-    if deletes is not None:
-        touched = touched.unionByName(deletes.select(bucket_of(bucket_keys, buckets).alias(BUCKET)))
-    # At most ``buckets`` small integers reach the driver.
-    names = sorted(r[0] for r in touched.distinct().collect())
-    if not names:
-        return
-    stored = _stored(spark, path, updates.schema)
-    merged = new_rows.withColumn(LIVE, F.lit(True))
-    if stored is not None:
-        kept = (stored.where(F.col(LIVE) & F.col(BUCKET).isin(names))
-                .join(updates.select(*keys), keys, "left_anti"))
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_rows = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+        touched = new_rows.select(BUCKET)
         if deletes is not None:
-            kept = kept.join(deletes, deletes.columns, "left_anti")
-        merged = merged.unionByName(kept.select(*columns, BUCKET, LIVE))
-    markers = spark.createDataFrame([(n,) for n in names], f"{BUCKET} int") \
-        .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in updates.schema.fields],
-                BUCKET, F.lit(False).alias(LIVE))
-    # Materialised first: the write below replaces files this plan reads.
-    result = cut_lineage(merged.unionByName(markers))
-    (result.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
+            touched = touched.unionByName(
+                deletes.select(bucket_of(bucket_keys, buckets).alias(BUCKET)))
+        touched = touched.distinct()
+        merged = new_rows.withColumn(LIVE, F.lit(True))
+        stored = _stored(spark, path, updates.schema)
+        if stored is not None:
+            kept = (stored.where(F.col(LIVE)).join(touched, BUCKET, "left_semi")
+                    .join(updates.select(*keys), keys, "left_anti"))
+            if deletes is not None:
+                kept = kept.join(deletes, deletes.columns, "left_anti")
+            merged = merged.unionByName(kept.select(*columns, BUCKET, LIVE))
+        markers = touched.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in updates.schema.fields],
+            BUCKET, F.lit(False).alias(LIVE))
+        (merged.unionByName(markers).repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+    finally:
+        updates.unpersist()
 
-def replace_all(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert every row of ``df`` (a full recomputation of the table's keys)."""
-    upsert(df, path, keys, buckets=buckets)

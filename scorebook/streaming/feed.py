@@ -21,6 +21,7 @@ Each job is a Structured Streaming query:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,6 @@ from scorebook.functions.dates import season_of
 from scorebook.operators import feed as FD
 from scorebook.operators import standings as S
 from scorebook.sources import keyed
-from scorebook.session import cut_lineage
 from scorebook.sources.tables import SCHEMAS
 
 LATEST_COLUMNS = ["contest_id", "msg_id", "seq", "status", "text", "received_at", "messages"]
@@ -118,10 +118,11 @@ def _chosen(batch: DataFrame) -> DataFrame:
 def _upsert_finals(batch: DataFrame, table: str) -> DataFrame:
     """Upsert the batch's chosen finals: accepted ones replace the contest's
     row, rejected ones remove it. Returns the updated table."""
-    parsed = cut_lineage(_chosen(batch))
+    parsed = _chosen(batch).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where("accepted").select(*FD.FINAL_GAME_COLUMNS)
     keyed.upsert(accepted, table, ["contest_id"],
                  deletes=parsed.where(~F.col("accepted")).select("contest_id"))
+    parsed.unpersist()
     return keyed.read(batch.sparkSession, table, accepted.schema)
 
 
@@ -159,12 +160,14 @@ def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         finals = _upsert_finals(batch, finals_table)
-        touched = cut_lineage(batch.select(season_of("m.game_date").alias("season")).distinct())
+        touched = (batch.select(season_of("m.game_date").alias("season")).distinct()
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         games = finals.join(touched, finals.game_date.isNotNull() &
                             (season_of(finals.game_date) == touched.season), "left_semi")
         records = season_records(games, roster.join(touched, "season", "left_semi"))
         keyed.upsert(records, standings_table, ["school_id", "season", "sport"],
                      bucket_keys=["season"], deletes=touched)
+        touched.unpersist()
 
     summary = _final_summary(stream)
     _run(summary, checkpoint, on_batch)
