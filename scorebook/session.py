@@ -33,6 +33,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "64MB",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoint files a job wrote are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
