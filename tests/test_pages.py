@@ -237,3 +237,45 @@ def test_page_games_contests_and_divisions_brute_force(spark, odd_dir):
     got = {r.contest_id: (r.divisions, r.pages, r.same_result)
            for r in P.cross_division_contests(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_division_run_records_brute_force(spark, odd_dir):
+    from scorebook.plans import runs
+    from scorebook.plans.archive_sql import CRAWL_MANIFEST_SQL
+    from scorebook.plans.standings_sql import DIVISION_ROSTER_SQL
+    _, best, parsed = _brute_pages(odd_dir)
+    con = duck(odd_dir)
+    manifest = {url: (div, (league, sport, season, cls)) for div, league, sport, season, cls, url
+                in con.sql(f"SELECT division_uid, league_code, sport, season, class_code, url "
+                           f"FROM ({CRAWL_MANIFEST_SQL})").fetchall()}
+    chosen = {}
+    for url, (div, division) in manifest.items():
+        if url not in best:
+            continue
+        at, pid, _ = best[url]
+        boxes = [(cid, text) for state, cid, text in parsed[pid] if state == "boxscore"]
+        for pos, (cid, text) in enumerate(boxes):
+            fields = _parse(text)
+            if fields is None:
+                continue
+            key = (div, cid) if cid is not None else (div, "page", pid, pos)
+            rank = (at, pid, -pos)
+            if key not in chosen or rank > chosen[key][0]:
+                chosen[key] = (rank, division, fields)
+    seasons = {d[2] for _, d in manifest.values()}
+    roster = [r for r in con.sql(f"SELECT school_id, season, sport, league_code, class_code, team "
+                                 f"FROM ({DIVISION_ROSTER_SQL})").fetchall() if r[1] in seasons]
+    want = {}
+    for school_id, season, sport, league, cls, team in roster:
+        w = l = n = 0
+        for _, division, (a, at_, h, ht) in chosen.values():
+            if division != (league, sport, season, cls) or team not in (at_, ht):
+                continue
+            mine, theirs = (h, a) if team == ht else (a, h)
+            n += 1
+            w += mine > theirs
+            l += mine < theirs
+        want[(school_id, season, sport)] = (w, l, n)
+    got = {(r.school_id, r.season, r.sport): (r.wins, r.losses, r.games_played)
+           for r in runs.division_standings_run(spark, odd_dir).collect()}
+    assert got == want
