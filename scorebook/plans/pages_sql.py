@@ -1,18 +1,106 @@
-"""Reference SQL (DuckDB dialect) for generic element extraction.
+"""Reference SQL (DuckDB dialect) for element extraction and page games.
 
-It holds for pages whose matching elements are ``div`` elements with no
-child tags, so a regular expression finds them; the entities decoded are the
-ones such pages use.
+The statements use regular expressions instead of an HTML tree, so they hold
+for pages whose matching elements do not nest inside each other (generic
+``div class="ad"`` elements without child tags; scoreboard ``li`` elements
+without nested list items), whose look-alike markup sits in ``script``
+elements, and which use only the entities decoded here.
 """
 
-ELEMENT_TEXT_BY_ATTRIBUTE_SQL = """
+from scorebook.plans.feed_sql import parsed_sql
+
+# Entities the stored pages use and their characters (as SQL literals);
+# ampersands are decoded last.
+ENTITIES = [
+    ("&nbsp;", "chr(160)"),
+    ("&middot;", "'·'"),
+    ("&copy;", "'©'"),
+    ("&#39;", "chr(39)"),
+    ("&quot;", "chr(34)"),
+]
+
+
+def decode_sql(column: str) -> str:
+    out = column
+    for entity, char in ENTITIES:
+        out = f"replace({out}, '{entity}', {char})"
+    return f"replace({out}, '&amp;', '&')"
+
+
+def newlines_sql(column: str) -> str:
+    """CR LF and lone CR as LF, as HTML input is normalised."""
+    return f"replace(replace({column}, chr(13) || chr(10), chr(10)), chr(13), chr(10))"
+
+
+ELEMENT_TEXT_BY_ATTRIBUTE_SQL = f"""
 WITH m AS (
   SELECT page_id, regexp_extract_all(html, '<div class="ad">([^<]*)</div>', 1) AS texts
   FROM pages WHERE html IS NOT NULL),
 e AS (SELECT page_id, unnest(texts) AS t, generate_subscripts(texts, 1) AS k FROM m)
-SELECT page_id, CAST(k - 1 AS INTEGER) AS pos,
-       replace(replace(replace(replace(replace(replace(t, chr(13) || chr(10), chr(10)),
-         chr(13), chr(10)), '&quot;', '"'), '&middot;', '·'), '&copy;', '©'), '&amp;', '&')
-         AS text
+SELECT page_id, CAST(k - 1 AS INTEGER) AS pos, {decode_sql(newlines_sql('t'))} AS text
 FROM e
 """
+
+_BOX = "(?s)<li([^>]*data-contest-state=[\"'']boxscore[\"''][^>]*)>(.*?)</li>"
+
+BOXSCORE_ELEMENTS_SQL = f"""
+WITH p AS (
+  SELECT page_id, url, fetched_at, http_status,
+         regexp_replace({newlines_sql('html')}, '(?s)<script.*?</script>', '', 'g') AS h
+  FROM scoreboard_pages WHERE html IS NOT NULL AND length(html) > 0),
+e AS (
+  SELECT page_id, url, fetched_at, http_status,
+         regexp_extract_all(h, '{_BOX}', 1) AS attrs, regexp_extract_all(h, '{_BOX}', 2) AS bodies
+  FROM p),
+u AS (
+  SELECT page_id, url, fetched_at, http_status, unnest(attrs) AS attr, unnest(bodies) AS body,
+         generate_subscripts(bodies, 1) AS k
+  FROM e)
+SELECT page_id, url, fetched_at, http_status, CAST(k - 1 AS INTEGER) AS pos,
+       nullif(regexp_extract(attr, 'data-contest-id=["'']([^"'']*)["'']', 1), '') AS contest_id,
+       {decode_sql("regexp_replace(body, '<[^>]*>', '', 'g')")} AS text
+FROM u
+"""
+
+EXTRACT_CONTEST_TEXT_SQL = f"""
+SELECT page_id, pos, contest_id, text FROM ({BOXSCORE_ELEMENTS_SQL})
+"""
+
+_SELECTED = f"""
+SELECT b.* FROM ({BOXSCORE_ELEMENTS_SQL}) b
+JOIN (SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id
+      FROM scoreboard_pages WHERE http_status = 200 AND length(html) > 0 GROUP BY url) s
+  ON s.page_id = b.page_id
+"""
+
+SELECTED_CONTESTS_SQL = parsed_sql(_SELECTED)
+
+PAGE_GAMES_SQL = f"""
+SELECT page_id, url, pos, contest_id, away_score, away_team, home_score, home_team
+FROM ({SELECTED_CONTESTS_SQL}) WHERE accepted
+"""
+
+PAGE_GAMES_COMPAT_SQL = f"""
+SELECT page_id, url, pos, contest_id, away_score, away_team, home_score, home_team
+FROM ({SELECTED_CONTESTS_SQL}) WHERE NOT contains(text, '#')
+"""
+
+REJECTED_PAGE_CONTESTS_SQL = f"""
+SELECT page_id, pos, contest_id, text,
+       CASE WHEN contains(text, '#') THEN 'marker' ELSE 'shape' END AS reason
+FROM ({SELECTED_CONTESTS_SQL}) WHERE NOT accepted
+"""
+
+_LATEST = "(fetched_at, page_id, -pos)"
+
+PAGE_GAMES_BY_CONTEST_SQL = f"""
+SELECT contest_id,
+       arg_max(page_id, {_LATEST}) AS page_id,
+       arg_max(away_score, {_LATEST}) AS away_score,
+       arg_max(away_team, {_LATEST}) AS away_team,
+       arg_max(home_score, {_LATEST}) AS home_score,
+       arg_max(home_team, {_LATEST}) AS home_team,
+       count(DISTINCT page_id) AS pages
+FROM ({SELECTED_CONTESTS_SQL}) WHERE accepted AND contest_id IS NOT NULL
+GROUP BY contest_id
+"""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from scorebook.operators import pages as PG
@@ -279,3 +281,12 @@ def test_division_run_records_brute_force(spark, odd_dir):
     got = {(r.school_id, r.season, r.sport): (r.wins, r.losses, r.games_played)
            for r in runs.division_standings_run(spark, odd_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["extract_contest_text", "page_games", "page_games_compat",
+                                  "rejected_page_contests", "page_games_by_contest"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_page_jobs_against_sql(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    sql = getattr(Q, name.upper() + "_SQL")
+    assert_same(getattr(P, name)(spark, data_dir), duck(data_dir), sql)
