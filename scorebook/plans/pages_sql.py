@@ -7,7 +7,9 @@ without nested list items), whose look-alike markup sits in ``script``
 elements, and which use only the entities decoded here.
 """
 
-from scorebook.plans.feed_sql import parsed_sql
+from scorebook.plans.archive_sql import CRAWL_MANIFEST_SQL, season_sql
+from scorebook.plans.feed_sql import FEED_FINAL_GAMES_SQL, parsed_sql
+from scorebook.plans.standings_sql import DIVISION_ROSTER_SQL, STANDINGS_FULL_SQL, standings_sql
 
 # Entities the stored pages use and their characters (as SQL literals);
 # ampersands are decoded last.
@@ -104,3 +106,70 @@ SELECT contest_id,
 FROM ({SELECTED_CONTESTS_SQL}) WHERE accepted AND contest_id IS NOT NULL
 GROUP BY contest_id
 """
+
+
+# -- whole-job standings ---------------------------------------------------
+
+_DIVISION = "league_code, sport, season, class_code"
+
+_MANIFEST_CONTESTS = parsed_sql(f"""
+SELECT b.*, m.division_uid, m.game_date, m.league_code, m.sport, m.season, m.class_code
+FROM ({BOXSCORE_ELEMENTS_SQL}) b
+JOIN (SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id
+      FROM scoreboard_pages WHERE http_status = 200 AND length(html) > 0 GROUP BY url) s
+  ON s.page_id = b.page_id
+JOIN ({CRAWL_MANIFEST_SQL}) m ON m.url = s.url
+""")
+
+_RUN_GAMES = f"""
+WITH c AS (SELECT * FROM ({_MANIFEST_CONTESTS}) WHERE accepted)
+SELECT {_DIVISION}, contest_id AS game_id,
+       arg_max(away_score, {_LATEST}) AS away_score, arg_max(away_team, {_LATEST}) AS away_team,
+       arg_max(home_score, {_LATEST}) AS home_score, arg_max(home_team, {_LATEST}) AS home_team
+FROM c WHERE contest_id IS NOT NULL
+GROUP BY division_uid, contest_id, {_DIVISION}
+UNION ALL
+SELECT {_DIVISION}, 'page:' || page_id || ':' || pos, away_score, away_team, home_score, home_team
+FROM c WHERE contest_id IS NULL
+"""
+
+_RUN_GAMES_COMPAT = f"""
+SELECT {_DIVISION}, 'page:' || page_id || ':' || pos AS game_id,
+       away_score, away_team, home_score, home_team
+FROM ({_MANIFEST_CONTESTS})
+WHERE NOT contains(text, '#') AND away_score IS NOT NULL AND home_score IS NOT NULL
+  AND length(away_team) > 0 AND length(home_team) > 0
+"""
+
+_RUN_ROSTER = f"""
+SELECT * FROM ({DIVISION_ROSTER_SQL})
+WHERE season IN (SELECT season FROM ({CRAWL_MANIFEST_SQL}))
+"""
+
+_RUN_KEYS = ["league_code", "sport", "season", "class_code"]
+DIVISION_STANDINGS_RUN_SQL = standings_sql(_RUN_GAMES, _RUN_ROSTER, _RUN_KEYS)
+DIVISION_STANDINGS_COMPAT_RUN_SQL = standings_sql(_RUN_GAMES_COMPAT, _RUN_ROSTER, _RUN_KEYS,
+                                                  compat=True)
+
+_RECORD = "school_id, season, sport, league_code, class_code, team, wins, losses, " \
+          "games_played, win_pct"
+
+ALL_SEASONS_STANDINGS_SQL = f"""
+SELECT {_RECORD}, 'pages' AS source FROM ({DIVISION_STANDINGS_RUN_SQL})
+UNION ALL
+SELECT {_RECORD}, 'archive' FROM ({STANDINGS_FULL_SQL})
+WHERE season NOT IN (SELECT season FROM ({CRAWL_MANIFEST_SQL}))
+"""
+
+_FEED_GAMES = f"""
+SELECT league_code, sport, {season_sql('game_date')} AS season, contest_id AS game_id,
+       away_score, away_team, home_score, home_team
+FROM ({FEED_FINAL_GAMES_SQL})
+"""
+
+LIVE_STANDINGS_STREAM_SQL = f"""
+SELECT {_RECORD} FROM ({standings_sql(
+    _FEED_GAMES,
+    f"SELECT * FROM ({DIVISION_ROSTER_SQL}) WHERE season IN (SELECT season FROM ({_FEED_GAMES}))",
+    ["league_code", "sport", "season"])})
+"""

@@ -37,46 +37,81 @@ WHERE away_score IS NOT NULL AND home_score IS NOT NULL
   AND {clean_sql('away_team')} <> {clean_sql('home_team')}
 """
 
-STANDINGS_FULL_SQL = f"""
-WITH roster AS ({DIVISION_ROSTER_SQL}),
-games AS ({ARCHIVE_GAMES_SQL}),
+def standings_sql(games: str, roster: str, keys: list[str], compat: bool = False) -> str:
+    """Full standings of the roster rows of ``roster`` over ``games``.
+
+    ``games`` yields ``keys``, game_id, away_team, away_score, home_team and
+    home_score; a side matches a roster row when ``keys`` and the team name
+    are equal. ``compat`` selects the legacy rules.
+    """
+    match = " AND ".join(f"s.{k} = r.{k}" for k in keys)
+    if compat:
+        home_won = "NOT (CAST(away_score AS VARCHAR) > CAST(home_score AS VARCHAR))"
+        home_lost = "NOT (CAST(away_score AS VARCHAR) < CAST(home_score AS VARCHAR))"
+        away_won = "CAST(away_score AS VARCHAR) > CAST(home_score AS VARCHAR)"
+        away_lost = "CAST(away_score AS VARCHAR) < CAST(home_score AS VARCHAR)"
+    else:
+        home_won, home_lost = "home_score > away_score", "home_score < away_score"
+        away_won, away_lost = "away_score > home_score", "away_score < home_score"
+    if compat:
+        games_played = "wins + losses"
+        sums = {c: f"sum({v}) FILTER (WHERE {w})" for c, v, w in [
+            ("home_total_points", "pf", "is_home"), ("away_total_points", "pf", "NOT is_home"),
+            ("home_points_allowed", "pa", "is_home"), ("away_points_allowed", "pa", "NOT is_home")]}
+        counts = {c: f"nullif(count(*) FILTER (WHERE {w}), 0)" for c, w in [
+            ("home_class_games", "is_home AND opp_in_class"),
+            ("away_class_games", "NOT is_home AND opp_in_class")]}
+    else:
+        games_played = "all_games"
+        sums = {c: f"coalesce(sum({v}) FILTER (WHERE {w}), 0)" for c, v, w in [
+            ("home_total_points", "pf", "is_home"), ("away_total_points", "pf", "NOT is_home"),
+            ("home_points_allowed", "pa", "is_home"), ("away_points_allowed", "pa", "NOT is_home")]}
+        counts = {c: f"count(*) FILTER (WHERE {w})" for c, w in [
+            ("home_class_games", "is_home AND opp_in_class"),
+            ("away_class_games", "NOT is_home AND opp_in_class")]}
+    side_keys = ", ".join(keys)
+    return f"""
+WITH roster AS ({roster}),
+games AS ({games}),
 sides AS (
-  SELECT league_code, sport, season, game_id, home_team AS team, away_team AS opp,
-         TRUE AS is_home, home_score AS pf, away_score AS pa FROM games
+  SELECT {side_keys}, game_id, home_team AS team, away_team AS opp, TRUE AS is_home,
+         home_score AS pf, away_score AS pa, {home_won} AS won, {home_lost} AS lost FROM games
   UNION ALL
-  SELECT league_code, sport, season, game_id, away_team, home_team, FALSE, away_score, home_score
-  FROM games),
+  SELECT {side_keys}, game_id, away_team, home_team, FALSE, away_score, home_score,
+         {away_won}, {away_lost} FROM games),
 tg AS (
-  SELECT r.school_id, r.season, r.sport, s.game_id, s.is_home, s.pf, s.pa,
+  SELECT r.school_id, r.season, r.sport, s.game_id, s.is_home, s.pf, s.pa, s.won, s.lost,
          EXISTS (SELECT 1 FROM roster o
                  WHERE o.league_code = r.league_code AND o.sport = r.sport
                    AND o.season = r.season AND o.class_code = r.class_code
                    AND o.team = s.opp) AS opp_in_class
-  FROM roster r JOIN sides s
-    ON s.league_code = r.league_code AND s.sport = r.sport AND s.season = r.season
-   AND s.team = r.team),
+  FROM roster r JOIN sides s ON {match} AND s.team = r.team),
 agg AS (
   SELECT r.school_id, r.season, r.sport, r.league_code, r.class_code, r.team, r.enrollment,
-         count(*) FILTER (WHERE pf > pa) AS wins,
-         count(*) FILTER (WHERE pf < pa) AS losses,
-         count(game_id) AS games_played,
-         count(*) FILTER (WHERE is_home AND pf > pa) AS home_wins,
-         count(*) FILTER (WHERE is_home AND pf < pa) AS home_losses,
-         count(*) FILTER (WHERE NOT is_home AND pf > pa) AS away_wins,
-         count(*) FILTER (WHERE NOT is_home AND pf < pa) AS away_losses,
+         count(*) FILTER (WHERE won) AS wins,
+         count(*) FILTER (WHERE lost) AS losses,
+         count(game_id) AS all_games,
+         count(*) FILTER (WHERE is_home AND won) AS home_wins,
+         count(*) FILTER (WHERE is_home AND lost) AS home_losses,
+         count(*) FILTER (WHERE NOT is_home AND won) AS away_wins,
+         count(*) FILTER (WHERE NOT is_home AND lost) AS away_losses,
          round_even(avg(pf) FILTER (WHERE is_home), 0) AS home_ppg,
          round_even(avg(pf) FILTER (WHERE NOT is_home), 0) AS away_ppg,
          round_even(avg(pa) FILTER (WHERE is_home), 0) AS home_dppg,
          round_even(avg(pa) FILTER (WHERE NOT is_home), 0) AS away_dppg,
-         CAST(coalesce(sum(pf) FILTER (WHERE is_home), 0) AS BIGINT) AS home_total_points,
-         CAST(coalesce(sum(pf) FILTER (WHERE NOT is_home), 0) AS BIGINT) AS away_total_points,
-         CAST(coalesce(sum(pa) FILTER (WHERE is_home), 0) AS BIGINT) AS home_points_allowed,
-         CAST(coalesce(sum(pa) FILTER (WHERE NOT is_home), 0) AS BIGINT) AS away_points_allowed,
-         count(*) FILTER (WHERE is_home AND opp_in_class) AS home_class_games,
-         count(*) FILTER (WHERE NOT is_home AND opp_in_class) AS away_class_games
+         {", ".join(f"CAST({v} AS BIGINT) AS {c}" for c, v in sums.items())},
+         {", ".join(f"{v} AS {c}" for c, v in counts.items())}
   FROM roster r LEFT JOIN tg
     ON tg.school_id = r.school_id AND tg.season = r.season AND tg.sport = r.sport
-  GROUP BY ALL)
+  GROUP BY ALL),
+gp AS (SELECT *, {games_played} AS games_played,
+              home_total_points + away_total_points AS total_points,
+              home_points_allowed + away_points_allowed AS points_allowed FROM agg),
+rates AS (
+  SELECT *,
+         CASE WHEN games_played > 0 THEN round_even(total_points / games_played, 0) END AS ppg,
+         CASE WHEN games_played > 0 THEN round_even(points_allowed / games_played, 0) END AS dppg
+  FROM gp)
 SELECT school_id, season, sport, league_code, class_code, team, enrollment,
        wins, losses,
        CASE WHEN games_played = 0 THEN 0.0
@@ -85,25 +120,21 @@ SELECT school_id, season, sport, league_code, class_code, team, enrollment,
        home_ppg, away_ppg, home_dppg, away_dppg,
        home_ppg - home_dppg AS home_ppg_diff, away_ppg - away_dppg AS away_ppg_diff,
        home_total_points, away_total_points, home_points_allowed, away_points_allowed,
-       home_total_points + away_total_points AS total_points,
-       home_points_allowed + away_points_allowed AS points_allowed,
-       CASE WHEN games_played > 0
-            THEN round_even((home_total_points + away_total_points) / games_played, 0) END AS ppg,
-       CASE WHEN games_played > 0
-            THEN round_even((home_points_allowed + away_points_allowed) / games_played, 0) END AS dppg,
-       home_total_points + away_total_points - home_points_allowed - away_points_allowed
-         AS total_points_diff,
-       CASE WHEN games_played > 0
-            THEN round_even((home_total_points + away_total_points) / games_played, 0)
-               - round_even((home_points_allowed + away_points_allowed) / games_played, 0) END
-         AS ppg_diff,
+       total_points, points_allowed, ppg, dppg,
+       total_points - points_allowed AS total_points_diff, ppg - dppg AS ppg_diff,
        home_class_games, away_class_games,
        CASE WHEN games_played > 0
             THEN round_even(100.0 * (home_class_games + away_class_games) / games_played, 0) / 100
        END AS class_schedule
-FROM agg
+FROM rates
 """
 
+
+_ARCHIVE_KEYS = ["league_code", "sport", "season"]
+STANDINGS_FULL_SQL = standings_sql(ARCHIVE_GAMES_SQL, DIVISION_ROSTER_SQL, _ARCHIVE_KEYS)
+STANDINGS_FULL_COMPAT_SQL = standings_sql(ARCHIVE_GAMES_SQL, DIVISION_ROSTER_SQL, _ARCHIVE_KEYS,
+                                          compat=True)
+
 GAME_OUTCOMES_SQL = f"""
 SELECT game_id, league_code, sport, season, game_date, away_team, away_score, home_team, home_score,
        CASE WHEN away_score > home_score THEN away_team

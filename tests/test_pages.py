@@ -290,3 +290,14 @@ def test_page_jobs_against_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     sql = getattr(Q, name.upper() + "_SQL")
     assert_same(getattr(P, name)(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("name,module", [
+    ("division_standings_run", "runs"), ("division_standings_compat_run", "runs"),
+    ("all_seasons_standings", "runs"), ("live_standings_stream", "streams")])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_whole_jobs_against_sql(spark, request, which, name, module):
+    import importlib
+    data_dir = request.getfixturevalue(which)
+    job = getattr(importlib.import_module(f"scorebook.plans.{module}"), name)
+    assert_same(job(spark, data_dir), duck(data_dir), getattr(Q, name.upper() + "_SQL"))

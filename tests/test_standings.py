@@ -16,6 +16,7 @@ CASES = [
     (P.season_points, Q.SEASON_POINTS_SQL),
     (P.class_schedule_share, Q.CLASS_SCHEDULE_SHARE_SQL),
     (P.standings_full, Q.STANDINGS_FULL_SQL),
+    (P.standings_full_compat, Q.STANDINGS_FULL_COMPAT_SQL),
     (P.game_outcomes, Q.GAME_OUTCOMES_SQL),
     (P.game_outcomes_compat, Q.GAME_OUTCOMES_COMPAT_SQL),
     (P.roster_membership, Q.ROSTER_MEMBERSHIP_SQL),
