@@ -173,3 +173,80 @@ SELECT {_RECORD} FROM ({standings_sql(
     f"SELECT * FROM ({DIVISION_ROSTER_SQL}) WHERE season IN (SELECT season FROM ({_FEED_GAMES}))",
     ["league_code", "sport", "season"])})
 """
+
+
+# -- page monitoring and reconciliation -------------------------------------
+
+_STATE = "(?s)<li([^>]*data-contest-state=[\"'']([^\"'']*)[\"''][^>]*)>(.*?)</li>"
+
+STATE_ELEMENTS_SQL = f"""
+WITH p AS (
+  SELECT page_id, regexp_replace({newlines_sql('html')}, '(?s)<script.*?</script>', '', 'g') AS h
+  FROM scoreboard_pages WHERE html IS NOT NULL AND length(html) > 0),
+e AS (
+  SELECT page_id, regexp_extract_all(h, '{_STATE}', 1) AS attrs,
+         regexp_extract_all(h, '{_STATE}', 2) AS states,
+         regexp_extract_all(h, '{_STATE}', 3) AS bodies
+  FROM p),
+u AS (
+  SELECT page_id, unnest(attrs) AS attr, unnest(states) AS state, unnest(bodies) AS body,
+         generate_subscripts(states, 1) AS k
+  FROM e)
+SELECT page_id, CAST(k - 1 AS INTEGER) AS pos, {decode_sql('state')} AS state,
+       nullif(regexp_extract(attr, 'data-contest-id=["'']([^"'']*)["'']', 1), '') AS contest_id,
+       {decode_sql("regexp_replace(body, '<[^>]*>', '', 'g')")} AS text
+FROM u
+"""
+
+_LOADED = f"""
+SELECT m.division_uid, m.game_date, s.page_id
+FROM ({CRAWL_MANIFEST_SQL}) m
+JOIN (SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id
+      FROM scoreboard_pages WHERE http_status = 200 AND length(html) > 0 GROUP BY url) s
+  ON s.url = m.url
+"""
+
+CONTESTS_PER_PAGE_SQL = f"""
+SELECT l.division_uid, l.game_date, l.page_id,
+       count(e.pos) FILTER (WHERE e.state = 'boxscore') AS boxscore,
+       count(e.pos) FILTER (WHERE e.state = 'live') AS live,
+       count(e.pos) FILTER (WHERE e.state = 'pregame') AS pregame,
+       count(e.pos) FILTER (WHERE e.state = 'postponed') AS postponed,
+       count(e.pos) FILTER (WHERE e.state NOT IN ('boxscore', 'live', 'pregame', 'postponed'))
+         AS other
+FROM ({_LOADED}) l LEFT JOIN ({STATE_ELEMENTS_SQL}) e ON e.page_id = l.page_id
+GROUP BY l.division_uid, l.game_date, l.page_id
+"""
+
+UNFINISHED_CONTESTS_SQL = f"""
+SELECT l.division_uid, l.game_date, l.page_id, e.pos, e.contest_id, e.state, e.text
+FROM ({_LOADED}) l JOIN ({STATE_ELEMENTS_SQL}) e ON e.page_id = l.page_id
+WHERE e.state <> 'boxscore'
+"""
+
+CROSS_DIVISION_CONTESTS_SQL = f"""
+SELECT contest_id, count(DISTINCT division_uid) AS divisions, count(DISTINCT page_id) AS pages,
+       count(DISTINCT (away_score, away_team, home_score, home_team)) = 1 AS same_result
+FROM ({_MANIFEST_CONTESTS}) WHERE accepted AND contest_id IS NOT NULL
+GROUP BY contest_id HAVING count(DISTINCT division_uid) >= 2
+"""
+
+FEED_PAGE_RECONCILIATION_SQL = f"""
+SELECT coalesce(f.contest_id, p.contest_id) AS contest_id,
+       f.contest_id IS NOT NULL AS in_feed, p.contest_id IS NOT NULL AS in_pages,
+       f.away_score AS feed_away_score, f.home_score AS feed_home_score,
+       p.away_score AS page_away_score, p.home_score AS page_home_score,
+       coalesce(f.away_score = p.away_score AND f.away_team = p.away_team
+                AND f.home_score = p.home_score AND f.home_team = p.home_team, FALSE) AS agree
+FROM ({FEED_FINAL_GAMES_SQL}) f FULL JOIN ({PAGE_GAMES_BY_CONTEST_SQL}) p
+  ON p.contest_id = f.contest_id
+"""
+
+STANDINGS_SOURCE_COMPARISON_SQL = f"""
+SELECT p.school_id, p.season, p.sport, p.league_code, p.class_code, p.team,
+       p.wins AS page_wins, p.losses AS page_losses, p.games_played AS page_games,
+       f.wins AS feed_wins, f.losses AS feed_losses, f.games_played AS feed_games,
+       p.wins = f.wins AND p.losses = f.losses AS agree
+FROM ({DIVISION_STANDINGS_RUN_SQL}) p JOIN ({LIVE_STANDINGS_STREAM_SQL}) f
+  ON f.school_id = p.school_id AND f.season = p.season AND f.sport = p.sport
+"""

@@ -202,3 +202,19 @@ SELECT {_KEY}, win_pct,
                                ORDER BY win_pct DESC, team ASC, school_id ASC) AS INTEGER) AS position
 FROM ({STANDINGS_FULL_SQL})
 """
+
+DIVISION_LEADERS_SQL = f"SELECT * FROM ({ORDERED_STANDINGS_SQL}) WHERE position <= 3"
+
+
+def _percent(column: str) -> str:
+    return f"CAST(CAST(round_even({column} * 100, 0) AS INTEGER) AS VARCHAR) || '%'"
+
+
+PUBLISHED_STANDINGS_SQL = f"""
+SELECT league_code, sport, season, class_code, team AS "School", wins AS "Wins",
+       losses AS "Losses", {_percent('win_pct')} AS "Win %", home_wins AS "Home Wins",
+       home_losses AS "Home Losses", away_wins AS "Away Wins", away_losses AS "Away Losses",
+       ppg AS "PPG", dppg AS "Def PPG", home_ppg_diff AS "Home PPG Diff",
+       away_ppg_diff AS "Away PPG Diff", {_percent('class_schedule')} AS "Class Schedule"
+FROM ({STANDINGS_FULL_SQL})
+"""

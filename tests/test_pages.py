@@ -301,3 +301,22 @@ def test_whole_jobs_against_sql(spark, request, which, name, module):
     data_dir = request.getfixturevalue(which)
     job = getattr(importlib.import_module(f"scorebook.plans.{module}"), name)
     assert_same(job(spark, data_dir), duck(data_dir), getattr(Q, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("pages.contests_per_page", "pages_sql.CONTESTS_PER_PAGE_SQL"),
+    ("pages.unfinished_contests", "pages_sql.UNFINISHED_CONTESTS_SQL"),
+    ("pages.cross_division_contests", "pages_sql.CROSS_DIVISION_CONTESTS_SQL"),
+    ("feed.feed_page_reconciliation", "pages_sql.FEED_PAGE_RECONCILIATION_SQL"),
+    ("runs.standings_source_comparison", "pages_sql.STANDINGS_SOURCE_COMPARISON_SQL"),
+    ("standings.standings_export", "standings_sql.STANDINGS_FULL_SQL"),
+    ("standings.division_leaders", "standings_sql.DIVISION_LEADERS_SQL"),
+    ("standings.published_standings", "standings_sql.PUBLISHED_STANDINGS_SQL"),
+])
+def test_reports_against_sql(spark, odd_dir, job, sql):
+    import importlib
+    module, name = job.split(".")
+    sql_module, constant = sql.split(".")
+    fn = getattr(importlib.import_module(f"scorebook.plans.{module}"), name)
+    statement = getattr(importlib.import_module(f"scorebook.plans.{sql_module}"), constant)
+    assert_same(fn(spark, odd_dir), duck(odd_dir), statement)
