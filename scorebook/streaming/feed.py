@@ -138,36 +138,58 @@ def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
     return _result(stream.sparkSession, table, schema, FD.FINAL_GAME_COLUMNS)
 
 
+def _records(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Win-loss records of ``teams`` over finished games carrying a season."""
+    return S.standings(games.withColumnRenamed("contest_id", "game_id"), teams) \
+        .select(*RECORD_COLUMNS)
+
+
 def season_records(finals: DataFrame, roster: DataFrame) -> DataFrame:
     """Win-loss records of the roster teams of every season present in the
     finished games; games without a league match no roster."""
-    games = (finals.withColumn("season", season_of("game_date"))
-             .withColumnRenamed("contest_id", "game_id"))
-    seasons = games.select("season").distinct()
-    teams = roster.join(seasons, "season", "left_semi")
-    return S.standings(games, teams).select(*RECORD_COLUMNS)
+    games = finals.withColumn("season", season_of("game_date"))
+    teams = roster.join(games.select("season").distinct(), "season", "left_semi")
+    return _records(games, teams)
 
 
 def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
                        standings_table: str, checkpoint: str) -> DataFrame:
     """Division records kept current as finals and corrections arrive.
 
-    After each micro-batch's finals are upserted, the records of the seasons
-    the batch touched are recomputed from the finished-games table and
-    replace those seasons' rows.
+    Each micro-batch upserts its finals, then recomputes only the
+    (league, sport, season) groups it touched: the groups of the batch's
+    chosen finals and of the finals they replace (a correction can move a
+    game out of a group). A season seen for the first time brings all its
+    roster groups, so teams without games appear with zero records.
     """
     spark = stream.sparkSession
+    group = ["league_code", "sport", "season"]
+    keep = StorageLevel.MEMORY_AND_DISK
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        contests = batch.select("contest_id").persist(keep)
+        previous = keyed.read(spark, finals_table)
+        new_groups = batch.select(F.col("m.league_code").alias("league_code"),
+                                  F.col("m.sport").alias("sport"),
+                                  season_of("m.game_date").alias("season"))
+        if previous is not None:
+            old_groups = (previous.join(contests, "contest_id", "left_semi")
+                          .select("league_code", "sport", season_of("game_date").alias("season")))
+            new_groups = new_groups.unionByName(old_groups)
+        touched = new_groups.where(F.col("league_code").isNotNull()).distinct().persist(keep)
+        stored = keyed.read(spark, standings_table)
+        seasons = new_groups.select("season").distinct()
+        if stored is not None:
+            seasons = seasons.join(stored.select("season").distinct(), "season", "left_anti")
+        first_seen = roster.join(seasons, "season", "left_semi").select(*group)
+        groups = touched.unionByName(first_seen).distinct().persist(keep)
         finals = _upsert_finals(batch, finals_table)
-        touched = (batch.select(season_of("m.game_date").alias("season")).distinct()
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        games = finals.join(touched, finals.game_date.isNotNull() &
-                            (season_of(finals.game_date) == touched.season), "left_semi")
-        records = season_records(games, roster.join(touched, "season", "left_semi"))
+        games = finals.withColumn("season", season_of("game_date")).join(groups, group, "left_semi")
+        records = _records(games, roster.join(groups, group, "left_semi"))
         keyed.upsert(records, standings_table, ["school_id", "season", "sport"],
-                     bucket_keys=["season"], deletes=touched)
-        touched.unpersist()
+                     bucket_keys=["season"], deletes=groups)
+        for df in (contests, touched, groups):
+            df.unpersist()
 
     summary = _final_summary(stream)
     _run(summary, checkpoint, on_batch)
