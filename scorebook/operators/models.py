@@ -8,6 +8,7 @@ Spark ML estimators; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.games import team_sides
+from scorebook.session import cut_lineage
 
 GROUP = ["league_code", "sport", "season"]
 FORM_FEATURES = ["games_before", "win_share_before", "margin_before"]
@@ -66,7 +68,8 @@ def win_probability(games: DataFrame, holdout_seasons: int = 1) -> DataFrame:
     Ties are left out of training. Returns the held-out games with the
     label, the predicted probability and the predicted outcome.
     """
-    rows = game_features(games)
+    # Used by the season lookup, the fit and the scoring.
+    rows = game_features(games).persist(StorageLevel.MEMORY_AND_DISK)
     last = rows.agg(F.max("season")).first()[0]
     cut = (last or 0) - holdout_seasons
     train = rows.where((F.col("season") <= cut) & (F.col("home_score") != F.col("away_score")))
@@ -75,12 +78,13 @@ def win_probability(games: DataFrame, holdout_seasons: int = 1) -> DataFrame:
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(train)
-    scored = model.transform(test)
     p_home = vector_to_array("probability")[1]
-    return scored.select(
+    scored = cut_lineage(model.transform(test).select(
         "game_id", "league_code", "sport", "season", "game_date", "home_team", "away_team",
         "home_score", "away_score", F.col("label").cast("int").alias("home_win"),
-        p_home.alias("p_home_win"), F.col("prediction").cast("int").alias("predicted"))
+        p_home.alias("p_home_win"), F.col("prediction").cast("int").alias("predicted")))
+    rows.unpersist()
+    return scored
 
 
 RANKING_FEATURES = ["ppg", "dppg", "home_ppg_diff", "away_ppg_diff", "class_schedule"]
