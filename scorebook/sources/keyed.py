@@ -51,6 +51,18 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     return stored.where(F.col(LIVE)).drop(LIVE, BUCKET)
 
 
+def read_matching(spark: SparkSession, path: str, probe: DataFrame, bucket_keys: list[str],
+                  schema: T.StructType | None = None,
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+    """Live rows in the buckets of ``probe``'s keys only: the join on the
+    bucket column lets Spark prune the other bucket folders at run time."""
+    stored = _stored(spark, path, schema)
+    if stored is None:
+        return None
+    wanted = probe.select(bucket_of(bucket_keys, buckets).alias(BUCKET)).distinct()
+    return stored.where(F.col(LIVE)).join(wanted, BUCKET, "left_semi").drop(LIVE, BUCKET)
+
+
 def upsert(updates: DataFrame, path: str, keys: list[str], bucket_keys: list[str] | None = None,
            deletes: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace by ``keys`` the rows of ``updates``; drop rows matching

@@ -168,7 +168,7 @@ def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         contests = batch.select("contest_id").persist(keep)
-        previous = keyed.read(spark, finals_table)
+        previous = keyed.read_matching(spark, finals_table, contests, ["contest_id"])
         new_groups = batch.select(F.col("m.league_code").alias("league_code"),
                                   F.col("m.sport").alias("sport"),
                                   season_of("m.game_date").alias("season"))

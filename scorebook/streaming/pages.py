@@ -60,7 +60,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, games_table: str, fetches_tabl
                   f"{quarantine}/fetches/batch={batch_id}")
 
     candidates = PG.selected_fetches(facts)
-    current = keyed.read(spark, fetches_table, candidates.schema)
+    current = keyed.read_matching(spark, fetches_table, candidates, ["url"], candidates.schema)
     newer = cut_lineage(_later(candidates, current))
 
     parsed = PG.selected_boxscores(elements).join(newer.select("page_id"), "page_id", "left_semi")

@@ -32,3 +32,16 @@ def test_upsert_delete_replay(spark, scratch):
     keyed.upsert(empty, path, ["k"], deletes=everything, buckets=4)
     assert _rows(spark, path) == []
     assert keyed.read(spark, os.path.join(scratch, "never-written")) is None
+
+
+def test_read_matching_returns_the_probed_buckets(spark, scratch):
+    path = os.path.join(scratch, "keyed-probe")
+    rows = spark.createDataFrame([(k, f"a{k}") for k in range(40)], "k int, v string")
+    keyed.upsert(rows, path, ["k"], buckets=8)
+    probe = spark.createDataFrame([(3,), (17,)], "k int")
+    got = keyed.read_matching(spark, path, probe, ["k"], buckets=8)
+    keys = {r.k for r in got.collect()}
+    assert {3, 17} <= keys
+    same_bucket = {r.k for r in rows.select("k", keyed.bucket_of(["k"], 8).alias("b"))
+                   .join(probe.select(keyed.bucket_of(["k"], 8).alias("b")), "b").collect()}
+    assert keys == same_bucket
