@@ -8,6 +8,9 @@ table. Every rewritten bucket also carries one marker row (``live`` false),
 so a bucket whose rows were all deleted is still rewritten; readers keep
 ``live`` rows only.
 
+The bucket count is part of a table's layout: every upsert and read of a
+table must use the count it was first written with.
+
 Upserts are idempotent: writing the same updates again gives the same
 table. Streaming jobs rely on that: a micro-batch replayed after a stop
 rewrites the same buckets with the same rows.
