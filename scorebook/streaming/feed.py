@@ -66,9 +66,9 @@ def _run(summary: DataFrame, checkpoint: str, on_batch) -> None:
     query.awaitTermination()
 
 
-def _upsert_batch(table: str, keys: list[str], shape):
+def _upsert_batch(table: str, keys: list[str], shape, bucket_keys: list[str] | None = None):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(shape(batch), table, keys)
+        keyed.upsert(shape(batch), table, keys, bucket_keys=bucket_keys)
     return on_batch
 
 
@@ -97,7 +97,8 @@ def run_dedupe(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
         return batch.select(*FD.CONTENT, "f.msg_id", "f.received_at", "f.league_code",
                             "f.sport", "f.game_date", "copies")
 
-    _run(summary, checkpoint, _upsert_batch(table, FD.CONTENT, shape))
+    # Bucketed by contest: a live contest's many messages update one bucket.
+    _run(summary, checkpoint, _upsert_batch(table, FD.CONTENT, shape, ["contest_id"]))
     return _result(stream.sparkSession, table, shape(summary).schema, DEDUPE_COLUMNS)
 
 
