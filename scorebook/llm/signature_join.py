@@ -74,9 +74,9 @@ def _sign(size: int):
                     for k in range(COORDINATES):
                         least = np.minimum.reduceat((sets ^ _SALTS[k]) * _FACTORS[k], bounds[full])
                         signature[full, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                distinct = [len(distinct(sets[a:b])) for a, b in zip(bounds, bounds[1:])]
+                sizes = [len(distinct(sets[a:b])) for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(distinct, pa.int64()),
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()),
                      pa.array(whole[:, 0]), pa.array(whole[:, 1]),
                      pa.ListArray.from_arrays(
                          np.arange(part.num_rows + 1, dtype=np.int32) * COORDINATES,

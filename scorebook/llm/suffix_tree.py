@@ -12,7 +12,9 @@ what came before each symbol.
 All training texts are counted. The share that a context needs bounds the number of
 contexts at ``DEPTH / MIN_SHARE``, whatever the size of the corpus, so the finished
 tree can be sent to every task. Word counts, which grow with the corpus, are not:
-texts are dealt into blocks, and each block gets the counts of its own words.
+each partition of the texts gets the counts of its own words only. This takes two
+passes that must meet the same partitions, so the texts should come from a stored
+table; the second pass fails if a partition has other texts.
 """
 
 from __future__ import annotations
@@ -21,16 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from scorebook.llm.storage import store
 from scorebook.llm.words import Words, distinct, hash_words, mixed, small_slices
-from scorebook.session import cut_lineage
 
 DEPTH = 5
 MIN_SHARE = 5e-5
 SYMBOLS = 64
 WORD_WEIGHT = 0.7
-BLOCK_CHARS = 8 << 20
 END = 10
 END_HASH = mixed(np.array([END], np.uint64))
 
@@ -181,16 +183,18 @@ def grow_tree(texts: DataFrame) -> SuffixTree:
     rare = code == SYMBOLS - 1
     share = np.where(rare, (by_byte + 0.5) / (by_byte + 0.5)[rare].sum(), 1.0)
     total = int(by_byte.sum())
-    every = cut_lineage(texts.select("text").mapInArrow(_count_grams(code), "gram long, n long")
+    every = store(texts.select("text").mapInArrow(_count_grams(code), "gram long, n long")
                         .groupBy("gram").agg(F.sum("n").alias("n")))
     levels = []
     for d in range(DEPTH + 1):
         cut = F.pmod(F.col("gram"), F.lit(SYMBOLS ** (d + 1)))
-        found = (every.groupBy(F.floor(cut / SYMBOLS).alias("context"), (cut % SYMBOLS).alias("next"))
-                 .agg(F.sum("n").alias("n")).groupBy("context")
-                 .agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("nexts"))
-                 .where(F.col("total") >= MIN_SHARE * total)
-                 .select("context", F.inline("nexts")).toArrow())
+        context = F.shiftright(cut, 6)
+        # At most 1 / MIN_SHARE contexts of each length are frequent enough.
+        frequent = (every.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
+                    .where(F.col("total") >= MIN_SHARE * total).select("context"))
+        found = (every.select(context.alias("context"), (cut % SYMBOLS).alias("next"), "n")
+                 .join(F.broadcast(frequent), "context", "left_semi")
+                 .groupBy("context", "next").agg(F.sum("n")).toArrow())
         context, following, n = (found.column(i).to_numpy() for i in range(3))
         contexts = distinct(context.astype(np.int64))
         counts = np.zeros((max(len(contexts), d == 0), SYMBOLS))
@@ -200,22 +204,22 @@ def grow_tree(texts: DataFrame) -> SuffixTree:
 
 
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word, and the end of a text, occurs in a block's training texts."""
+    """The words of a partition, the end of a text among them, and how often each
+    occurs in its training texts."""
+    found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         for part in small_slices(batch):
             words = hash_words(part.column("text"))
-            lengths = np.diff(words.bounds)
-            learnt = ~part.column("held_out").to_numpy(zero_copy_only=False)
-            block = part.column("block").to_numpy().astype(np.uint64)
-            word = np.concatenate([words.hashes, np.repeat(END_HASH, len(lengths))])
-            of = np.concatenate([np.repeat(np.arange(len(lengths)), lengths), np.arange(len(lengths))])
-            order = np.lexsort((word, block[of]))
-            word, of = word[order], of[order]
-            new = np.flatnonzero(np.concatenate(
-                [[True], (word[1:] != word[:-1]) | (block[of][1:] != block[of][:-1])]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block[of[new]].astype(np.int64)), pa.array(word[new].view(np.int64)),
-                 pa.array(np.add.reduceat(learnt[of].astype(np.int64), new))], ["block", "word", "n"])
+            learnt = (~part.column("held_out").to_numpy(zero_copy_only=False)).astype(np.int64)
+            found, times = count_equal(
+                np.concatenate([found, words.hashes, np.repeat(END_HASH, len(learnt))]),
+                np.concatenate([times, np.repeat(learnt, np.diff(words.bounds)), learnt]))
+    block = TaskContext.get().partitionId()
+    for i in range(0, len(found), 100_000):
+        word = pa.array(found[i:i + 100_000].view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(word), block)), word, pa.array(times[i:i + 100_000])],
+            ["block", "word", "n"])
 
 
 def _score_block(tree, n_train: int, n_words: int):
@@ -225,14 +229,18 @@ def _score_block(tree, n_train: int, n_words: int):
         known = counts.column("word").to_numpy().view(np.uint64)
         order = np.argsort(known)
         known, times = known[order], counts.column("n").to_numpy()[order]
+        end = np.searchsorted(known, END_HASH)[0]
         out = []
         for batch in texts.combine_chunks().to_batches():
             for part in small_slices(batch):
                 words = hash_words(part.column("text"))
                 n_texts = part.num_rows
                 text = np.repeat(np.arange(n_texts), np.diff(words.bounds))
-                count = np.full(len(text) + n_texts, times[np.searchsorted(known, END_HASH)][0])
-                count[np.arange(len(text)) + text] = times[np.searchsorted(known, words.hashes)]
+                token = np.full(len(text) + n_texts, end)
+                token[np.arange(len(text)) + text] = np.searchsorted(known, words.hashes)
+                if not np.array_equal(known[token[np.arange(len(text)) + text]], words.hashes):
+                    raise ValueError("the documents were dealt out differently in the second pass")
+                count = times[token]
                 first = words.bounds[:-1] + np.arange(n_texts)
                 plain = np.log10(count + 0.1) - base
                 spelt = tree.value.score(*symbol_stream(words))
@@ -263,15 +271,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        held_out(F.col("doc_id")).alias("held_out"))
     tree = spark.sparkContext.broadcast(grow_tree(docs.where("not held_out")))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, -(-chars // BLOCK_CHARS))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))
-                            ).repartition(blocks, "block")
-    found = cut_lineage(dealt.select("text", "held_out", "block").mapInArrow(
-        _block_words, "block long, word long, n long").groupBy("block", "word").agg(F.sum("n").alias("n")))
-    words = cut_lineage(found.groupBy("word").agg(F.sum("n").alias("n")))
-    n_train, n_words = words.where("n > 0").agg(F.sum("n"), F.count("*")).first()
-    counts = found.select("block", "word").join(words, "word")
+    same = Window.partitionBy("word")
+    counts = store(docs.select("text", "held_out").mapInArrow(
+        _block_words, "block long, word long, n long")
+        .select("block", "word", F.sum("n").over(same).alias("n"),
+                (F.row_number().over(same.orderBy("block")) == 1).alias("is_first")))
+    n_train, n_words = counts.where("is_first and n > 0").agg(F.sum("n"), F.count("*")).first()
+    dealt = docs.withColumn("block", F.spark_partition_id().cast("long"))
+    counts = counts.select("block", "word", "n")
     return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         _score_block(tree, int(n_train or 0), n_words),
         f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
