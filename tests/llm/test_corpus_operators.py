@@ -97,11 +97,11 @@ def test_near_duplicates(docs, texts):
 
 def test_benchmark_overlap(spark, docs, texts):
     long = next(t for t in texts if t and len(t.split()) > 60).split()
-    items = [(1, " ".join(long[5:40])), (2, "É Ü"), (3, None), (None, "one"), (5, "")]
+    items = [(1, " ".join(long[5:40])), (2, "É? ü"), (8, "é - ü"), (3, None), (None, "one"), (5, "")]
     found = {r.doc_id: r for r in benchmark_overlap(
         docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert found[texts.index(" ".join(long))].n_hit == 35
-    assert found[texts.index("é ü")].item_ids == ["2"]
+    assert found[texts.index("é ü")].item_ids == ["8"]
     assert found[texts.index("one")].item_ids == [""]
 
 
@@ -139,8 +139,8 @@ def test_quotas_and_mix(docs):
     assert sorted(map(tuple, plan_mix(docs).collect()), key=str) == sorted(map(tuple, rows), key=str)
 
 
-def test_scores(docs):
-    rows = score_texts(docs).collect()
+def test_scores(spark, odd_dir):
+    rows = score_texts(spark.read.parquet(f"{odd_dir}/documents.parquet")).collect()
     assert len({r.train_tokens for r in rows}) == 1 and all(r.score < 0 for r in rows)
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
