@@ -197,7 +197,7 @@ def grow_tree(texts: DataFrame) -> SuffixTree:
                  .groupBy("context", "next").agg(F.sum("n")).toArrow())
         context, following, n = (found.column(i).to_numpy() for i in range(3))
         contexts = distinct(context.astype(np.int64))
-        counts = np.zeros((max(len(contexts), d == 0), SYMBOLS))
+        counts = np.zeros((max(len(contexts), int(d == 0)), SYMBOLS))
         counts[np.searchsorted(contexts, context), following] = n
         levels.append((contexts, counts))
     return SuffixTree(code, share, levels)
