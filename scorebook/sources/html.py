@@ -16,6 +16,7 @@ no separator, whitespace kept.
 from __future__ import annotations
 
 import sys
+from html import unescape
 from html.parser import HTMLParser
 from typing import Iterator
 
@@ -55,6 +56,10 @@ LEADING_NEWLINE = frozenset("pre listing textarea".split())
 class _Collector(HTMLParser):
     """Collects elements carrying ``attribute`` (optionally with one value)."""
 
+    # Elements whose content is text, whatever it looks like.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "iframe", "noembed", "noframes", "xmp",
+                              "textarea", "title")
+
     def __init__(self, attribute: str, value: str | None, id_attribute: str | None):
         super().__init__(convert_charrefs=True)
         self.attribute = attribute.lower()
@@ -168,6 +173,8 @@ class _Collector(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.cdata_elem in ("textarea", "title"):
+            data = unescape(data)
         if self.skip_newline:
             self.skip_newline = False
             if data.startswith("\n"):

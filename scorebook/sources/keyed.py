@@ -38,8 +38,11 @@ def bucket_of(columns: list[str], buckets: int) -> F.Column:
 def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
     try:
         if schema is None:
-            return spark.read.parquet(path)
-        full = T.StructType(list(schema.fields) + [T.StructField(LIVE, T.BooleanType())])
+            stored = spark.read.parquet(path)
+            return stored if BUCKET in stored.columns else None
+        # Named in full, since a first write without rows leaves no bucket folders.
+        full = T.StructType(list(schema.fields) + [T.StructField(LIVE, T.BooleanType()),
+                                                   T.StructField(BUCKET, T.IntegerType())])
         return spark.read.schema(full).parquet(path)
     except AnalysisException:
         return None

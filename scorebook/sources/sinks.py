@@ -34,6 +34,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
               .option("header", "true")
               .option("nullValue", "")
               .option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false")
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

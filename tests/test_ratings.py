@@ -116,9 +116,11 @@ def test_sparse_solver_matches_dense():
     b = rng.normal(size=n)
     for part in (slice(0, half), slice(half, n)):
         b[part] -= b[part].mean()
-    dense = R._solve_system(degree, rows, cols, ones, b, singular=True)
+    between = np.zeros((n, n))
+    between[rows, cols] = 1
+    dense = np.linalg.lstsq(np.diag(degree) - between, b, rcond=None)[0]
     sparse = R._conjugate_gradient(degree, rows, cols, ones, b)
     assert np.abs(dense - sparse).max() < 1e-9
     assert abs(sparse[:half].sum()) < 1e-9 and abs(sparse[half:].sum()) < 1e-9
     colley = R._conjugate_gradient(degree + 2, rows, cols, ones, b)
-    assert np.abs(colley - R._solve_system(degree + 2, rows, cols, ones, b, False)).max() < 1e-9
+    assert np.abs(colley - np.linalg.solve(np.diag(degree + 2) - between, b)).max() < 1e-9
