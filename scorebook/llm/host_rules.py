@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from scorebook.llm.storage import store
 from scorebook.session import cut_lineage
 
 SPACES = r"[\\x20\\x09-\\x0D]+"
@@ -119,9 +120,9 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass the rules and whose host passes too.
 
-    The texts are measured twice, once for the hosts' rates and once to pick
-    the rows, so that no text crosses the network.
+    The measured rows are stored once and read for the hosts' rates and for the
+    result, so that each text is measured once and none is shuffled.
     """
     names = docs.columns
-    measured = measure_texts(docs).withColumn("base_failed", fails_rules())
+    measured = store(measure_texts(docs).withColumn("base_failed", fails_rules()))
     return judge_hosts(measured, host).where("kept").select(*names)
