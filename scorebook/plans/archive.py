@@ -79,7 +79,8 @@ def archive_games_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("home_fold", F.lower("home_team")))
     table = f"{dataset_dir(spark, data_dir)}/merged_games"
     keyed.upsert(merged, table, A.IDENTITY)
-    return keyed.read(spark, table, merged.schema).select(*A.DEDUP_COLUMNS)
+    stored = keyed.read(spark, table, merged.schema)
+    return (merged if stored is None else stored).select(*A.DEDUP_COLUMNS)
 
 
 def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,11 +120,16 @@ def unfinished_contests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_games_by_contest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One league-wide row per contest, upserted into the contest games table."""
-    merged = PG.games_by_contest(_parsed(spark, data_dir))
+    """One league-wide row per contest, upserted into the contest games table. Contests
+    that the selected pages no longer list are removed."""
+    merged = cut_lineage(PG.games_by_contest(_parsed(spark, data_dir)))
     table = f"{dataset_dir(spark, data_dir)}/contest_games"
-    keyed.upsert(merged, table, ["contest_id"])
-    return keyed.read(spark, table, merged.schema).select(*merged.columns)
+    stored = keyed.read(spark, table, merged.schema)
+    gone = None if stored is None else \
+        stored.select("contest_id").join(merged, "contest_id", "left_anti")
+    keyed.upsert(merged, table, ["contest_id"], deletes=gone)
+    stored = keyed.read(spark, table, merged.schema)
+    return merged if stored is None else stored.select(*merged.columns)
 
 
 def cross_division_contests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _source(data_dir: str, name: str) -> str:
 # Version of the streaming state layout. A stream checkpoint only resumes
 # with the aggregation that wrote it, so a change to a streaming job's state
 # bumps this number and starts its tables afresh in a new folder.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -1,33 +1,41 @@
 """Maintained tables: Parquet tables upserted by key, one hash bucket at a time.
 
-A maintained table is partitioned into ``bucket=<n>`` folders by a hash of
-its bucket key. An upsert computes the new content of only the buckets its
-rows (and deletions) fall into and writes them with dynamic partition
-overwrite, so the cost of an update grows with the update, not with the
-table. Every rewritten bucket also carries one marker row (``live`` false),
-so a bucket whose rows were all deleted is still rewritten; readers keep
-``live`` rows only.
-
-The bucket count is part of a table's layout: every upsert and read of a
-table must use the count it was first written with.
-
-Upserts are idempotent: writing the same updates again gives the same
-table. Streaming jobs rely on that: a micro-batch replayed after a stop
-rewrites the same buckets with the same rows.
+A maintained table lies in buckets by a hash of its bucket key. An upsert
+computes the new content of only the buckets its rows (and deletions) fall
+into and writes them to a new folder. A small commit file then names, for every
+bucket, the folder that holds its current rows:
+
+    <table>/of=64/part=<id>/bucket=<n>/*.parquet
+    <table>/of=64/_commits/0000000012
+
+Nothing is overwritten. A reader keeps the rows of the commit it started with, and
+a write that stops before its commit file exists changes nothing. Every rewritten
+bucket also carries one marker row (``live`` false), so a bucket whose rows were all
+deleted is still rewritten; readers keep ``live`` rows only.
+
+Upserts are idempotent: writing the same updates again gives the same table.
+Streaming jobs rely on that when they replay a micro-batch after a stop. A table
+has one writer at a time; a second one fails at its commit.
+
+Folders of earlier commits stay for their readers. ``unused_folders`` names those that
+a clean-up job may remove.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebook.sources import storage
+
 BUCKET = "bucket"
 LIVE = "live"
-# Buckets per table: each bucket is written by one task, so a table that
-# grows past a few GB per bucket is given more buckets.
+PART = "part"
+# Buckets of a new table. The count is stored with the table and holds from then on.
 DEFAULT_BUCKETS = 64
 
 
@@ -35,22 +43,36 @@ def bucket_of(columns: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
+def bucket_count(spark: SparkSession, path: str, default: int = DEFAULT_BUCKETS) -> int:
+    """The count the table was first written with; ``default`` for a new table."""
+    counts = [int(n[3:]) for n in storage.names(spark, path) if n.startswith("of=")]
+    return counts[0] if counts else default
+
+
+def _commit(spark: SparkSession, base: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest commit and the folder of each bucket."""
+    commits = [n for n in storage.names(spark, f"{base}/_commits") if n.isdigit()]
+    if not commits:
+        return 0, {}
+    lines = storage.read_text(spark, f"{base}/_commits/{max(commits)}").split("\n")
+    return int(max(commits)), dict(line.split(" ") for line in lines if line)
+
+
 def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
-    try:
-        if schema is None:
-            stored = spark.read.parquet(path)
-            return stored if BUCKET in stored.columns else None
-        # Named in full, since a first write without rows leaves no bucket folders.
-        full = T.StructType(list(schema.fields) + [T.StructField(LIVE, T.BooleanType()),
-                                                   T.StructField(BUCKET, T.IntegerType())])
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    base = f"{path}/of={bucket_count(spark, path)}"
+    folders = _commit(spark, base)[1]
+    if not folders:
         return None
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [
+            T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]))
+    return reader.parquet(*[f"{base}/{part}/{bucket}" for bucket, part in folders.items()]).drop(PART)
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table's live rows (without the bucket and marker columns), or
-    None if it was never written."""
+    None if no row was ever written."""
     stored = _stored(spark, path, schema)
     if stored is None:
         return None
@@ -58,32 +80,33 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
 
 
 def read_matching(spark: SparkSession, path: str, probe: DataFrame, bucket_keys: list[str],
-                  schema: T.StructType | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+                  schema: T.StructType | None = None) -> DataFrame | None:
     """Live rows in the buckets of ``probe``'s keys only: the join on the
     bucket column lets Spark prune the other bucket folders at run time."""
     stored = _stored(spark, path, schema)
     if stored is None:
         return None
-    wanted = probe.select(bucket_of(bucket_keys, buckets).alias(BUCKET)).distinct()
+    wanted = probe.select(bucket_of(bucket_keys, bucket_count(spark, path)).alias(BUCKET)).distinct()
     return stored.where(F.col(LIVE)).join(wanted, BUCKET, "left_semi").drop(LIVE, BUCKET)
 
 
 def upsert(updates: DataFrame, path: str, keys: list[str], bucket_keys: list[str] | None = None,
-           deletes: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+           deletes: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS,
+           writers: int = 1) -> None:
     """Replace by ``keys`` the rows of ``updates``; drop rows matching
     ``deletes`` on all of its columns (which must include ``bucket_keys``).
 
     ``bucket_keys`` (default ``keys``) must be a subset of ``keys`` and of
     ``deletes``' columns, so every row a change can touch lies in a bucket
-    the change names. One job writes the touched buckets: dynamic partition
-    overwrite stages the new files and swaps the bucket folders at commit,
-    so the job may read the buckets it replaces, and a retried task reads
-    the same old files.
+    the change names. ``buckets`` counts for a new table only. ``writers`` tasks
+    share each bucket, for tables in which one bucket key can have very many rows.
     """
     spark = updates.sparkSession
     bucket_keys = bucket_keys or keys
     columns = updates.columns
+    buckets = bucket_count(spark, path, buckets)
+    base = f"{path}/of={buckets}"
+    number, folders = _commit(spark, base)
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_rows = updates.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
@@ -103,9 +126,24 @@ def upsert(updates: DataFrame, path: str, keys: list[str], bucket_keys: list[str
         markers = touched.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in updates.schema.fields],
             BUCKET, F.lit(False).alias(LIVE))
-        (merged.unionByName(markers).repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+        part = f"{PART}=v{uuid.uuid4().hex}"
+        (merged.unionByName(markers).repartition(BUCKET, bucket_of(keys, writers))
+         .write.partitionBy(BUCKET).parquet(f"{base}/{part}"))
     finally:
         updates.unpersist()
-
+    written = [n for n in storage.names(spark, f"{base}/{part}") if n.startswith(f"{BUCKET}=")]
+    if written:
+        folders |= dict.fromkeys(written, part)
+        storage.write_text(spark, f"{base}/_commits/{number + 1:010d}",
+                           "".join(f"{b} {p}\n" for b, p in sorted(folders.items())))
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Bucket folders that the newest commit doesn't name. Once no reader or writer that
+    started before that commit is left, they can be removed."""
+    base = f"{path}/of={bucket_count(spark, path)}"
+    current = set(_commit(spark, base)[1].items())
+    return [f"{base}/{part}/{bucket}"
+            for part in storage.names(spark, base) if part.startswith(f"{PART}=")
+            for bucket in storage.names(spark, f"{base}/{part}")
+            if bucket.startswith(f"{BUCKET}=") and (bucket, part) not in current]

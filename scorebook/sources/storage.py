@@ -1,0 +1,48 @@
+"""Small files and folder listings in whatever storage the session's paths name."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    files, where = _open(spark, folder)
+    if not files.exists(where):
+        return []
+    return [status.getPath().getName() for status in files.listStatus(where)]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing the folder."""
+    return "_SUCCESS" in names(spark, folder)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, where = _open(spark, path)
+    stream = files.open(where)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that readers see whole or not at all; fails if it exists."""
+    files, where = _open(spark, path)
+    _, draft = _open(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = files.create(draft)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if files.exists(where) or not files.rename(draft, where):
+        raise FileExistsError(f"another writer has made {path}")

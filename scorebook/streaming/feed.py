@@ -2,11 +2,11 @@
 
 Each job is a Structured Streaming query:
 
-    feed files -> dropDuplicates(msg_id) -> groupBy(key).agg(...) -> foreachBatch upsert
+    feed files -> groupBy(key).agg(...) -> foreachBatch upsert
 
-* Redeliveries are removed by the stateful ``dropDuplicates`` on msg_id (the
-  state store remembers every id, so a copy arriving any time later is
-  still recognised; no watermark drops late rows).
+* Where messages are counted, redeliveries are removed first by the stateful
+  ``dropDuplicates`` on msg_id (the state store remembers every id, so a copy
+  arriving any time later is still recognised; no watermark drops late rows).
 * The streaming aggregation keeps, per key, an order-independent summary
   (an ordered-struct ``max``/``min`` and counts), so arrival order and batch
   boundaries do not change the result. Aggregates are combined map-side
@@ -30,11 +30,14 @@ from scorebook.functions.dates import season_of
 from scorebook.operators import feed as FD
 from scorebook.operators import standings as S
 from scorebook.sources import keyed
+from scorebook.sources.storage import is_complete
 from scorebook.sources.tables import SCHEMAS
 
 LATEST_COLUMNS = ["contest_id", "msg_id", "seq", "status", "text", "received_at", "messages"]
 DEDUPE_COLUMNS = ["contest_id", "seq", "status", "text", "msg_id", "received_at",
                   "league_code", "sport", "game_date", "copies"]
+# Tasks that share a bucket of the deduplicated feed.
+WRITERS = 16
 RECORD_COLUMNS = ["school_id", "season", "sport", "league_code", "class_code", "team",
                   "wins", "losses", "games_played", "win_pct"]
 
@@ -66,9 +69,9 @@ def _run(summary: DataFrame, checkpoint: str, on_batch) -> None:
     query.awaitTermination()
 
 
-def _upsert_batch(table: str, keys: list[str], shape, bucket_keys: list[str] | None = None):
+def _upsert_batch(table: str, keys: list[str], shape, **layout):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(shape(batch), table, keys, bucket_keys=bucket_keys)
+        keyed.upsert(shape(batch), table, keys, **layout)
     return on_batch
 
 
@@ -97,17 +100,19 @@ def run_dedupe(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
         return batch.select(*FD.CONTENT, "f.msg_id", "f.received_at", "f.league_code",
                             "f.sport", "f.game_date", "copies")
 
-    # Bucketed by contest: a live contest's many messages update one bucket.
-    _run(summary, checkpoint, _upsert_batch(table, FD.CONTENT, shape, ["contest_id"]))
+    # Bucketed by contest, so that a live contest's messages update one bucket. Several
+    # tasks write it, since one contest can flood the feed.
+    _run(summary, checkpoint, _upsert_batch(table, FD.CONTENT, shape, bucket_keys=["contest_id"],
+                                            writers=WRITERS))
     return _result(stream.sparkSession, table, shape(summary).schema, DEDUPE_COLUMNS)
 
 
 def _final_summary(stream: DataFrame) -> DataFrame:
+    """Each contest's newest final. A redelivered copy doesn't change a maximum, so no
+    message ids are kept for it."""
     best = F.max(F.struct("seq", "received_at", "msg_id", "text", "league_code", "sport",
                           "game_date"))
-    return (stream.where(F.col("status") == FD.FINAL)
-            .dropDuplicates(["msg_id"])
-            .groupBy("contest_id").agg(best.alias("m")))
+    return stream.where(F.col("status") == FD.FINAL).groupBy("contest_id").agg(best.alias("m"))
 
 
 def _chosen(batch: DataFrame) -> DataFrame:
@@ -116,15 +121,14 @@ def _chosen(batch: DataFrame) -> DataFrame:
     return with_parsed_contest(chosen)
 
 
-def _upsert_finals(batch: DataFrame, table: str) -> DataFrame:
+def _upsert_finals(batch: DataFrame, table: str) -> None:
     """Upsert the batch's chosen finals: accepted ones replace the contest's
-    row, rejected ones remove it. Returns the updated table."""
+    row, rejected ones remove it."""
     parsed = _chosen(batch).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = parsed.where("accepted").select(*FD.FINAL_GAME_COLUMNS)
     keyed.upsert(accepted, table, ["contest_id"],
                  deletes=parsed.where(~F.col("accepted")).select("contest_id"))
     parsed.unpersist()
-    return keyed.read(batch.sparkSession, table, accepted.schema)
 
 
 def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -139,60 +143,44 @@ def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
     return _result(stream.sparkSession, table, schema, FD.FINAL_GAME_COLUMNS)
 
 
-def _records(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Win-loss records of ``teams`` over finished games carrying a season."""
-    return S.standings(games.withColumnRenamed("contest_id", "game_id"), teams) \
-        .select(*RECORD_COLUMNS)
-
-
 def season_records(finals: DataFrame, roster: DataFrame) -> DataFrame:
     """Win-loss records of the roster teams of every season present in the
     finished games; games without a league match no roster."""
     games = finals.withColumn("season", season_of("game_date"))
     teams = roster.join(games.select("season").distinct(), "season", "left_semi")
-    return _records(games, teams)
+    return S.standings(games.withColumnRenamed("contest_id", "game_id"), teams) \
+        .select(*RECORD_COLUMNS)
 
 
 def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
                        standings_table: str, checkpoint: str) -> DataFrame:
     """Division records kept current as finals and corrections arrive.
 
-    Each micro-batch upserts its finals, then recomputes only the
-    (league, sport, season) groups it touched: the groups of the batch's
-    chosen finals and of the finals they replace (a correction can move a
-    game out of a group). A season seen for the first time brings all its
-    roster groups, so teams without games appear with zero records.
+    Each micro-batch recomputes the seasons it touches: those of its finals and of the
+    finals they replace, since a correction can move a game. These seasons are stored
+    before the finals change, so a replay after a stop still knows them.
     """
     spark = stream.sparkSession
-    group = ["league_code", "sport", "season"]
-    keep = StorageLevel.MEMORY_AND_DISK
+    summary = _final_summary(stream)
+    finals_schema = _chosen(summary).select(*FD.FINAL_GAME_COLUMNS).schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        contests = batch.select("contest_id").persist(keep)
-        previous = keyed.read_matching(spark, finals_table, contests, ["contest_id"])
-        new_groups = batch.select(F.col("m.league_code").alias("league_code"),
-                                  F.col("m.sport").alias("sport"),
-                                  season_of("m.game_date").alias("season"))
-        if previous is not None:
-            old_groups = (previous.join(contests, "contest_id", "left_semi")
-                          .select("league_code", "sport", season_of("game_date").alias("season")))
-            new_groups = new_groups.unionByName(old_groups)
-        touched = new_groups.where(F.col("league_code").isNotNull()).distinct().persist(keep)
-        stored = keyed.read(spark, standings_table)
-        seasons = new_groups.select("season").distinct()
-        if stored is not None:
-            seasons = seasons.join(stored.select("season").distinct(), "season", "left_anti")
-        first_seen = roster.join(seasons, "season", "left_semi").select(*group)
-        groups = touched.unionByName(first_seen).distinct().persist(keep)
-        finals = _upsert_finals(batch, finals_table)
-        games = finals.withColumn("season", season_of("game_date")).join(groups, group, "left_semi")
-        records = _records(games, roster.join(groups, group, "left_semi"))
-        keyed.upsert(records, standings_table, ["school_id", "season", "sport"],
-                     bucket_keys=["season"], deletes=groups)
-        for df in (contests, touched, groups):
-            df.unpersist()
+        touched = f"{standings_table}_seasons/batch={batch_id}"
+        if not is_complete(spark, touched):
+            seasons = batch.select(season_of("m.game_date").alias("season"))
+            previous = keyed.read_matching(spark, finals_table, batch, ["contest_id"], finals_schema)
+            if previous is not None:
+                seasons = seasons.unionByName(
+                    previous.join(batch.select("contest_id"), "contest_id", "left_semi")
+                    .select(season_of("game_date").alias("season")))
+            seasons.distinct().write.mode("append").parquet(touched)
+        seasons = spark.read.schema("season int").parquet(touched).distinct()
+        _upsert_finals(batch, finals_table)
+        games = (_result(spark, finals_table, finals_schema, FD.FINAL_GAME_COLUMNS)
+                 .withColumn("season", season_of("game_date")).join(seasons, "season", "left_semi"))
+        keyed.upsert(season_records(games.drop("season"), roster), standings_table,
+                     ["school_id", "season", "sport"], bucket_keys=["season"], deletes=seasons)
 
-    summary = _final_summary(stream)
     _run(summary, checkpoint, on_batch)
     schema = season_records(_chosen(summary).select(*FD.FINAL_GAME_COLUMNS), roster).schema
     return _result(spark, standings_table, schema, RECORD_COLUMNS)

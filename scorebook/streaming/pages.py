@@ -4,19 +4,17 @@ Stored fetches arrive as Parquet files; a Structured Streaming query picks
 up new files and, per micro-batch:
 
 1. parses the batch's pages (map-only, as in ``operators.pages``);
-2. picks each url's best good fetch in the batch and keeps it only if it is
-   later (fetched_at, then page_id) than the url's current fetch;
+2. picks each url's best good fetch in the batch and keeps it unless the url's
+   current fetch is later (fetched_at, then page_id);
 3. replaces those urls' games with the new fetch's accepted contests, and
    records the new current fetches;
 4. appends rejected contests and failed or empty fetches to quarantine
    tables, one folder per micro-batch.
 
 Tables are bucketed and upserted by key (``sources.keyed``): the games table
-by url, written before the table of current fetches, so a micro-batch
-replayed after a stop either redoes both or finds its fetches already
-current and its games already in place. Quarantine folders are per
-micro-batch and rewritten whole on replay; the stream checkpoint records
-which files are done. Because "later fetch wins" is order-independent, the
+by url. A micro-batch replayed after a stop picks the same fetches again, even if
+they are already current, and so writes the same games and the same quarantine
+folder; the stream checkpoint records which files are done. Because "later fetch wins" is order-independent, the
 final games table equals the batch result whatever the batch boundaries or
 arrival order.
 """
@@ -41,13 +39,13 @@ def pages_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _later(candidate: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Candidate fetches later than the url's current fetch (or first seen)."""
+def _not_older(candidate: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Candidate fetches of new urls, and those that aren't older than the url's current one."""
     if current is None:
         return candidate
     cur = current.select("url", F.struct("fetched_at", "page_id").alias("cur"))
     return (candidate.join(cur, "url", "left")
-            .where(F.col("cur").isNull() | (F.struct("fetched_at", "page_id") > F.col("cur")))
+            .where(F.col("cur").isNull() | (F.struct("fetched_at", "page_id") >= F.col("cur")))
             .select("url", "page_id", "fetched_at"))
 
 
@@ -61,7 +59,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, games_table: str, fetches_tabl
 
     candidates = PG.selected_fetches(facts)
     current = keyed.read_matching(spark, fetches_table, candidates, ["url"], candidates.schema)
-    newer = cut_lineage(_later(candidates, current))
+    newer = cut_lineage(_not_older(candidates, current))
 
     parsed = PG.selected_boxscores(elements).join(newer.select("page_id"), "page_id", "left_semi")
     write_parquet(PG.rejected_contests(parsed), f"{quarantine}/contests/batch={batch_id}")

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 
-from scorebook.sources import keyed
+import pytest
+
+from scorebook.sources import keyed, storage
 
 
 def _rows(spark, path):
@@ -39,9 +41,40 @@ def test_read_matching_returns_the_probed_buckets(spark, scratch):
     rows = spark.createDataFrame([(k, f"a{k}") for k in range(40)], "k int, v string")
     keyed.upsert(rows, path, ["k"], buckets=8)
     probe = spark.createDataFrame([(3,), (17,)], "k int")
-    got = keyed.read_matching(spark, path, probe, ["k"], buckets=8)
+    got = keyed.read_matching(spark, path, probe, ["k"])
     keys = {r.k for r in got.collect()}
     assert {3, 17} <= keys
     same_bucket = {r.k for r in rows.select("k", keyed.bucket_of(["k"], 8).alias("b"))
                    .join(probe.select(keyed.bucket_of(["k"], 8).alias("b")), "b").collect()}
     assert keys == same_bucket
+
+
+def test_stopped_write_changes_nothing_and_readers_keep_their_commit(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "keyed-stop")
+    keyed.upsert(spark.createDataFrame([(1, "a"), (2, "a")], "k int, v string"), path, ["k"], buckets=2)
+    reader = keyed.read(spark, path)
+    changes = spark.createDataFrame([(1, "b"), (3, "b")], "k int, v string")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_text", stop)
+        with pytest.raises(RuntimeError):
+            keyed.upsert(changes, path, ["k"])
+    assert _rows(spark, path) == [(1, "a"), (2, "a")]
+    keyed.upsert(changes, path, ["k"])
+    assert _rows(spark, path) == [(1, "b"), (2, "a"), (3, "b")]
+    assert sorted(map(tuple, reader.select("k", "v").collect())) == [(1, "a"), (2, "a")]
+    assert keyed.bucket_count(spark, path) == 2 and keyed.unused_folders(spark, path)
+
+
+def test_several_tasks_write_a_hot_bucket(spark, scratch):
+    path = os.path.join(scratch, "keyed-hot")
+    rows = spark.range(2000).selectExpr("1 as contest", "id as k")
+    # As in a micro-batch, where small partitions aren't merged.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    keyed.upsert(rows, path, ["contest", "k"], bucket_keys=["contest"], writers=16)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    got = keyed.read(spark, path)
+    assert got.count() == 2000 and len(got.inputFiles()) > 1
