@@ -234,11 +234,12 @@ def load_checked(game_scores: DataFrame) -> DataFrame:
     return valid_archive_rows(game_scores.select(*LOAD_COLUMNS))
 
 
-def distinct_opponents(games: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct opponents per team (HyperLogLog++), exact games."""
+def distinct_opponents(games: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct opponents per team, exact games. The sketch of a team with
+    few opponents stays small; ``log_size`` bounds the largest ones."""
     sides = team_sides(games, GROUP)
     return (sides.groupBy(*GROUP, "team")
-            .agg(F.approx_count_distinct("opp", rsd).alias("opponents"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("opp", log_size)).alias("opponents"),
                  F.count(F.lit(1)).alias("games")))
 
 

@@ -95,10 +95,10 @@ def late_messages(feed: DataFrame, hours: int = 48) -> DataFrame:
     their game day, with how late they are beyond that, in hours."""
     day_start_us = F.unix_date("game_date").cast("long") * F.lit(86_400_000_000)
     age_h = (F.unix_micros("received_at") - day_start_us).cast("double") / F.lit(3_600_000_000.0)
-    return (distinct_messages(feed)
-            .withColumn("hours_late", age_h - F.lit(float(hours)))
-            .where(F.col("hours_late") >= 0)
-            .select("msg_id", "contest_id", "status", "game_date", "received_at", "hours_late"))
+    late = (feed.select("msg_id", "contest_id", "status", "game_date", "received_at",
+                        (age_h - F.lit(float(hours))).alias("hours_late"))
+            .where(F.col("hours_late") >= 0))
+    return distinct_messages(late)
 
 
 def score_corrections(parsed: DataFrame) -> DataFrame:
@@ -156,8 +156,8 @@ def stuck_contests(feed: DataFrame, threshold: int = 100) -> DataFrame:
 
 def delivery_delays(feed: DataFrame) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")).cast("double") / 1e6
-    return (distinct_messages(feed.where(F.col("sent_at").isNotNull()))
-            .select("game_date", delay.alias("delay")))
+    rows = feed.where(F.col("sent_at").isNotNull()).select("msg_id", "game_date", delay.alias("delay"))
+    return distinct_messages(rows).select("game_date", "delay")
 
 
 def delivery_latency(feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -185,8 +185,6 @@ def contest_rows(feed: DataFrame) -> DataFrame:
     return feed.groupBy("contest_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-
-
 def reconcile(feed_side: DataFrame, page_rows: DataFrame) -> DataFrame:
     """Compare feed and page results contest by contest."""
     f = feed_side.select("contest_id", F.lit(True).alias("in_feed"),

@@ -58,7 +58,12 @@ def output_root(spark: SparkSession) -> str:
     """Root folder of every table the jobs write."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scorebook"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if (not spark.sparkContext.master.startswith("local") and warehouse.startswith("file:")
+                and warehouse.endswith("/spark-warehouse")):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to storage that "
+                             f"all machines share; {warehouse} is a folder of this machine")
+        root = f"{warehouse}/scorebook"
     return root.rstrip("/")
 
 

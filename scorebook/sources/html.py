@@ -197,18 +197,16 @@ def find_elements(html: str | None, attribute: str, value: str | None = None,
     return [(v, i, "".join(parts)) for v, i, parts in parser.found]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Pages spread over at least the cluster's parallelism before parsing.
+# Number of tasks that parse pages. Unset, each task parses the pages that it reads, as
+# many as ``spark.sql.files.maxPartitionBytes`` gives it. A table of few large row groups
+# can't be read by more tasks than it has groups; this setting deals its pages out first.
+PARSE_TASKS_CONF = "spark.scorebook.parseTasks"
 
-    Parsing is CPU-bound Python; a page table stored in a few large row
-    groups would otherwise be parsed by a few tasks. A large table already
-    yields many more scan partitions than cores and is left as it is, so
-    the pages are shuffled only when that is cheap.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+
+def spread(df: DataFrame) -> DataFrame:
+    """Pages dealt out to the number of parse tasks that the session asks for, if any."""
+    tasks = df.sparkSession.conf.get(PARSE_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 ELEMENT_FIELDS = [
@@ -233,7 +231,8 @@ def extract_elements(df: DataFrame, attribute: str, value: str | None = None,
     so page-level facts survive for pages without matches. With
     ``rank_value``, ``value_pos`` is the 0-based position among the page's
     matches whose value equals it (NULL for the others). The stage is
-    map-only: it runs where the pages are read.
+    map-only: it runs where the pages are read, unless the session sets
+    ``spark.scorebook.parseTasks``.
     """
     keep = list(keep or [])
     src = spread(df.select(*keep, html_col))
