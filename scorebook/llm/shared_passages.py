@@ -8,9 +8,9 @@ the same ones wherever it stands. The retained suffixes are sorted by their next
 that agree in the first are matches, and each match is extended word
 by word to the left and right in the two texts.
 
-A suffix is compared with its neighbours only, never with all equal ones. Equal
-suffixes are first sorted in ``SALTS`` separate parts and then part by part, so a
-passage that very many documents share is spread over many tasks.
+A suffix is compared with its neighbours only, never with all equal ones. The sort is
+split by ranges of all its columns, so a passage that very many documents share is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from scorebook.llm.storage import store
 from scorebook.llm.words import character_offsets, hash_words, small_slices, windows
-from scorebook.session import cut_lineage
 
 MIN_WORDS = 50
 SEED_WORDS = 5
 SPREAD = 24
 DEPTH = 24
 CONTEXT = 12
-SALTS = 256
 
 
 def _slide(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -72,6 +73,34 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "at", "words", "following", "preceding"])
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sorted suffix whose predecessor has the same words in another document, and
+    the first and last suffix of the range, which have an ``edge`` number."""
+    names = ["doc_id", "at", "words", "other_doc_id", "other_at", "edge"]
+    edge, last = 2 * TaskContext.get().partitionId(), None
+
+    def at_edge(row: pa.RecordBatch, number: int) -> pa.RecordBatch:
+        none = [pa.nulls(1, row.column(c).type) for c in ("doc_id", "at")]
+        return pa.RecordBatch.from_arrays(
+            [row.column(c) for c in names[:3]] + none + [pa.array([number], pa.int32())], names)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last is None:
+            yield at_edge(batch.slice(0, 1), edge)
+        both = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        one, two = both.slice(0, both.num_rows - 1), both.slice(1)
+        found = pc.and_(pc.equal(one["words"], two["words"]), pc.not_equal(one["doc_id"], two["doc_id"]))
+        one, two = one.filter(found), two.filter(found)
+        yield from pa.Table.from_arrays(
+            [two["doc_id"], two["at"], two["words"], one["doc_id"], one["at"],
+             pa.nulls(len(two), pa.int32())], names).to_batches()
+        last = batch.slice(batch.num_rows - 1)
+    if last is not None:
+        yield at_edge(last, edge + 1)
+
+
 def _extend(min_words: int):
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,21 +152,19 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     suffixes = docs.mapInArrow(_suffixes, f"doc_id {kind}, at int, words long, "
                                           "following int, preceding int")
 
-    order = ["following", "preceding", "doc_id", "at"]
-    salted = Window.partitionBy("words", "salt").orderBy(*order)
-    near = (suffixes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
-            .withColumn("before", F.lag(F.struct("doc_id", "at")).over(salted)))
-    across = near.where("before is null").withColumn(
-        "before", F.lag(F.struct("doc_id", "at")).over(Window.partitionBy("words").orderBy(*order)))
-    matches = cut_lineage(
-        near.where("before is not null").select("doc_id", "at", "before")
-        .unionByName(across.where("before is not null").select("doc_id", "at", "before"))
-        .where("before.doc_id != doc_id")
-        .groupBy("doc_id", F.col("before.doc_id").alias("other_doc_id"))
-        .agg(F.collect_list(F.struct("at", F.col("before.at").alias("other_at"))).alias("matches")))
-    ids = matches.select("doc_id").unionByName(
-        matches.select(F.col("other_doc_id").alias("doc_id"))).distinct()
-    texts = cut_lineage(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    order = ["words", "following", "preceding", "doc_id", "at"]
+    near = store(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _neighbours, f"doc_id {kind}, at int, words long, other_doc_id {kind}, other_at int, edge int"))
+    # The last suffix of a range and the first one of the next are neighbours too.
+    last = F.lag(F.struct("doc_id", "at", "words")).over(Window.orderBy("edge"))
+    across = (near.where("edge is not null").withColumn("last", last)
+              .where("edge % 2 = 0 and last.words = words and last.doc_id != doc_id")
+              .select("doc_id", "at", F.col("last.doc_id").alias("other_doc_id"),
+                      F.col("last.at").alias("other_at")))
+    matches = (near.where("edge is null").select("doc_id", "at", "other_doc_id", "other_at")
+               .unionByName(across).groupBy("doc_id", "other_doc_id")
+               .agg(F.collect_list(F.struct("at", "other_at")).alias("matches")))
+    texts = docs.dropDuplicates(["doc_id"])
     others = texts.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
     return (matches.join(texts, "doc_id").join(others, "other_doc_id")
             .select("doc_id", "text", "other_doc_id", "other_text", "matches")
