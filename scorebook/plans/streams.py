@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans.rosters import roster_frame
 from scorebook.session import checkpoint_dir, dataset_dir
+from scorebook.sources.sinks import write_and_read
 from scorebook.sources.tables import table_path
 from scorebook.streaming import feed as SF
 from scorebook.streaming import pages as SP
@@ -63,6 +64,12 @@ def live_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{out}/standings", f"{out}/_checkpoint")
 
 
+def feed_standings_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All standings columns from the finished games of the feed, written as a table."""
+    table = SF.season_standings(feed_final_games(spark, data_dir), roster_frame(spark, data_dir))
+    return write_and_read(table, f"{dataset_dir(spark, data_dir)}/feed_standings")
+
+
 def incremental_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games table loaded incrementally from newly stored pages."""
     out = _dirs(spark, data_dir, "page_ingest")

@@ -143,13 +143,17 @@ def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
     return _result(stream.sparkSession, table, schema, FD.FINAL_GAME_COLUMNS)
 
 
-def season_records(finals: DataFrame, roster: DataFrame) -> DataFrame:
-    """Win-loss records of the roster teams of every season present in the
-    finished games; games without a league match no roster."""
+def season_standings(finals: DataFrame, roster: DataFrame) -> DataFrame:
+    """Standings of the roster teams of every season present in the finished
+    games; games without a league match no roster."""
     games = finals.withColumn("season", season_of("game_date"))
     teams = roster.join(games.select("season").distinct(), "season", "left_semi")
-    return S.standings(games.withColumnRenamed("contest_id", "game_id"), teams) \
-        .select(*RECORD_COLUMNS)
+    return S.standings(games.withColumnRenamed("contest_id", "game_id"), teams)
+
+
+def season_records(finals: DataFrame, roster: DataFrame) -> DataFrame:
+    """The win-loss columns of ``season_standings``."""
+    return season_standings(finals, roster).select(*RECORD_COLUMNS)
 
 
 def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from scorebook.plans import feed as FB
 from scorebook.plans import pages as PB
+from scorebook.plans import standings, streams
 from scorebook.plans.rosters import roster_frame
 from scorebook.sources.tables import SCHEMAS, read_table
 from scorebook.streaming import feed as SF
@@ -128,3 +129,10 @@ def test_replayed_page_batch_keeps_its_quarantine(spark, odd_dir):
         SP.ingest_batch(pages, 0, f"{out}/games", f"{out}/fetches", f"{out}/quarantine")
         counts.append(spark.read.parquet(f"{out}/quarantine/contests").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_feed_standings_agree_with_live_records(spark, odd_dir):
+    full = streams.feed_standings_full(spark, odd_dir)
+    assert full.columns == standings.standings_full(spark, odd_dir).columns
+    records = SF.season_records(FB.feed_final_games_batch(spark, odd_dir), roster_frame(spark, odd_dir))
+    assert spark_rows(full.select(*SF.RECORD_COLUMNS)) == spark_rows(records)
