@@ -145,10 +145,12 @@ def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
 
 def season_standings(finals: DataFrame, roster: DataFrame) -> DataFrame:
     """Standings of the roster teams of every season present in the finished
-    games; games without a league match no roster."""
+    games; games without a league match no roster, and a game of a team against
+    itself doesn't count."""
     games = finals.withColumn("season", season_of("game_date"))
     teams = roster.join(games.select("season").distinct(), "season", "left_semi")
-    return S.standings(games.withColumnRenamed("contest_id", "game_id"), teams)
+    played = games.where(F.col("away_team") != F.col("home_team"))
+    return S.standings(played.withColumnRenamed("contest_id", "game_id"), teams)
 
 
 def season_records(finals: DataFrame, roster: DataFrame) -> DataFrame:
