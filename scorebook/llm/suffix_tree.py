@@ -3,11 +3,11 @@
 The tree's symbols are the bytes of lower-cased words, a space after each word and a
 line feed at the end of a text, so that words that nobody has written before get a
 sensible probability too. A token's probability is a fixed mixture of how the tree
-spells it and how often the training texts have the whole word. A context of up to ``DEPTH`` symbols is retained if it makes
-up ``MIN_SHARE`` of the corpus and its next-symbol distribution diverges from that of
-its shorter context by more than storing it costs. Distributions are smoothed with
-those of the shorter contexts, and a text is scored by the longest retained suffix of
-what came before each symbol.
+spells it and how often the training texts have the whole word. A context of up to
+``DEPTH`` symbols is retained if it makes up ``MIN_SHARE`` of the corpus and its
+next-symbol distribution diverges from that of its shorter context by more than storing
+it costs. Distributions are smoothed with those of the shorter contexts, and a text is
+scored by the longest retained suffix of what came before each symbol.
 
 All training texts are counted. The share that a context needs bounds the number of
 contexts at ``DEPTH / MIN_SHARE``, whatever the size of the corpus, so the finished
@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from scorebook.llm.storage import store
-from scorebook.llm.words import Words, distinct, hash_words, mixed, small_slices
+from scorebook.llm.words import WHITESPACE, distinct, hash_words, mixed, small_slices, text_bytes
 
 DEPTH = 5
 MIN_SHARE = 5e-5
@@ -35,6 +35,12 @@ SYMBOLS = 64
 WORD_WEIGHT = 0.7
 END = 10
 END_HASH = mixed(np.array([END], np.uint64))
+# Lower case for A to Z, and a space for all white space.
+AS_SYMBOL = np.arange(256, dtype=np.uint8)
+AS_SYMBOL[ord("A"):ord("Z") + 1] += 32
+AS_SYMBOL[WHITESPACE] = 32
+# Counted grams that a task holds before it adds up equal ones.
+HELD_GRAMS = 8_000_000
 
 
 def count_equal(values: np.ndarray, weights: np.ndarray | None = None):
@@ -49,36 +55,39 @@ def count_equal(values: np.ndarray, weights: np.ndarray | None = None):
     return values[first], np.add.reduceat(weights[order], first)
 
 
-def symbol_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts one after the other, and where each token begins. The
-    tokens of a text are its words, each with a space behind it, and one end."""
-    lengths = words.ends - words.starts
-    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    token = np.arange(len(lengths)) + text
-    sizes = np.ones(len(lengths) + len(words.bounds) - 1, np.int64)
-    sizes[token] += lengths
-    begin = np.cumsum(sizes) - sizes
-    out = np.full(sizes.sum(), END, np.uint8)
-    inner = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    letters = words.data[np.repeat(words.starts, lengths) + inner]
-    out[np.repeat(begin[token], lengths) + inner] = np.where(
-        (letters >= 65) & (letters <= 90), letters + 32, letters)
-    out[begin[token] + lengths] = 32
-    return out, begin
+def symbol_stream(texts: pa.Array) -> np.ndarray:
+    """The symbols of all texts one after the other: the words of each text in lower case,
+    each with a space behind it, and one end."""
+    data, at = text_bytes(texts)
+    data = np.insert(data, np.repeat(at[1:], 2), np.uint8(32))
+    ends = at[1:] + 2 * np.arange(1, len(at)) - 1
+    out = AS_SYMBOL[data]
+    inside = ~WHITESPACE[data]
+    kept = inside.copy()
+    kept[1:] |= inside[:-1]
+    out[ends], kept[ends] = END, True
+    return out[kept]
+
+
+def token_starts(stream: np.ndarray) -> np.ndarray:
+    """Where each word and each end begins."""
+    last = np.flatnonzero((stream == 32) | (stream == END))
+    return np.concatenate([[0], last[:-1] + 1]) if len(last) else last
 
 
 def grams(codes: np.ndarray, size: int) -> np.ndarray:
     """Each symbol with the ``size - 1`` before it as one number, the newest lowest."""
-    padded = np.concatenate([np.full(size - 1, codes[-1] if len(codes) else 0, np.int64), codes])
+    padded = np.concatenate([np.full(size - 1, codes[-1] if len(codes) else 0, codes.dtype), codes])
     out = np.zeros(len(codes), np.int64)
     for k in range(size):
-        out = out * SYMBOLS + padded[k:k + len(codes)]
+        out *= SYMBOLS
+        out += padded[k:k + len(codes)]
     return out
 
 
 class SuffixTree:
-    """Retained contexts as an automaton: ``step[state, symbol]`` is the next state and
-    ``cost[state, symbol]`` the log10 probability of the symbol."""
+    """Retained contexts as an automaton: ``step[state + symbol]`` is the next state and
+    ``cost[state + symbol]`` the log10 probability of the symbol."""
 
     def __init__(self, code: np.ndarray, share: np.ndarray, levels: list):
         """``levels[d]`` has the contexts of ``d`` symbols and a row of next-symbol counts
@@ -122,8 +131,10 @@ class SuffixTree:
                 if longer is not None:
                     self.step[i, symbol] = longer
         self.rare = np.log10(share).astype(np.float32)
+        # Flat tables: a state is the place where its row begins.
+        self.step, self.cost = (self.step * SYMBOLS).ravel(), self.cost.ravel()
 
-    def score(self, stream: np.ndarray, begin: np.ndarray, width: int = 256) -> np.ndarray:
+    def score(self, stream: np.ndarray, width: int = 256) -> np.ndarray:
         """log10 probability of each token. The stream is cut into equal rows that are read
         side by side; a state depends on the last ``DEPTH`` symbols only, so each row
         starts that much earlier."""
@@ -134,12 +145,12 @@ class SuffixTree:
                                  np.zeros(rows * width - n, codes.dtype)])
         state, out = np.zeros(rows, np.int64), np.zeros((width, rows), np.float32)
         for k in range(-DEPTH, width):
-            symbol = padded[k + DEPTH:k + DEPTH + (rows - 1) * width + 1:width]
+            at = state + padded[k + DEPTH:k + DEPTH + (rows - 1) * width + 1:width]
             if k >= 0:
-                out[k] = self.cost[state, symbol]
-            state = self.step[state, symbol]
-        each = out.T.ravel()[:n].astype(np.float64) + self.rare[stream]
-        return np.add.reduceat(each, begin) if n else np.zeros(0)
+                out[k] = self.cost.take(at)
+            state = self.step.take(at)
+        each = out.T.ravel()[:n] + self.rare.take(stream)
+        return np.add.reduceat(each, token_starts(stream), dtype=np.float64) if n else np.zeros(0)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -152,18 +163,20 @@ def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     total = np.zeros(256, np.int64)
     for batch in batches:
         for part in small_slices(batch):
-            total += np.bincount(symbol_stream(hash_words(part.column("text")))[0], minlength=256)
+            total += np.bincount(symbol_stream(part.column("text")), minlength=256)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["symbol", "n"])
 
 
 def _count_grams(code: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
         for batch in batches:
             for part in small_slices(batch):
-                stream, _ = symbol_stream(hash_words(part.column("text")))
-                new, n = count_equal(grams(code[stream].astype(np.int64), DEPTH + 1))
-                keys, counts = count_equal(np.concatenate([keys, new]), np.concatenate([counts, n]))
+                found.append(count_equal(grams(code[symbol_stream(part.column("text"))], DEPTH + 1)))
+                held += len(found[-1][0])
+                if held > HELD_GRAMS:
+                    found, held = [count_equal(*map(np.concatenate, zip(*found)))], 0
+        keys, counts = count_equal(*map(np.concatenate, zip(*found)))
         for i in range(0, len(keys), 100_000):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[i:i + 100_000]), pa.array(counts[i:i + 100_000])], ["gram", "n"])
@@ -243,7 +256,7 @@ def _score_block(tree, n_train: int, n_words: int):
                 count = times[token]
                 first = words.bounds[:-1] + np.arange(n_texts)
                 plain = np.log10(count + 0.1) - base
-                spelt = tree.value.score(*symbol_stream(words))
+                spelt = tree.value.score(symbol_stream(part.column("text")))
                 both = np.log10(WORD_WEIGHT * 10 ** plain + (1 - WORD_WEIGHT) * 10 ** spelt)
                 out.append(pa.Table.from_arrays(
                     [part.column("doc_id"), part.column("held_out"),
