@@ -8,7 +8,9 @@ documents stand in a seeded random order, and the shard's blocks are taken from
 the front of it.
 
 Shards are cut by a hash of ``doc_id``, so that a source that holds most of the
-corpus is still spread over many tasks. Only counts per source pass the driver.
+corpus is still spread over many tasks. Each source has as many shards as its own
+documents fill, so the rounding at a shard's cut weighs as little in a small source as
+in a large one. Only counts per source pass the driver.
 """
 
 from __future__ import annotations
@@ -93,7 +95,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 
     Gives ``doc_id``, ``source``, ``size`` (words; 0 for a null text),
     ``source_size``, ``target`` (the source's), ``taken`` (repeats counted) and
-    ``copies`` (how often the mix begins the document). Sources are ordered by
+    ``copies`` (how often a mix of whole documents takes it: the one at a shard's cut
+    only if that brings the shard nearer to its quota). Sources are ordered by
     code point with null as the last one. A document's ``taken`` is at most twice
     its size. Repeated rows count as documents of their own; an empty table gives
     an empty plan.
@@ -108,12 +111,13 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     targets = source_targets(sizes, weights, share)
     limits = np.array([MOST_REPEATS * -(-s // BLOCK_WORDS) for s in sizes], np.int64)
     blocks = highest_quotients(np.array(targets), round(sum(targets) / BLOCK_WORDS), limits)
-    n_shards = -(-sum(r[2] for r in sources) // SHARD_DOCS)
     plan = spark.createDataFrame(
-        [(i, r[0], r[1], t, int(b)) for i, (r, t, b) in enumerate(zip(sources, targets, blocks))],
-        "source_id int, name string, source_size long, target double, source_blocks long")
+        [(i, r[0], r[1], t, int(b), -(-r[2] // SHARD_DOCS))
+         for i, (r, t, b) in enumerate(zip(sources, targets, blocks))],
+        "source_id int, name string, source_size long, target double, source_blocks long, "
+        "n_shards long")
     sized = (sized.join(plan, sized.source.eqNullSafe(plan.name)).drop("name")
-             .withColumn("shard", F.pmod(F.shiftright("place", 20), F.lit(max(1, n_shards)))))
+             .withColumn("shard", F.pmod(F.shiftright("place", 20), F.col("n_shards"))))
     quotas = (sized.groupBy("source_id", "source_blocks", "shard")
               .agg(F.sum("size").alias("shard_size"))
               .groupBy("source_id").applyInPandas(
@@ -122,17 +126,17 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("size").over(before), F.lit(0))
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("cut") - F.col("start")))
-    begun = ((F.col("size") > 0) & (F.col("start") < F.col("cut"))).cast("long")
+    nearer = (2 * part > F.col("size")).cast("long")
     return (sized.withColumn("start", start).join(quotas, ["source_id", "shard"])
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("passes") * F.col("size") + part).alias("taken"),
-                    (F.when(F.col("size") > 0, F.col("passes")).otherwise(0) + begun)
+                    (F.when(F.col("size") > 0, F.col("passes")).otherwise(0) + nearer)
                     .alias("copies")))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                   seed: int = SEED) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix begins it.
+    """The rows of ``docs``, each as often as the mix takes it as a whole.
 
     Documents stay whole, and documents without words are never taken. Rows that
     repeat a ``doc_id`` are taken equally often, as often as the first of them.

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.llm.benchmark_overlap import benchmark_overlap, remove_contaminated
 from scorebook.llm.chat_format import chat_digests
@@ -151,6 +152,18 @@ def test_training_order(docs, texts, scratch):
         assert sorted(permute(np.arange(n), n).tolist()) == list(range(n))
     folder = os.path.join(scratch, "order")
     index = write_training_order(docs, folder, length=64, shard_sequences=100).collect()
+def test_small_source_among_many_shards(spark):
+    small = F.col("id") % 2000 == 0
+    docs = spark.range(400_000).select(
+        F.col("id").alias("doc_id"), F.when(small, "small").otherwise("big").alias("source"),
+        F.when(small, "word " * 40).otherwise("word " * 5).alias("text"))
+    words_in, wanted = 399_800 * 5 + 200 * 40, {"big": 1_000_000, "small": 2400}
+    mixed = mix_documents(docs, tuple(wanted.values()), sum(wanted.values()) / words_in)
+    taken = {r.source: r.n for r in mixed.groupBy("source").agg(
+        F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    assert all(abs(taken[s] - wanted[s]) <= 0.02 * wanted[s] for s in wanted)
+
+
     record, slots = np.dtype([("tokens", "<u2", 64), ("line", "u1")]), {}
     for path in glob.glob(f"{folder}/part-*"):
         shard = int(os.path.basename(path).split("-")[1])
