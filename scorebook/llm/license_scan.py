@@ -6,6 +6,9 @@ and from a bounded sample of the corpus' own paragraphs as ordinary text. Its
 confidence is calibrated on paragraphs that it didn't learn from. A paragraph counts
 as a notice if its family is likely enough and it also agrees with a notice of that
 family word for word in large part; all else is unknown.
+
+A paragraph is a line or, as source files wrap their notices, a group of neighbouring
+lines that agree with a notice only together.
 """
 
 from __future__ import annotations
@@ -95,7 +98,8 @@ class NoticeClassifier:
         for notices in NOTICES.values():
             words = [hash_words(pa.array([n]), PUNCTUATION).hashes for n in notices]
             self.pairs.append([distinct(windows(w, 2)) for w in words])
-        self.any_pair = distinct(np.concatenate([p for own in self.pairs for p in own]))
+        self.notices = [p for own in self.pairs for p in own]
+        self.any_pair = distinct(np.concatenate(self.notices))
 
     def probabilities(self, bucket: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
         score = np.zeros((n, len(FAMILIES)))
@@ -109,6 +113,58 @@ class NoticeClassifier:
         return max(float(np.isin(pairs, own).mean()) for pairs in self.pairs[family])
 
 
+    def judge(self, hashes: np.ndarray) -> tuple[str, float, float] | None:
+        """Family, probability and agreement of a paragraph that is a notice."""
+        bucket, row = _features(hashes, np.array([0, len(hashes)]))
+        p = self.probabilities(bucket, row, 1)[0]
+        best = int(p.argmax())
+        if best < len(NOTICES) and p[best] >= LEAST_PROBABILITY:
+            agreed = self.agreement(hashes, best)
+            if agreed >= LEAST_AGREEMENT:
+                return FAMILIES[best], float(p[best]), agreed
+        return None
+
+    def wrapped(self, hashes: np.ndarray, pairs: np.ndarray, hits: np.ndarray, text: np.ndarray,
+                bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Groups of lines, as first and last one, that agree with a notice in large part
+        and would agree less without their first or last line.
+
+        ``hits`` are the places of all ``pairs`` that some notice has, ``text`` the text
+        of each, and ``bounds`` the lines' first words.
+        """
+        for notice in self.notices:
+            own = np.isin(pairs[hits], notice)
+            at, of = hits[own], text[own]
+            line = np.searchsorted(bounds, at, side="right") - 1
+            line_end = np.searchsorted(bounds, at + 1, side="right") - 1
+            need, reach = int(np.ceil(LEAST_AGREEMENT * len(notice))), 2 * (len(notice) + 1)
+            if len(at) < need:
+                continue
+            ahead = need - 1
+            starts = np.flatnonzero((at[ahead:] - at[:len(at) - ahead] < reach)
+                                    & (of[ahead:] == of[:len(of) - ahead])
+                                    & (line_end[ahead:] > line[:len(line) - ahead]))
+
+            def agreed(a: int, b: int) -> int:
+                return int(np.isin(notice, windows(hashes[bounds[a]:bounds[b + 1]], 2)).sum())
+
+            done = -1
+            for k in starts:
+                a = int(line[k])
+                if a <= done:
+                    continue
+                stop = np.searchsorted(at, at[k] + reach)
+                b = int(line_end[k:stop][of[k:stop] == of[k]].max())
+                full = agreed(a, b)
+                while b > a and agreed(a, b - 1) == full:
+                    b -= 1
+                while b > a and agreed(a + 1, b) == full:
+                    a += 1
+                if b > a and full >= need:
+                    yield a, b
+                    done = b
+
+
 def sample_paragraphs(docs: DataFrame, size: int = SAMPLE) -> list[str]:
     """One paragraph from each of ``size`` documents, the same in every run, without any
     that speaks of a licence."""
@@ -122,8 +178,9 @@ def license_notices(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Each licence notice: ``doc_id``, ``family``, ``probability``, ``agreement`` with the
     family's notices, and ``start`` and ``end`` in characters.
 
-    Paragraphs are lines. Null and empty texts have none; repeated rows are each
-    scanned; an empty table gives an empty result.
+    Paragraphs are lines and groups of neighbouring lines; of notices that overlap, the
+    one with more words in common with its family's notices counts. Null and empty texts
+    have none; repeated rows are each scanned; an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(
         NoticeClassifier(sample_paragraphs(docs, sample)))
@@ -138,18 +195,24 @@ def license_notices(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                 pairs = windows(words.hashes, 2)
                 known = model.value.any_pair
                 at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                lines = distinct(np.searchsorted(bounds, np.flatnonzero(known[at] == pairs),
-                                                 side="right") - 1)
-                rows = []
-                for a, b in zip(bounds[lines], bounds[lines + 1]):
-                    own = words.hashes[a:b]
-                    bucket, row = _features(own, np.array([0, len(own)]))
-                    p = model.value.probabilities(bucket, row, 1)[0]
-                    best = int(p.argmax())
-                    if best < len(NOTICES) and p[best] >= LEAST_PROBABILITY:
-                        agreed = model.value.agreement(own, best)
-                        if agreed >= LEAST_AGREEMENT:
-                            rows.append((a, b - 1, FAMILIES[best], float(p[best]), agreed))
+                hits = np.flatnonzero(known[at] == pairs)
+                lines = distinct(np.searchsorted(bounds, hits, side="right") - 1)
+                text = np.searchsorted(words.bounds, hits, side="right") - 1
+                inside = hits + 1 < words.bounds[text + 1]
+                groups = [(i, i) for i in lines] + list(model.value.wrapped(
+                    words.hashes, pairs, hits[inside], text[inside], bounds))
+                found = []
+                for i, j in groups:
+                    own = words.hashes[bounds[i]:bounds[j + 1]]
+                    if verdict := model.value.judge(own):
+                        common = int(np.isin(known, windows(own, 2)).sum())
+                        found.append((-common, i, j, verdict))
+                rows, taken = [], set()
+                for _, i, j, verdict in sorted(found):
+                    if taken.isdisjoint(range(i, j + 1)):
+                        taken.update(range(i, j + 1))
+                        rows.append((bounds[i], bounds[j + 1] - 1, *verdict))
+                rows.sort()
                 first, last, family, p, agreed = zip(*rows) if rows else [()] * 5
                 first, last = np.array(first, np.int64), np.array(last, np.int64)
                 doc = np.searchsorted(words.bounds, first, side="right") - 1

@@ -191,6 +191,25 @@ def test_chats_are_read_back(spark):
 
 
 def test_empty_tables(spark, docs, scratch):
+def test_wrapped_licenses(spark):
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice."""
+    code = "int main(void) {\n    return the_end_of(the_list);\n}\n" * 5
+    rows = [(1, f"/*\n * Sorts a list.\n *\n{gpl}\n */\n{code}"), (2, f"{bsd}\nimport os\n"),
+            (3, code), (4, f"{gpl}\n{gpl}\n"), (5, "Released under the MIT License.\n" + code)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [
+        (1, "GPL"), (2, "BSD"), (4, "GPL"), (4, "GPL"), (5, "MIT")]
+    passage = next(rows[0][1][r.start:r.end] for r in found if r.doc_id == 1)
+    assert passage.startswith("This program is free") and "Free Software Foundation" in passage
+
+
     none = docs.where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
     for result in (near_duplicates(none), shared_passages(none), repeated_passages(none), plan_mix(none),
