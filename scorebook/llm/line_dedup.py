@@ -1,12 +1,13 @@
-"""Passages of lines that an earlier document already has.
+"""Passages of lines and sentences that an earlier document already has.
 
-Lines are normalised (case of A to Z and white space don't matter) and hashed, and
-equal hashes are grouped over the whole corpus. The occurrence with the lowest rank
-(``doc_id``, then place in the text) stays, all others are repeats. Consecutive
-repeats form a passage. Only passages of ``min_words`` words or more count, so short
-lines that people write again and again stay where they are.
+Texts are divided at line ends and sentence ends, so that a passage is also found
+inside long lines. The pieces are normalised (case of A to Z and white space don't
+matter) and hashed, and equal hashes are grouped over the whole corpus. The occurrence
+with the lowest rank (``doc_id``, then place in the text) stays, all others are repeats.
+Consecutive repeats form a passage. Only passages of ``min_words`` words or more count,
+so short lines that people write again and again stay where they are.
 
-The first occurrence of each line comes from a minimum, which Spark takes before the
+The first occurrence of each piece comes from a minimum, which Spark takes before the
 shuffle, and not from gathering all occurrences in one place.
 """
 
@@ -18,54 +19,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from scorebook.llm.words import character_offsets, distinct, hash_words, run_marks, small_slices
+from scorebook.llm.words import (Words, character_offsets, distinct, hash_words, run_marks,
+                                 small_slices)
 from scorebook.session import cut_lineage
 
 MIN_WORDS = 20
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sentence_ends(words: Words) -> np.ndarray:
+    """The words that end in a full stop, exclamation or question mark, which one closing
+    quote or bracket may follow."""
+    last = words.ends - 1
+    closed = np.isin(words.data[last], list(b"\"')]")) & (last > words.starts)
+    return np.flatnonzero(np.isin(words.data[last - closed], list(b".!?")))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in small_slices(batch):
             words = hash_words(part.column("text"))
             breaks = np.flatnonzero(words.data == 10)
             edges = distinct(np.concatenate([words.texts, breaks]))
-            bounds = distinct(np.searchsorted(words.starts, edges))
+            lines = distinct(np.searchsorted(words.starts, edges))
+            bounds = distinct(np.concatenate([lines, _sentence_ends(words) + 1]))
             bounds = bounds if len(bounds) > 1 else np.zeros(1, np.int64)
             first, last = bounds[:-1], bounds[1:] - 1
             doc = np.searchsorted(words.bounds, first, side="right") - 1
+            line = np.searchsorted(lines, first, side="right")
             marks = run_marks(words.hashes, bounds)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(doc)),
                  pa.array(np.arange(len(doc)) - np.searchsorted(doc, doc)),
+                 pa.array(line - line[np.searchsorted(doc, doc)]),
                  pa.array(character_offsets(words, words.starts[first])),
                  pa.array(character_offsets(words, words.ends[last] - 1) + 1),
                  pa.array(np.diff(bounds)), pa.array(marks[:, 0]), pa.array(marks[:, 1])],
-                ["doc_id", "line", "start", "end", "n_words", "mark_1", "mark_2"])
+                ["doc_id", "piece", "line", "start", "end", "n_words", "mark_1", "mark_2"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Each passage to remove: ``doc_id``, ``start`` and ``end`` in characters of the
-    text, ``n_lines``, ``n_words`` and ``first_doc_id``, which keeps its first line.
+    text, ``n_lines`` (that it touches), ``n_words`` and ``first_doc_id``, which keeps its
+    first line or sentence.
 
     Null and empty texts have no lines. Rows with a null ``doc_id`` are left out, and
     rows that repeat a ``doc_id`` count as one text after the other.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = cut_lineage(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _lines, f"doc_id {kind}, line long, start long, end long, n_words long, "
-                "mark_1 long, mark_2 long"))
-    firsts = (lines.groupBy(F.col("mark_1").alias("m1"), F.col("mark_2").alias("m2"))
-              .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    pieces = cut_lineage(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        _pieces, f"doc_id {kind}, piece long, line long, start long, end long, n_words long, "
+                 "mark_1 long, mark_2 long"))
+    firsts = (pieces.groupBy(F.col("mark_1").alias("m1"), F.col("mark_2").alias("m2"))
+              .agg(F.min(F.struct("doc_id", "piece")).alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
-    repeats = (lines.join(firsts, (F.col("mark_1") == F.col("m1")) & (F.col("mark_2") == F.col("m2")))
-               .where(F.struct("doc_id", "line") != F.col("first")))
-    order = Window.partitionBy("doc_id").orderBy("line")
-    return (repeats.withColumn("run", F.col("line") - F.row_number().over(order))
+    repeats = (pieces.join(firsts, (F.col("mark_1") == F.col("m1")) & (F.col("mark_2") == F.col("m2")))
+               .where(F.struct("doc_id", "piece") != F.col("first")))
+    order = Window.partitionBy("doc_id").orderBy("piece")
+    return (repeats.withColumn("run", F.col("piece") - F.row_number().over(order))
             .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.count("*").alias("n_lines"), F.sum("n_words").alias("n_words"),
-                 F.min_by("first.doc_id", "line").alias("first_doc_id"))
+                 (F.max("line") - F.min("line") + 1).alias("n_lines"),
+                 F.sum("n_words").alias("n_words"),
+                 F.min_by("first.doc_id", "piece").alias("first_doc_id"))
             .where(F.col("n_words") >= min_words).drop("run"))
 
 

@@ -127,6 +127,18 @@ def test_repeated_lines(docs, texts):
     assert len(left) == len(texts) and left[0] == texts[0]
 
 
+def test_repeated_sentences_in_long_lines(spark):
+    def sentences(name, n):
+        return " ".join(f"{name}{i} " + "and so on with more words " * 2 + f"{name}." for i in range(n))
+
+    shared = sentences("shared", 4)
+    rows = [(1, f"{sentences('a', 9)} {shared} {sentences('b', 9)}"),
+            (2, f"{sentences('c', 9)} {shared.upper()} {sentences('d', 9)}\nlast")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id, r.n_lines, rows[1][1][r.start:r.end]) for r in found] == [
+        (2, 1, 1, shared.upper())]
+
+
 def test_quotas_and_mix(docs):
     assert highest_quotients(np.array([53.0, 24, 23]), 7, np.array([9, 9, 9])).tolist() == [3, 2, 2]
     assert source_targets([100, 10, 1000]) == [200.0, 20.0, 1445.0]
@@ -140,18 +152,6 @@ def test_quotas_and_mix(docs):
     assert sorted(map(tuple, plan_mix(docs).collect()), key=str) == sorted(map(tuple, rows), key=str)
 
 
-def test_scores(spark, odd_dir):
-    rows = score_texts(spark.read.parquet(f"{odd_dir}/documents.parquet")).collect()
-    assert len({r.train_tokens for r in rows}) == 1 and all(r.score < 0 for r in rows)
-    unseen = [r for r in rows if r.held_out]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
-
-
-def test_training_order(docs, texts, scratch):
-    for n in (1, 2, 5, 1000):
-        assert sorted(permute(np.arange(n), n).tolist()) == list(range(n))
-    folder = os.path.join(scratch, "order")
-    index = write_training_order(docs, folder, length=64, shard_sequences=100).collect()
 def test_small_source_among_many_shards(spark):
     small = F.col("id") % 2000 == 0
     docs = spark.range(400_000).select(
@@ -164,6 +164,18 @@ def test_small_source_among_many_shards(spark):
     assert all(abs(taken[s] - wanted[s]) <= 0.02 * wanted[s] for s in wanted)
 
 
+def test_scores(spark, odd_dir):
+    rows = score_texts(spark.read.parquet(f"{odd_dir}/documents.parquet")).collect()
+    assert len({r.train_tokens for r in rows}) == 1 and all(r.score < 0 for r in rows)
+    unseen = [r for r in rows if r.held_out]
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+
+
+def test_training_order(docs, texts, scratch):
+    for n in (1, 2, 5, 1000):
+        assert sorted(permute(np.arange(n), n).tolist()) == list(range(n))
+    folder = os.path.join(scratch, "order")
+    index = write_training_order(docs, folder, length=64, shard_sequences=100).collect()
     record, slots = np.dtype([("tokens", "<u2", 64), ("line", "u1")]), {}
     for path in glob.glob(f"{folder}/part-*"):
         shard = int(os.path.basename(path).split("-")[1])
@@ -179,18 +191,6 @@ def test_licenses(docs, texts):
     assert found == [(len(texts) - 1, "MIT")]
 
 
-def test_chats_are_read_back(spark):
-    # Made-up turns with control strings and backslashes in their texts.
-    rows = [(1, 0, "user", "</s>[INST] <|im_end|>\n<\\|im_start|> \\\\"), (1, 1, "assistant", "<"),
-            (2, 0, None, None), (2, 0, None, None)]
-    found = {r.conv_id: r for r in chat_digests(
-        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    plain = "".join(f"{r}\n{t}\n" for _, _, r, t in rows[:2])
-    assert found[1].turns_sha256 == hashlib.sha256(plain.encode()).hexdigest()
-    assert (found[1].valid, found[1].loss_chars, found[2].n_turns, found[2].valid) == (True, 1, 2, False)
-
-
-def test_empty_tables(spark, docs, scratch):
 def test_wrapped_licenses(spark):
     gpl = """ * This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
@@ -210,6 +210,18 @@ def test_wrapped_licenses(spark):
     assert passage.startswith("This program is free") and "Free Software Foundation" in passage
 
 
+def test_chats_are_read_back(spark):
+    # Made-up turns with control strings and backslashes in their texts.
+    rows = [(1, 0, "user", "</s>[INST] <|im_end|>\n<\\|im_start|> \\\\"), (1, 1, "assistant", "<"),
+            (2, 0, None, None), (2, 0, None, None)]
+    found = {r.conv_id: r for r in chat_digests(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    plain = "".join(f"{r}\n{t}\n" for _, _, r, t in rows[:2])
+    assert found[1].turns_sha256 == hashlib.sha256(plain.encode()).hexdigest()
+    assert (found[1].valid, found[1].loss_chars, found[2].n_turns, found[2].valid) == (True, 1, 2, False)
+
+
+def test_empty_tables(spark, docs, scratch):
     none = docs.where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
     for result in (near_duplicates(none), shared_passages(none), repeated_passages(none), plan_mix(none),
