@@ -17,6 +17,9 @@ so with one document of each component. After that, only documents of one list t
 are still in different components are compared. So no link is lost, while a large
 group of copies costs a few comparisons for each copy. Every link is
 confirmed on the full sets.
+
+Texts with the same words are one document here, with a number of its own. So rows that
+repeat a ``doc_id`` or have none are linked by their texts like all others.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from scorebook.llm.components import connected_components
 from scorebook.llm.words import (Words, distinct, hash_words, mixed, run_marks, small_slices,
@@ -85,6 +89,35 @@ def _sign(size: int):
     return sign
 
 
+def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with words, and their marks; of equal ones in a partition only the first."""
+    seen = set()
+    for batch in batches:
+        for part in small_slices(batch):
+            words = hash_words(part.column("text"))
+            marks = run_marks(words.hashes, words.bounds)
+            new = np.zeros(part.num_rows, bool)
+            for i in np.flatnonzero(np.diff(words.bounds)):
+                mark = (int(marks[i, 0]), int(marks[i, 1]))
+                new[i] = mark not in seen
+                seen.add(mark)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(marks[:, 0]), pa.array(marks[:, 1]), part.column("text")],
+                ["copy_1", "copy_2", "text"]).filter(pa.array(new))
+
+
+def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the marks of their texts, and whether these have words."""
+    for batch in batches:
+        for part in small_slices(batch):
+            words = hash_words(part.column("text"))
+            marks = run_marks(words.hashes, words.bounds)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(marks[:, 0]), pa.array(marks[:, 1]),
+                 pa.array(np.diff(words.bounds) > 0)],
+                [*part.schema.names, "_copy_1", "_copy_2", "_has_words"])
+
+
 def post_signatures(signed: DataFrame) -> DataFrame:
     """``id`` and ``pair`` of each posting that can lead to a link."""
     pair = F.shiftleft(F.col("at").cast("long"), 32) + F.col("value").cast("long")
@@ -179,31 +212,30 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id``, ``n_shingles`` (distinct ones),
-    ``component_id`` (the smallest id linked to it, over any number of links) and
-    whether it is ``kept`` as its component's only document.
-
-    Words are runs between ASCII white space, with A to Z in lower case. Documents
-    are linked if ``percent`` of their joint shingles are in both. A document
-    without words, or with a null text, is linked with nothing. Rows that repeat a
-    ``doc_id`` share its component, and a null ``doc_id`` stays alone.
-    """
+def _sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+    return cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _sign(shingle), f"doc_id {kind}, n_shingles long, copy_1 long, copy_2 long, "
                         "signature array<int>"))
+
+
+def _group_texts(docs: DataFrame, signed: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """One row for each different text with words: its marks ``c1`` and ``c2``, the
+    ``component_id`` (the smallest ``doc_id`` in its component) and whether the text
+    ``is_first``, the one of its component that stays."""
     copies = cut_lineage(
-        signed.where("n_shingles > 0 and doc_id is not null").groupBy("copy_1", "copy_2")
-        .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-        .select("copy_1", "copy_2", F.col("first.doc_id").alias("id"), "first.signature"))
+        signed.where("n_shingles > 0").groupBy("copy_1", "copy_2")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        .withColumn("id", F.monotonically_increasing_id()))
     posted = cut_lineage(post_signatures(copies))
-    ids = posted.select("id").distinct()
+    wanted = copies.join(posted.select("id").distinct(), "id", "left_semi").select(
+        "id", "copy_1", "copy_2")
     known = cut_lineage(
-        docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-        .dropDuplicates(["id"])
+        docs.select("text").mapInArrow(_distinct_texts, "copy_1 long, copy_2 long, text string")
+        .join(wanted, ["copy_1", "copy_2"]).dropDuplicates(["copy_1", "copy_2"])
+        .select("id", "text")
         .mapInArrow(_sketch(shingle), ", ".join(
-            [f"id {kind}", "text string", *(f"{c} long" for c in SKETCH_COLUMNS)])))
+            ["id long", "text string", *(f"{c} long" for c in SKETCH_COLUMNS)])))
     one, two = (known.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     sketches = known.select("id", *SKETCH_COLUMNS)
     others = known.select(F.col("id").alias("b"),
@@ -212,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     def confirmed(pairs: DataFrame) -> DataFrame:
         return cut_lineage(
             pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirm(shingle, percent), f"a {kind}, b {kind}"))
+            .mapInArrow(_confirm(shingle, percent), "a long, b long"))
 
     placed, links = posted.withColumn("component", F.col("id")), None
     for seed in range(HUB_ROUNDS):
@@ -223,20 +255,49 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         placed = _placed(posted, groups)
     rest = confirmed(_split_pairs(placed, sketches, percent))
     groups = connected_components(links.unionByName(rest)).withColumnRenamed("id", "member")
-    of_copy = (copies.join(groups, F.col("id") == F.col("member"), "left")
-               .select(F.col("copy_1").alias("c1"), F.col("copy_2").alias("c2"),
-                       F.coalesce("component", "id").alias("component_id")))
-    return (signed.join(of_copy, (F.col("copy_1") == F.col("c1")) & (F.col("copy_2") == F.col("c2"))
+    placed = copies.join(groups, F.col("id") == F.col("member"), "left").select(
+        "copy_1", "copy_2", "doc_id", "id", F.coalesce("component", "id").alias("component"))
+    firsts = placed.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "id")).alias("first"))
+    return placed.join(firsts, "component").select(
+        F.col("copy_1").alias("c1"), F.col("copy_2").alias("c2"),
+        F.col("first.doc_id").alias("component_id"),
+        (F.col("id") == F.col("first.id")).alias("is_first"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """One row for each row of ``docs``: ``doc_id``, ``n_shingles`` (distinct ones),
+    ``component_id`` (the smallest id linked to it, over any number of links) and
+    whether it is ``kept`` as its component's only document.
+
+    Words are runs between ASCII white space, with A to Z in lower case. Documents
+    are linked if ``percent`` of their joint shingles are in both. A document
+    without words, or with a null text, is linked with nothing. Rows are linked by their
+    own texts, also if they repeat a ``doc_id`` or have none; a component without any id
+    has a null ``component_id``. Rows that repeat the kept ``doc_id`` in one component
+    are all marked as kept.
+    """
+    signed = _sign_documents(docs, shingle)
+    texts = _group_texts(docs, signed, shingle, percent)
+    return (signed.join(texts, (F.col("copy_1") == F.col("c1")) & (F.col("copy_2") == F.col("c2"))
                         & (F.col("n_shingles") > 0), "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-                    .alias("component_id"))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def remove_near_duplicates(docs: DataFrame, shingle: int = SHINGLE,
                            percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` with one document of each group of near-duplicates."""
-    gone = near_duplicates(docs, shingle, percent).where("not kept").select(
-        F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """The rows of ``docs`` with one row of each group of near-duplicates, and all rows
+    without words."""
+    firsts = _group_texts(docs, _sign_documents(docs, shingle), shingle, percent).where("is_first")
+    marked = docs.mapInArrow(_mark_rows, StructType([
+        *docs.schema.fields, StructField("_copy_1", LongType()), StructField("_copy_2", LongType()),
+        StructField("_has_words", BooleanType())]))
+    kept = (marked.where("_has_words")
+            .join(firsts, (F.col("_copy_1") == F.col("c1")) & (F.col("_copy_2") == F.col("c2"))
+                  & F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .dropDuplicates(["_copy_1", "_copy_2"]))
+    return kept.select(*docs.columns).unionByName(
+        marked.where("not _has_words").select(*docs.columns))

@@ -96,6 +96,19 @@ def test_near_duplicates(docs, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    def text(name, last):
+        return " ".join(f"{name}{i}" for i in range(100)) + f" {last}"
+
+    rows = [(1, text("a", "x")), (1, text("b", "x")), (2, text("a", "y")), (3, text("b", "y")),
+            (None, text("c", "x")), (None, text("c", "x")), (None, text("c", "y")),
+            (4, None), (4, text("d", "x")), (5, text("d", "y")), (6, text("e", "x")),
+            (6, text("e", "x"))]
+    left = remove_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in left) == [
+        (0, "c"), (1, "a"), (1, "b"), (4, "-"), (4, "d"), (6, "e")]
+
+
 def test_benchmark_overlap(spark, docs, texts):
     long = next(t for t in texts if t and len(t.split()) > 60).split()
     items = [(1, " ".join(long[5:40])), (2, "É? ü"), (8, "é - ü"), (3, None), (None, "one"), (5, "")]
