@@ -18,7 +18,7 @@ from scorebook.operators import standings as S
 from scorebook.operators.publish import published, write_published
 from scorebook.plans.rosters import roster_frame
 from scorebook.session import dataset_dir
-from scorebook.sources.sinks import write_and_read, write_csv
+from scorebook.sources.sinks import read_csv, write_and_read, write_csv
 from scorebook.sources.tables import read_table
 
 KEY = ["school_id", "season", "sport", "league_code", "class_code", "team"]
@@ -129,9 +129,7 @@ def standings_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{dataset_dir(spark, data_dir)}/standings_export"
     write_csv(st, path, partition_by=["season", "sport"])
     body = T.StructType([f for f in st.schema.fields if f.name not in ("season", "sport")])
-    back = (spark.read.schema(body)
-            .option("header", "true").option("nullValue", "")
-            .csv(path))
+    back = read_csv(spark, path, body)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in st.schema.fields])
 
 

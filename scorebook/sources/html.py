@@ -1,13 +1,8 @@
 """Element text from stored HTML pages.
 
 Pages are parsed where they are scanned, in a map-only ``mapInPandas`` stage,
-and only the small extracted rows leave it: raw HTML is never shuffled. The
-parser is the standard library's tolerant tokenizer (script and style
-content is raw text, entities are decoded) with a small tree builder that
-follows the HTML5 rules that decide which text lies inside which element:
-void elements, implied end tags (an open ``p`` closed by a block, an ``li``
-closed by the next ``li``, table cells and rows), end tags that match no
-open element ignored, and newline normalisation of the input.
+and only the small extracted rows leave it: raw HTML is never shuffled. Which text
+lies inside which element is decided by the tree builder in ``sources.markup``.
 
 An element's text is all its descendant text in document order, joined with
 no separator, whitespace kept.
@@ -16,8 +11,6 @@ no separator, whitespace kept.
 from __future__ import annotations
 
 import sys
-from html import unescape
-from html.parser import HTMLParser
 from typing import Iterator
 
 import pandas as pd
@@ -25,164 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from scorebook.sources.markup import matching_texts, parse
+
 # The parser runs in Python workers; its code travels with the task, so the
 # workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Elements that never have content.
-VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr "
-                 "basefont bgsound frame".split())
-# Start tags that close an open p element.
-CLOSES_P = frozenset("address article aside blockquote center details dialog dir div dl "
-                     "fieldset figcaption figure footer header hgroup main menu nav ol p search "
-                     "section summary ul h1 h2 h3 h4 h5 h6 pre listing form table hr xmp "
-                     "plaintext li dd dt".split())
-# The HTML5 "special" category: an end tag never closes across these.
-SPECIAL = frozenset("address applet area article aside base basefont bgsound blockquote body br "
-                    "button caption center col colgroup dd details dir div dl dt embed fieldset "
-                    "figcaption figure footer form frame frameset h1 h2 h3 h4 h5 h6 head header "
-                    "hgroup hr html iframe img input keygen li link listing main marquee menu meta "
-                    "nav noembed noframes noscript object ol p param plaintext pre script search "
-                    "section select source style summary table tbody td template textarea tfoot th "
-                    "thead title tr track ul wbr xmp".split())
-# Boundaries of the default element scope.
-SCOPE = frozenset("applet caption html table td th marquee object template".split())
-TABLE_SCOPE = frozenset("html table template".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# A newline right after these start tags is not content.
-LEADING_NEWLINE = frozenset("pre listing textarea".split())
-
-
-class _Collector(HTMLParser):
-    """Collects elements carrying ``attribute`` (optionally with one value)."""
-
-    # Elements whose content is text, whatever it looks like.
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "iframe", "noembed", "noframes", "xmp",
-                              "textarea", "title")
-
-    def __init__(self, attribute: str, value: str | None, id_attribute: str | None):
-        super().__init__(convert_charrefs=True)
-        self.attribute = attribute.lower()
-        self.value = value
-        self.id_attribute = id_attribute.lower() if id_attribute else None
-        self.stack: list[tuple[str, int]] = []   # (tag, index into found or -1)
-        self.found: list[list] = []              # [attr value, id value, text parts]
-        self.open_found: list[int] = []
-        self.skip_newline = False
-
-    # -- stack helpers -------------------------------------------------
-    def _in_scope(self, tag: str, boundaries=SCOPE, extra=frozenset()) -> bool:
-        for name, _ in reversed(self.stack):
-            if name == tag:
-                return True
-            if name in boundaries or name in extra:
-                return False
-        return False
-
-    def _pop_until(self, tag: str) -> None:
-        while self.stack:
-            name, idx = self.stack.pop()
-            if idx >= 0:
-                self.open_found.remove(idx)
-            if name == tag:
-                return
-
-    def _pop_until_any(self, tags: frozenset) -> None:
-        while self.stack:
-            name, idx = self.stack.pop()
-            if idx >= 0:
-                self.open_found.remove(idx)
-            if name in tags:
-                return
-
-    def _close_list_item(self, items: frozenset) -> None:
-        for name, _ in reversed(self.stack):
-            if name in items:
-                self._pop_until(name)
-                return
-            if name in SPECIAL and name not in ("address", "div", "p"):
-                return
-
-    # -- tokenizer callbacks -------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        self.skip_newline = False
-        if tag in ("html", "body", "head"):
-            return
-        if tag in CLOSES_P and self._in_scope("p", extra=frozenset({"button"})):
-            self._pop_until("p")
-        if tag == "li":
-            self._close_list_item(frozenset({"li"}))
-        elif tag in ("dd", "dt"):
-            self._close_list_item(frozenset({"dd", "dt"}))
-        elif tag in ("td", "th"):
-            if self._in_scope("td", TABLE_SCOPE) or self._in_scope("th", TABLE_SCOPE):
-                self._pop_until_any(frozenset({"td", "th"}))
-        elif tag == "tr":
-            if self._in_scope("td", TABLE_SCOPE) or self._in_scope("th", TABLE_SCOPE):
-                self._pop_until_any(frozenset({"td", "th"}))
-            if self._in_scope("tr", TABLE_SCOPE):
-                self._pop_until("tr")
-        elif tag in HEADINGS and self.stack and self.stack[-1][0] in HEADINGS:
-            self._pop_until(self.stack[-1][0])
-        elif tag == "option" and self.stack and self.stack[-1][0] == "option":
-            self._pop_until("option")
-        elif tag == "a" and self._in_scope("a"):
-            self._pop_until("a")
-
-        idx = -1
-        seen = {}
-        for name, val in attrs:
-            seen.setdefault(name, "" if val is None else val)
-        if self.attribute in seen and (self.value is None or seen[self.attribute] == self.value):
-            ident = seen.get(self.id_attribute) if self.id_attribute else None
-            self.found.append([seen[self.attribute], ident, []])
-            idx = len(self.found) - 1
-        if tag in VOID:
-            return
-        self.stack.append((tag, idx))
-        if idx >= 0:
-            self.open_found.append(idx)
-        if tag in LEADING_NEWLINE:
-            self.skip_newline = True
-
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing flag on a non-void element is ignored, as in HTML5.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        self.skip_newline = False
-        if tag in ("html", "body", "head", "br") or tag in VOID:
-            return
-        if tag == "p":
-            if self._in_scope("p", extra=frozenset({"button"})):
-                self._pop_until("p")
-            return
-        if tag == "li":
-            if self._in_scope("li", extra=frozenset({"ol", "ul"})):
-                self._pop_until("li")
-            return
-        if tag in SPECIAL:
-            if self._in_scope(tag):
-                self._pop_until(tag)
-            return
-        for name, _ in reversed(self.stack):
-            if name == tag:
-                self._pop_until(tag)
-                return
-            if name in SPECIAL:
-                return
-
-    def handle_data(self, data):
-        if self.cdata_elem in ("textarea", "title"):
-            data = unescape(data)
-        if self.skip_newline:
-            self.skip_newline = False
-            if data.startswith("\n"):
-                data = data[1:]
-        if data:
-            for idx in self.open_found:
-                self.found[idx][2].append(data)
-
 
 def find_elements(html: str | None, attribute: str, value: str | None = None,
                   id_attribute: str | None = None) -> list[tuple[str, str | None, str]]:
@@ -191,10 +32,9 @@ def find_elements(html: str | None, attribute: str, value: str | None = None,
     attribute, gives an empty list."""
     if not html or attribute.lower() not in html.lower():
         return []
-    parser = _Collector(attribute, value, id_attribute)
-    parser.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    parser.close()
-    return [(v, i, "".join(parts)) for v, i, parts in parser.found]
+    attribute = attribute.lower()
+    return [(attrs[attribute], attrs.get(id_attribute.lower()) if id_attribute else None, text)
+            for attrs, text in matching_texts(parse(html), attribute, value)]
 
 
 # Number of tasks that parse pages. Unset, each task parses the pages that it reads, as
@@ -268,6 +108,8 @@ def extract_elements(df: DataFrame, attribute: str, value: str | None = None,
                             ranked += 1
                         else:
                             out["value_pos"].append(None)
+            if not out["pos"]:
+                continue
             frame = pd.DataFrame(out, columns=schema.fieldNames())
             frame["pos"] = frame["pos"].astype("Int32")
             frame["value_pos"] = frame["value_pos"].astype("Int32")

@@ -9,7 +9,8 @@ recompute the whole plan after a lost executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -28,10 +29,15 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         if not partition_by else df.sparkSession.read.parquet(path).select(*columns)
 
 
+# Quotes are doubled and line breaks stay inside quotes, so that any text comes back as it was.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n"}
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Delimited text with a header row; NULL is written as an empty field."""
+    """Delimited text with a header row. NULL is written as an empty field, empty text
+    as a pair of quotes."""
     writer = (df.write.mode("overwrite")
-              .option("header", "true")
+              .options(**CSV_OPTIONS)
               .option("nullValue", "")
               .option("emptyValue", '""')
               .option("ignoreLeadingWhiteSpace", "false")
@@ -41,3 +47,15 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
     return path
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``write_csv``. Fields without quotes and text are NULL: the
+    reader gives them the null value below, which no written text equals."""
+    return (spark.read.schema(schema)
+            .options(**CSV_OPTIONS)
+            .option("multiLine", "true")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .csv(path))

@@ -12,6 +12,7 @@ from scorebook.operators import pages as PG
 from scorebook.operators.standings import standings
 from scorebook.sources.files import date_urls, read_html_files, read_roster
 from scorebook.sources.html import extract_elements
+from scorebook.sources.sinks import read_csv, write_csv
 
 
 def test_roster_file_feeds_standings(spark, scratch):
@@ -50,3 +51,13 @@ def test_date_urls(spark):
                  .collect())
     assert got == ["https://x.example/list?date=1/3/2022&class=a",
                    "https://x.example/list?date=12/2/2021&class=a"]
+
+
+def test_any_text_survives_a_csv_file(spark, scratch):
+    texts = ["a\nb", "a\r\nb", "\r", "", None, 'q"x', "back\\", '\\"', " edge ", "é,;", "\n", '""']
+    table = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)],
+                                  "id int, t string, part int")
+    path = os.path.join(scratch, "odd-texts")
+    write_csv(table, path, ["part"])
+    back = read_csv(spark, path, table.drop("part").schema)
+    assert {r.id: r.t for r in back.collect()} == dict(enumerate(texts))
