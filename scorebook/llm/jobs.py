@@ -9,10 +9,13 @@ from scorebook.llm.host_rules import quality_verdicts
 from scorebook.llm.license_scan import license_notices
 from scorebook.llm.line_dedup import repeated_passages
 from scorebook.llm.mixing import plan_mix
+from scorebook.llm.personal_data import KINDS, find_personal_data
 from scorebook.llm.shared_passages import shared_passages
 from scorebook.llm.signature_join import near_duplicates
+from scorebook.llm.source_terms import source_divergence
 from scorebook.llm.suffix_tree import score_texts
 from scorebook.llm.training_order import write_training_order
+from scorebook.llm.whitening import whiten
 from scorebook.session import dataset_dir
 
 
@@ -70,3 +73,29 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in the documents, by family."""
     return license_notices(documents(spark, data_dir))
+
+
+def _written(spans: str) -> str:
+    """Spans as text, such as email:10:25,phone:3:18."""
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+
+def list_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how many spans of each kind the rules find, a digest
+    of these, and all spans, those of the model included."""
+    found = find_personal_data(documents(spark, data_dir))
+    ruled = "filter(spans, s -> s.by_rule)"
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.by_rule and s.kind = '{kind}')) as long)")
+              .alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.expr(f"sha2({_written(ruled)}, 256)").alias("base_sha256"),
+                        F.expr(_written("spans")).alias("spans"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their four leading components, scaled to unit variance."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence(documents(spark, data_dir))
