@@ -43,7 +43,9 @@ HELD_TERMS = 1 << 20
 BLOCK_SHARES = 1 << 20
 
 TERM = re.compile(rb"[a-z\x80-\xff]+")
-COUNTS = "lang string, source string, level int, parent binary, term binary, docs long, count long"
+BY_SOURCE = pa.struct([("source", pa.string()), ("count", pa.int64())])
+COUNTS = ("lang string, level int, parent binary, term binary, docs long, "
+          "by_source array<struct<source: string, count: long>>")
 
 
 def levels_below(size: int) -> list[int]:
@@ -62,46 +64,52 @@ def parent_of(term: bytes) -> bytes:
 
 
 class _Tally:
-    """Counts of one task: complete terms by language and source, prefixes by language."""
+    """Counts of one task. ``docs`` has those of complete terms (level 0) and of prefixes."""
 
     def __init__(self):
-        self.counts: dict = defaultdict(Counter)
         self.docs: dict = defaultdict(Counter)
-        self.prefixes: dict = defaultdict(Counter)
+        self.counts: dict = defaultdict(lambda: defaultdict(Counter))
 
     def add(self, lang: str, source: str, text: bytes) -> None:
         terms = TERM.findall(text.lower())
         different = set(terms)
-        self.counts[lang, source].update(terms)
-        self.docs[lang, source].update(different)
+        self.counts[lang][source].update(terms)
+        self.docs[lang, 0].update(different)
         level = FIRST_LEVEL
         while different := {t for t in different if len(t) > level}:
-            self.prefixes[lang, level].update({t[:level] for t in different})
+            self.docs[lang, level].update({t[:level] for t in different})
             level *= 2
 
     def size(self) -> int:
-        return sum(map(len, self.docs.values())) + sum(map(len, self.prefixes.values()))
+        return sum(map(len, self.docs.values()))
+
+    def _by_source(self, lang: str, terms: Counter) -> pa.Array:
+        """Each term's counts in the sources that have it."""
+        place = {term: i for i, term in enumerate(terms)}
+        sources = list(self.counts[lang])
+        counts = [self.counts[lang][source] for source in sources]
+        at = np.concatenate([np.fromiter(map(place.__getitem__, c), np.int64, len(c)) for c in counts])
+        value = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in counts])
+        name = pa.array(sources, pa.string()).take(
+            pa.array(np.repeat(np.arange(len(counts)), [len(c) for c in counts])))
+        order = np.argsort(at, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(terms)))])
+        rows = pa.StructArray.from_arrays([name, pa.array(value)], fields=list(BY_SOURCE))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows.take(pa.array(order)))
 
     def batches(self):
-        for (lang, source), docs in self.docs.items():
-            count = self.counts[lang, source]
-            yield from self._rows(lang, source, 0, docs, [count[t] for t in docs])
-        for (lang, level), docs in self.prefixes.items():
-            yield from self._rows(lang, "", level, docs, [0] * len(docs))
-
-    @staticmethod
-    def _rows(lang, source, level, docs, counts):
-        terms = list(docs)
-        for i in range(0, len(terms), 1 << 16):
-            part = terms[i:i + (1 << 16)]
-            n = len(part)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()),
-                pa.array([level] * n, pa.int32()),
-                pa.array([parent_of(t) for t in part], pa.binary()), pa.array(part, pa.binary()),
-                pa.array([docs[t] for t in part], pa.int64()),
-                pa.array(counts[i:i + (1 << 16)], pa.int64())],
-                names=["lang", "source", "level", "parent", "term", "docs", "count"])
+        for (lang, level), docs in self.docs.items():
+            n = len(docs)
+            if not n:
+                continue
+            table = pa.RecordBatch.from_arrays([
+                pa.repeat(pa.scalar(lang), n), pa.repeat(pa.scalar(level, pa.int32()), n),
+                pa.array(map(parent_of, docs), pa.binary()), pa.array(docs, pa.binary()),
+                pa.array(docs.values(), pa.int64()),
+                pa.nulls(n, pa.list_(BY_SOURCE)) if level else self._by_source(lang, docs)],
+                names=["lang", "level", "parent", "term", "docs", "by_source"])
+            for i in range(0, n, 1 << 16):
+                yield table.slice(i, 1 << 16)
 
 
 def _count_terms(batches):
@@ -122,33 +130,33 @@ def count_kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
 
     ``docs`` has text, lang and source, without nulls. Every row is one document.
     """
-    counted = store(docs.select("lang", "source", "text").mapInArrow(_count_terms, COUNTS))
+    counted = store(docs.select("lang", "source", "text").mapInArrow(_count_terms, COUNTS),
+                    folders_by="level")
     deepest = counted.agg(F.max("level")).first()[0] or 0
-    common = None
-    level = FIRST_LEVEL
+
+    def grown(level: int, common: DataFrame | None) -> DataFrame:
+        """Rows of a level whose parent is common; those without a parent all stay."""
+        rows = counted.where(F.col("level") == level)
+        if common is None:
+            return rows
+        short = F.length("parent") == 0
+        return rows.where(short).unionByName(rows.where(~short).join(
+            common.hint("shuffle_hash"), ["lang", "parent"], "left_semi").select(*rows.columns))
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
+                .where(F.col("docs") >= min_documents).select("lang", "term"))
+
+    common, level = None, FIRST_LEVEL
     while level <= deepest:
-        prefixes = counted.where(F.col("level") == level)
-        if level > FIRST_LEVEL:
-            prefixes = prefixes.join(common.where(F.col("level") == level // 2)
-                                     .select("lang", "parent"), ["lang", "parent"], "left_semi")
-        grown = store(prefixes.groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
-                      .where(F.col("docs") >= min_documents)
-                      .select("lang", F.col("term").alias("parent"), F.lit(level).alias("level")))
-        common = grown if common is None else common.unionByName(grown)
+        found = store(frequent(grown(level, common)).withColumnRenamed("term", "parent"))
+        common = found if common is None else common.unionByName(found)
         level *= 2
-    terms = counted.where(F.col("level") == 0)
-    if common is not None:
-        # Terms no longer than the first level have no prefix that could have been dropped.
-        short = F.length("parent") == 0
-        terms = terms.where(short).unionByName(
-            terms.where(~short).join(common.select("lang", "parent"), ["lang", "parent"],
-                                     "left_semi").select(*terms.columns))
-    by_source = store(terms.groupBy("lang", "source", "term")
-                      .agg(F.sum("docs").alias("docs"), F.sum("count").alias("count")))
-    kept = (by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= min_documents).select("lang", "term"))
-    return store(by_source.join(kept, ["lang", "term"], "left_semi")
-                 .select("lang", "source", "term", "count"))
+    kept = store(frequent(grown(0, common)))
+    return store(counted.where(F.col("level") == 0)
+                 .join(kept.hint("shuffle_hash"), ["lang", "term"], "left_semi")
+                 .select("lang", "term", F.inline("by_source"))
+                 .groupBy("lang", "source", "term").agg(F.sum("count").alias("count")))
 
 
 def _share(count: str, total: str, terms: str) -> F.Column:
