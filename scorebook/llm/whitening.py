@@ -3,11 +3,11 @@
 Entries become whole numbers (``floor(SCALE * entry)``), so that the sums behind the
 covariance are exact, whatever order Spark adds them in. Every distinct vector counts once.
 
-The leading eigenvectors come from contour integration (the FEAST method): a search
-interval is set by inertia counts, which tell how many eigenvalues lie above a shift; a
-quadrature over complex shifted solves projects random vectors onto the interval's
-eigenspace; Rayleigh-Ritz extracts the components from there, and the count of the interval
-verifies that none is missed. The matrix has one row for each dimension, whatever the number
+The leading eigenvectors come from contour integration (the FEAST method): search intervals
+are set by inertia counts, which tell how many eigenvalues lie above a shift; a quadrature
+over complex shifted solves projects random vectors onto an interval's eigenspace;
+Rayleigh-Ritz extracts the components from there, and the count of the interval verifies
+that none is missed. The matrix has one row for each dimension, whatever the number
 of vectors, so this part runs on the driver.
 """
 
@@ -110,84 +110,94 @@ def covariance(n: int, sums: list[int], products: list[list[int]]) -> np.ndarray
                      for row, a in zip(products, sums)])
 
 
-def count_above(matrix: np.ndarray, shift: float) -> int:
-    """Eigenvalues above ``shift``: the positive pivots of a symmetric factorisation
-    (Bunch-Parlett: single pivots or pairs, whichever is larger)."""
-    a = matrix - shift * np.eye(len(matrix))
-    above = 0
-    while len(a):
-        diagonal = np.abs(a.diagonal())
-        k = int(diagonal.argmax())
-        off = np.abs(np.triu(a, 1))
-        p, q = np.unravel_index(int(off.argmax()), off.shape)
-        if diagonal[k] == off[p, q] == 0:
-            break
-        if diagonal[k] >= 0.64 * off[p, q]:
-            above += a[k, k] > 0
-            rest = np.delete(np.arange(len(a)), k)
-            a = a[np.ix_(rest, rest)] - np.outer(a[rest, k], a[rest, k]) / a[k, k]
-        else:
-            # A pair with a dominant off-diagonal entry has one eigenvalue of each sign.
-            above += 1
-            pair = [p, q]
-            rest = np.delete(np.arange(len(a)), pair)
-            side = a[np.ix_(rest, pair)]
-            a = a[np.ix_(rest, rest)] - side @ np.linalg.solve(a[np.ix_(pair, pair)], side.T)
-        a = (a + a.T) / 2
-    return int(above)
-
-
-def search_interval(matrix: np.ndarray, wanted: int) -> tuple[float, float, int]:
-    """Bounds that hold the ``wanted`` largest eigenvalues at least, and how many they hold.
-    The lower one lies in a gap, away from any eigenvalue, where there is a gap."""
-    high = float(np.abs(matrix).sum(axis=1).max()) * 1.01
-    low, above = 0.0, high
-    for _ in range(60):
-        middle = (low + above) / 2
-        if count_above(matrix, middle) >= wanted:
+def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Diagonal and side diagonal of a tridiagonal matrix with the same eigenvalues, by
+    Householder reflections."""
+    a = matrix.copy()
+    for k in range(len(a) - 2):
+        v = a[k + 1:, k].copy()
+        v[0] += np.copysign(np.linalg.norm(v), v[0])
+        length = np.linalg.norm(v)
+        if length > 0:
+            v /= length
+            a[k + 1:, :] -= 2 * np.outer(v, v @ a[k + 1:, :])
+            a[:, k + 1:] -= 2 * np.outer(a[:, k + 1:] @ v, v)
+    return a.diagonal().copy(), a.diagonal(1).copy()
+
+
+def count_above(bands: tuple[np.ndarray, np.ndarray], shift: float) -> int:
+    """The inertia of the shifted matrix: eigenvalues above ``shift`` are positive pivots."""
+    diagonal, side = bands
+    above, pivot = 0, 1.0
+    for i, value in enumerate(diagonal.tolist()):
+        pivot = value - shift - (side[i - 1] ** 2 / pivot if i else 0.0)
+        pivot = pivot or -1e-300
+        above += pivot > 0
+    return above
+
+
+def eigenvalue(bands: tuple[np.ndarray, np.ndarray], place: int, scale: float) -> float:
+    """The eigenvalue with ``place`` larger ones, by halving an interval."""
+    low, high = -scale, scale
+    while (low + high) / 2 not in (low, high) and high - low > 1e-15 * scale:
+        middle = (low + high) / 2
+        if count_above(bands, middle) > place:
             low = middle
         else:
-            above = middle
-        if above - low <= 1e-3 * above:
-            break
-    # Step down while eigenvalues lie close below the bound.
-    while low > 0:
-        lower = low * 0.98
-        if count_above(matrix, lower) == count_above(matrix, low):
-            return (low + lower) / 2, high, count_above(matrix, low)
-        low = lower if lower > high * 1e-14 else 0.0
-    return 0.0, high, count_above(matrix, 0.0)
-
-
-def contour_eigenpairs(matrix: np.ndarray, low: float, high: float, inside: int
-                       ) -> tuple[np.ndarray, np.ndarray]:
-    """All eigenvalues between the bounds, largest first, with their eigenvectors."""
+            high = middle
+    return (low + high) / 2
+
+
+def search_intervals(bands: tuple[np.ndarray, np.ndarray], wanted: int, scale: float
+                     ) -> list[tuple[float, float]]:
+    """Intervals that hold the ``wanted`` largest eigenvalues, with bounds away from any
+    eigenvalue. Those too close to be told apart share an interval."""
+    near = 1e-8 * scale
+    values = [eigenvalue(bands, 0, scale)]
+    starts = [0]
+    while len(values) < len(bands[0]):
+        values.append(eigenvalue(bands, len(values), scale))
+        if values[-2] - values[-1] > near:
+            if len(values) > wanted:
+                break
+            starts.append(len(values) - 1)
+    else:
+        values.append(values[-1] - max(values[-1] / 2, 2 * near))
+    # ``values`` ends with the first eigenvalue that isn't needed, or one put below the last.
+    intervals, above = [], float("inf")
+    for start, end in zip(starts, [*starts[1:], len(values) - 1]):
+        below = values[end - 1] - values[end]
+        margin = min(above, below) / 2
+        intervals.append((values[end - 1] - margin, values[start] + margin))
+        above = below
+    return intervals
+
+
+def contour_eigenvectors(matrix: np.ndarray, low: float, high: float, inside: int) -> np.ndarray:
+    """An orthonormal basis of the eigenvectors whose eigenvalues lie between the bounds;
+    there must be ``inside`` of them."""
     dims = len(matrix)
     nodes, weights = np.polynomial.legendre.leggauss(POINTS)
-    angles = np.pi / 2 * (1 + nodes)
+    turns = np.exp(1j * np.pi / 2 * (1 + nodes))
     middle, radius = (low + high) / 2, (high - low) / 2
-    shifts = middle + radius * np.exp(1j * angles)
-    size = min(dims, inside + max(4, inside // 2))
-    basis = np.random.default_rng(0).standard_normal((dims, size))
-    scale = np.abs(matrix).sum(axis=1).max()
+    basis = np.random.default_rng(0).standard_normal((dims, min(dims, inside + 4)))
     best = None
-    for _ in range(60):
-        projected = np.zeros((dims, basis.shape[1]))
-        for shift, angle, weight in zip(shifts, angles, weights):
-            solved = np.linalg.solve(shift * np.eye(dims) - matrix, basis.astype(complex))
-            projected += weight / 2 * radius * (np.exp(1j * angle) * solved).real
+    for _ in range(40):
+        projected = np.zeros_like(basis)
+        for turn, weight in zip(turns, weights):
+            solved = np.linalg.solve((middle + radius * turn) * np.eye(dims) - matrix,
+                                     basis.astype(complex))
+            projected += weight / 2 * radius * (turn * solved).real
         basis = np.linalg.qr(projected)[0]
         values, vectors = np.linalg.eigh(basis.T @ matrix @ basis)
         basis = basis @ vectors
-        found = np.flatnonzero((values > low) & (values < high))[::-1]
-        if len(found) == inside:
+        found = (values > low) & (values < high)
+        if found.sum() == inside:
             error = np.abs(matrix @ basis[:, found] - basis[:, found] * values[found]).max()
             if best is not None and error >= best[0] / 2:
-                break
-            best = (error, values[found], basis[:, found])
-    if best is None or best[0] > 1e-9 * scale:
-        raise ArithmeticError(f"the interval holds {inside} eigenvalues, but not all were found")
-    return best[1], best[2]
+                return best[1]
+            best = (error, basis[:, found])
+    raise ArithmeticError(f"{inside} eigenvalues lie from {low} to {high}, but not all were found")
 
 
 def leading_components(matrix: np.ndarray, wanted: int = COMPONENTS
@@ -197,10 +207,14 @@ def leading_components(matrix: np.ndarray, wanted: int = COMPONENTS
     scale = float(np.abs(matrix).sum(axis=1).max()) if len(matrix) else 0.0
     if scale == 0:
         return np.zeros(0), np.zeros((len(matrix), 0))
-    wanted = min(wanted, count_above(matrix, scale * 1e-12))
-    low, high, inside = search_interval(matrix, wanted)
-    values, vectors = contour_eigenpairs(matrix, low, high, inside)
-    return values[:wanted], vectors[:, :wanted]
+    bands = tridiagonal(matrix)
+    wanted = min(wanted, count_above(bands, scale * 1e-12))
+    basis = np.hstack([
+        contour_eigenvectors(matrix, low, high, count_above(bands, low) - count_above(bands, high))
+        for low, high in search_intervals(bands, wanted, 1.01 * scale)])
+    basis = np.linalg.qr(basis)[0]
+    values, vectors = np.linalg.eigh(basis.T @ matrix @ basis)
+    return values[::-1][:wanted], (basis @ vectors)[:, ::-1][:, :wanted]
 
 
 WHITENED = ("component int, n long, deviation long, whitened double, explained double, "

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from scorebook.llm.whitening import count_above, leading_components, whiten
+from scorebook.llm.whitening import count_above, leading_components, tridiagonal, whiten
 
 
 def plain(rows):
@@ -52,7 +52,8 @@ def test_hard_spectra():
     """Equal eigenvalues, tiny ones and few dimensions."""
     random = np.random.default_rng(4)
     for spectrum in ([5, 5, 5, 5, 5, 1], [1] * 30, [1e6, 1, 1e-3, 1e-5, 1e-5], [3.0], [2, 0, 0],
-                     [9, 8, 7.999999, 7.999998, 7.99, 7.98] + [1] * 50, list(range(1, 200))):
+                     [9, 8, 7.999999, 7.999998, 7.99, 7.98] + [1] * 50, list(range(1, 200)),
+                     [1000] + [1 + i / 1e4 for i in range(60)]):
         dims = len(spectrum)
         q = np.linalg.qr(random.standard_normal((dims, dims)))[0]
         matrix = (q * spectrum) @ q.T
@@ -70,7 +71,7 @@ def test_eigenvalues_are_counted():
         a = random.standard_normal((dims, dims))
         a = a + a.T - np.diag(np.diag(a))
         for shift in (-2, -0.1, 0, 0.3, 4):
-            assert count_above(a, shift) == (np.linalg.eigvalsh(a) > shift).sum()
+            assert count_above(tridiagonal(a), shift) == (np.linalg.eigvalsh(a) > shift).sum()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0, 2.0]), (2, [1.0, 2.0])], [(1, [])]])
