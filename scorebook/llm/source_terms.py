@@ -48,19 +48,10 @@ COUNTS = ("lang string, level int, parent binary, term binary, docs long, "
           "by_source array<struct<source: string, count: long>>")
 
 
-def levels_below(size: int) -> list[int]:
-    """Prefix lengths shorter than a term of ``size`` bytes."""
-    levels, level = [], FIRST_LEVEL
-    while level < size:
-        levels.append(level)
-        level *= 2
-    return levels
-
-
 def parent_of(term: bytes) -> bytes:
     """The longest prefix that is counted, other than the term itself."""
-    below = levels_below(len(term))
-    return term[:below[-1]] if below else b""
+    size = len(term)
+    return term[:1 << (size - 1).bit_length() - 1] if size > FIRST_LEVEL else b""
 
 
 class _Tally:
@@ -160,9 +151,13 @@ def count_kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
 
 
 def _share(count: str, total: str, terms: str) -> F.Column:
-    """1 + floor(SCALE * (count + SMOOTHING) / (total + SMOOTHING * terms)), exactly."""
-    return F.expr(f"1 + (cast({SCALE} as decimal(10,0)) * cast({count} + {SMOOTHING} as decimal(20,0)))"
-                  f" div cast({total} + {SMOOTHING} * {terms} as decimal(20,0))")
+    """1 + floor(SCALE * (count + SMOOTHING) / (total + SMOOTHING * terms)), exactly: in
+    decimals where the product needs more than 64 bits."""
+    below = f"({total} + {SMOOTHING} * {terms})"
+    return F.expr(f"""1 + if({count} < 1000000000,
+        ({SCALE} * ({count} + {SMOOTHING})) div {below},
+        (cast({SCALE} as decimal(10,0)) * cast({count} + {SMOOTHING} as decimal(20,0)))
+            div cast({below} as decimal(20,0)))""")
 
 
 def _distance(p: str, q: str) -> F.Column:
@@ -215,7 +210,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     groups = store(docs.select("lang", "source").distinct()
                    .join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
                    .select("lang", "source", *[F.coalesce(c, zero).alias(c)
-                                               for c in ("total", "terms", "all_total")]))
+                                               for c in ("total", "terms")]))
 
     widest = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
     size = groups.agg(F.max("terms")).first()[0] or 0
@@ -230,11 +225,12 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
              .withColumn("part", F.lit("pair")))
 
-    own = _share("count", "total", "terms")
-    whole = _share("all_count", "all_total", "terms")
-    terms = (counts.join(vocabulary, ["lang", "term"]).join(groups, ["lang", "source"])
-             .select("lang", "source", F.col("term").cast("string").alias("item"),
-                     own.alias("p"), whole.alias("q"))
+    whole = (vocabulary.join(languages, "lang")
+             .select("lang", "term", _share("all_count", "all_total", "terms").alias("q")))
+    terms = (counts.join(groups, ["lang", "source"])
+             .select("lang", "source", "term", _share("count", "total", "terms").alias("p"))
+             .join(whole, ["lang", "term"])
+             .select("lang", "source", F.col("term").cast("string").alias("item"), "p", "q")
              .where(F.col("p") > F.col("q"))
              .select("lang", "source", "item", _distance("p", "q").alias("value"),
                      F.lit("term").alias("part")))
