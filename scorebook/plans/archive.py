@@ -10,7 +10,6 @@ from scorebook.operators import archive as A
 from scorebook.plans.rosters import roster_frame
 from scorebook.plans.standings import archive_frame, standings_frame
 from scorebook.session import dataset_dir
-from scorebook.sources import keyed
 from scorebook.sources.sinks import write_and_read, write_parquet
 from scorebook.sources.tables import read_table
 
@@ -72,15 +71,9 @@ def archive_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_games_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per real game, upserted into the merged games table by game
-    identity."""
-    merged = (A.merged_reports(read_table(spark, data_dir, "game_scores"))
-              .withColumn("away_fold", F.lower("away_team"))
-              .withColumn("home_fold", F.lower("home_team")))
-    table = f"{dataset_dir(spark, data_dir)}/merged_games"
-    keyed.upsert(merged, table, A.IDENTITY)
-    stored = keyed.read(spark, table, merged.schema)
-    return (merged if stored is None else stored).select(*A.DEDUP_COLUMNS)
+    """One row per real game, written as the merged games table."""
+    merged = A.merged_reports(read_table(spark, data_dir, "game_scores")).select(*A.DEDUP_COLUMNS)
+    return write_and_read(merged, f"{dataset_dir(spark, data_dir)}/merged_games")
 
 
 def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:

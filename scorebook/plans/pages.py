@@ -17,7 +17,6 @@ from scorebook.operators import pages as PG
 from scorebook.session import cut_lineage, dataset_dir
 from scorebook.sources.html import extract_elements
 from scorebook.sources.sinks import write_and_read, write_parquet
-from scorebook.sources import keyed
 from scorebook.sources.tables import read_table
 
 
@@ -120,16 +119,10 @@ def unfinished_contests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_games_by_contest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One league-wide row per contest, upserted into the contest games table. Contests
-    that the selected pages no longer list are removed."""
-    merged = cut_lineage(PG.games_by_contest(_parsed(spark, data_dir)))
-    table = f"{dataset_dir(spark, data_dir)}/contest_games"
-    stored = keyed.read(spark, table, merged.schema)
-    gone = None if stored is None else \
-        stored.select("contest_id").join(merged, "contest_id", "left_anti")
-    keyed.upsert(merged, table, ["contest_id"], deletes=gone)
-    stored = keyed.read(spark, table, merged.schema)
-    return merged if stored is None else stored.select(*merged.columns)
+    """One league-wide row per contest. The contest games table is replaced whole, so
+    contests that the selected pages no longer list are gone from it."""
+    return write_and_read(PG.games_by_contest(_parsed(spark, data_dir)),
+                          f"{dataset_dir(spark, data_dir)}/contest_games")
 
 
 def cross_division_contests(spark: SparkSession, data_dir: str) -> DataFrame:

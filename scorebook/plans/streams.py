@@ -27,7 +27,7 @@ def _source(data_dir: str, name: str) -> str:
 # Version of the streaming state layout. A stream checkpoint only resumes
 # with the aggregation that wrote it, so a change to a streaming job's state
 # bumps this number and starts its tables afresh in a new folder.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -39,21 +39,24 @@ def feed_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contest state table upserted from the feed stream."""
     out = _dirs(spark, data_dir, "feed_latest_state")
     stream = SF.feed_stream(spark, _source(data_dir, "score_feed"))
-    return SF.run_latest_state(stream, f"{out}/table", f"{out}/_checkpoint")
+    state = SF.run_latest_state(stream, f"{out}/messages", f"{out}/_checkpoint")
+    return write_and_read(state, f"{out}/table")
 
 
 def feed_final_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished-games table upserted from the feed stream, corrections applied."""
     out = _dirs(spark, data_dir, "feed_final_games")
     stream = SF.feed_stream(spark, _source(data_dir, "score_feed"))
-    return SF.run_final_games(stream, f"{out}/table", f"{out}/_checkpoint")
+    games = SF.run_final_games(stream, f"{out}/changes", f"{out}/_checkpoint")
+    return write_and_read(games, f"{out}/table")
 
 
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated feed table maintained from the feed stream."""
     out = _dirs(spark, data_dir, "feed_dedupe")
     stream = SF.feed_stream(spark, _source(data_dir, "score_feed"))
-    return SF.run_dedupe(stream, f"{out}/table", f"{out}/_checkpoint")
+    messages = SF.run_dedupe(stream, f"{out}/messages", f"{out}/_checkpoint")
+    return write_and_read(messages, f"{out}/table")
 
 
 def live_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

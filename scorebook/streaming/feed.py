@@ -1,27 +1,20 @@
 """Maintained tables kept current from the live score feed.
 
-Each job is a Structured Streaming query:
-
-    feed files -> groupBy(key).agg(...) -> foreachBatch upsert
-
-* Where messages are counted, redeliveries are removed first by the stateful
-  ``dropDuplicates`` on msg_id (the state store remembers every id, so a copy
-  arriving any time later is still recognised; no watermark drops late rows).
-* The streaming aggregation keeps, per key, an order-independent summary
-  (an ordered-struct ``max``/``min`` and counts), so arrival order and batch
-  boundaries do not change the result. Aggregates are combined map-side
-  before the state shuffle, so a flooding contest adds one row per task.
-* ``update`` mode hands each micro-batch the keys whose summary changed,
-  with their full current value; ``foreachBatch`` upserts them into a
-  bucketed table (see ``sources.keyed``), rewriting only the buckets those
-  keys fall in. The sink mirrors the state store, so a micro-batch replayed
-  after a stop writes the same rows again, and the stream checkpoint records
-  which input files are done: a restart neither loses nor repeats messages.
+Each job is a Structured Streaming query whose micro-batches are written as changes
+(``sources.changes``):
+
+* Where messages are counted, the changes are the batch's different messages. Redeliveries
+  are told by their id when the table is read, however late they come; no state is kept.
+* Finished games come from a streaming aggregation that keeps each contest's newest final (an
+  ordered-struct ``max``, so arrival order and batch boundaries don't matter). ``update``
+  mode hands each micro-batch the contests whose final changed.
+
+The stream checkpoint records which input files are done, and a replayed micro-batch replaces
+its own changes: a restart neither loses nor repeats messages.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +22,9 @@ from scorebook.functions.contest import with_parsed_contest
 from scorebook.functions.dates import season_of
 from scorebook.operators import feed as FD
 from scorebook.operators import standings as S
-from scorebook.sources import keyed
-from scorebook.sources.storage import is_complete
+from scorebook.sources import changes
 from scorebook.sources.tables import SCHEMAS
 
-LATEST_COLUMNS = ["contest_id", "msg_id", "seq", "status", "text", "received_at", "messages"]
-DEDUPE_COLUMNS = ["contest_id", "seq", "status", "text", "msg_id", "received_at",
-                  "league_code", "sport", "game_date", "copies"]
-# Tasks that share a bucket of the deduplicated feed.
-WRITERS = 16
 RECORD_COLUMNS = ["school_id", "season", "sport", "league_code", "class_code", "team",
                   "wins", "losses", "games_played", "win_pct"]
 
@@ -52,16 +39,8 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _result(spark: SparkSession, table: str, schema, columns: list[str]) -> DataFrame:
-    """The table's rows; an empty table before the first write."""
-    rows = keyed.read(spark, table, schema)
-    if rows is None:
-        rows = spark.createDataFrame([], schema)
-    return rows.select(*columns)
-
-
-def _run(summary: DataFrame, checkpoint: str, on_batch) -> None:
-    query = (summary.writeStream.outputMode("update")
+def _run(rows: DataFrame, checkpoint: str, on_batch) -> None:
+    query = (rows.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(on_batch)
              .trigger(availableNow=True)
@@ -69,42 +48,21 @@ def _run(summary: DataFrame, checkpoint: str, on_batch) -> None:
     query.awaitTermination()
 
 
-def _upsert_batch(table: str, keys: list[str], shape, **layout):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(shape(batch), table, keys, **layout)
-    return on_batch
-
+def collect_messages(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
+    """All messages that have arrived, those of each micro-batch once."""
+    rows = stream.drop("sent_at")
+    _run(rows, checkpoint, lambda batch, batch_id: changes.append(batch.distinct(), log, batch_id))
+    return changes.read(stream.sparkSession, log, rows.schema).drop(changes.BATCH)
 
-def run_latest_state(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Contest state table: newest message per contest and its message count."""
-    summary = (stream.dropDuplicates(["msg_id"])
-               .groupBy("contest_id")
-               .agg(F.max(FD.latest_key()).alias("m"), F.count(F.lit(1)).alias("messages")))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select("contest_id", "m.msg_id", "m.seq", "m.status", "m.text",
-                            "m.received_at", "messages")
+def run_latest_state(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
+    """Contest state: newest message per contest and its message count."""
+    return FD.latest_state(collect_messages(stream, log, checkpoint))
 
-    _run(summary, checkpoint, _upsert_batch(table, ["contest_id"], shape))
-    return _result(stream.sparkSession, table, shape(summary).schema, LATEST_COLUMNS)
 
-
-def run_dedupe(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def run_dedupe(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
     """Deduplicated feed: first arrival of every message content and its copies."""
-    first = F.min(F.struct("received_at", "msg_id", "league_code", "sport", "game_date"))
-    summary = (stream.dropDuplicates(["msg_id"])
-               .groupBy(*FD.CONTENT)
-               .agg(first.alias("f"), F.count(F.lit(1)).alias("copies")))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(*FD.CONTENT, "f.msg_id", "f.received_at", "f.league_code",
-                            "f.sport", "f.game_date", "copies")
-
-    # Bucketed by contest, so that a live contest's messages update one bucket. Several
-    # tasks write it, since one contest can flood the feed.
-    _run(summary, checkpoint, _upsert_batch(table, FD.CONTENT, shape, bucket_keys=["contest_id"],
-                                            writers=WRITERS))
-    return _result(stream.sparkSession, table, shape(summary).schema, DEDUPE_COLUMNS)
+    return FD.dedupe(collect_messages(stream, log, checkpoint))
 
 
 def _final_summary(stream: DataFrame) -> DataFrame:
@@ -115,32 +73,26 @@ def _final_summary(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("status") == FD.FINAL).groupBy("contest_id").agg(best.alias("m"))
 
 
+FINAL_CHANGE = [*FD.FINAL_GAME_COLUMNS, "accepted"]
+
+
 def _chosen(batch: DataFrame) -> DataFrame:
+    """The parsed finals of a batch; a rejected one takes back its contest's game."""
     chosen = batch.select("contest_id", "m.league_code", "m.sport", "m.game_date", "m.msg_id",
                           "m.seq", "m.text")
-    return with_parsed_contest(chosen)
+    return with_parsed_contest(chosen).select(*FINAL_CHANGE)
 
 
-def _upsert_finals(batch: DataFrame, table: str) -> None:
-    """Upsert the batch's chosen finals: accepted ones replace the contest's
-    row, rejected ones remove it."""
-    parsed = _chosen(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = parsed.where("accepted").select(*FD.FINAL_GAME_COLUMNS)
-    keyed.upsert(accepted, table, ["contest_id"],
-                 deletes=parsed.where(~F.col("accepted")).select("contest_id"))
-    parsed.unpersist()
+def _current_games(finals: DataFrame) -> DataFrame:
+    return changes.newest(finals, ["contest_id"]).where("accepted").select(*FD.FINAL_GAME_COLUMNS)
 
 
 def run_final_games(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Finished-games table: each contest's newest final, corrections applied."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _upsert_finals(batch, table)
-
+    """Finished games: each contest's newest final, corrections applied."""
     summary = _final_summary(stream)
-    _run(summary, checkpoint, on_batch)
-    schema = _chosen(summary).select(*FD.FINAL_GAME_COLUMNS).schema
-    return _result(stream.sparkSession, table, schema, FD.FINAL_GAME_COLUMNS)
+    _run(summary, checkpoint,
+         lambda batch, batch_id: changes.append(_chosen(batch), table, batch_id))
+    return _current_games(changes.read(stream.sparkSession, table, _chosen(summary).schema))
 
 
 def season_standings(finals: DataFrame, roster: DataFrame) -> DataFrame:
@@ -162,31 +114,28 @@ def run_live_standings(stream: DataFrame, roster: DataFrame, finals_table: str,
                        standings_table: str, checkpoint: str) -> DataFrame:
     """Division records kept current as finals and corrections arrive.
 
-    Each micro-batch recomputes the seasons it touches: those of its finals and of the
-    finals they replace, since a correction can move a game. These seasons are stored
-    before the finals change, so a replay after a stop still knows them.
+    Each micro-batch recomputes the seasons it touches: those of its contests, now and in
+    earlier finals, since a correction can move a game. The newest batch of a season holds all
+    its records, and one row without a school, so that a season can also become empty.
     """
     spark = stream.sparkSession
     summary = _final_summary(stream)
-    finals_schema = _chosen(summary).select(*FD.FINAL_GAME_COLUMNS).schema
+    schema = _chosen(summary).schema
+    records = season_records(_chosen(summary), roster).schema
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = f"{standings_table}_seasons/batch={batch_id}"
-        if not is_complete(spark, touched):
-            seasons = batch.select(season_of("m.game_date").alias("season"))
-            previous = keyed.read_matching(spark, finals_table, batch, ["contest_id"], finals_schema)
-            if previous is not None:
-                seasons = seasons.unionByName(
-                    previous.join(batch.select("contest_id"), "contest_id", "left_semi")
-                    .select(season_of("game_date").alias("season")))
-            seasons.distinct().write.mode("append").parquet(touched)
-        seasons = spark.read.schema("season int").parquet(touched).distinct()
-        _upsert_finals(batch, finals_table)
-        games = (_result(spark, finals_table, finals_schema, FD.FINAL_GAME_COLUMNS)
-                 .withColumn("season", season_of("game_date")).join(seasons, "season", "left_semi"))
-        keyed.upsert(season_records(games.drop("season"), roster), standings_table,
-                     ["school_id", "season", "sport"], bucket_keys=["season"], deletes=seasons)
+        changes.append(_chosen(batch), finals_table, batch_id)
+        finals = (changes.read(spark, finals_table, schema)
+                  .withColumn("season", season_of("game_date")))
+        touched = (finals.join(finals.where(F.col(changes.BATCH) == batch_id).select("contest_id"),
+                               "contest_id", "left_semi").select("season").distinct())
+        games = (_current_games(finals).withColumn("season", season_of("game_date"))
+                 .join(touched, "season", "left_semi").drop("season"))
+        changes.append(season_records(games, roster).unionByName(touched, allowMissingColumns=True),
+                       standings_table, batch_id)
 
     _run(summary, checkpoint, on_batch)
-    schema = season_records(_chosen(summary).select(*FD.FINAL_GAME_COLUMNS), roster).schema
-    return _result(spark, standings_table, schema, RECORD_COLUMNS)
+    stored = changes.read(spark, standings_table, records)
+    current = stored.groupBy("season").agg(F.max(changes.BATCH).alias(changes.BATCH))
+    return (stored.join(current, ["season", changes.BATCH], "left_semi")
+            .where(F.col("school_id").isNotNull()).select(*RECORD_COLUMNS))

@@ -1,22 +1,12 @@
 """Incremental, restart-safe load of newly stored scoreboard pages.
 
-Stored fetches arrive as Parquet files; a Structured Streaming query picks
-up new files and, per micro-batch:
-
-1. parses the batch's pages (map-only, as in ``operators.pages``);
-2. picks each url's best good fetch in the batch and keeps it unless the url's
-   current fetch is later (fetched_at, then page_id);
-3. replaces those urls' games with the new fetch's accepted contests, and
-   records the new current fetches;
-4. appends rejected contests and failed or empty fetches to quarantine
-   tables, one folder per micro-batch.
-
-Tables are bucketed and upserted by key (``sources.keyed``): the games table
-by url. A micro-batch replayed after a stop picks the same fetches again, even if
-they are already current, and so writes the same games and the same quarantine
-folder; the stream checkpoint records which files are done. Because "later fetch wins" is order-independent, the
-final games table equals the batch result whatever the batch boundaries or
-arrival order.
+Stored fetches arrive as Parquet files; a Structured Streaming query picks up new files and
+writes each micro-batch as changes (``sources.changes``): the best good fetch of every url in
+the batch, and the games on these pages. A url's current games are those of its latest fetch
+(fetched_at, then page_id) over all batches. That doesn't depend on the order of arrival, so
+the games equal the batch result whatever the batch boundaries. Rejected contests and failed
+or empty fetches go to quarantine tables, one folder per micro-batch. A replayed micro-batch
+replaces its own folders.
 """
 
 from __future__ import annotations
@@ -26,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import pages as PG
 from scorebook.session import cut_lineage
-from scorebook.sources import keyed
+from scorebook.sources import changes
 from scorebook.sources.sinks import write_parquet
 from scorebook.sources.tables import SCHEMAS
 
@@ -39,33 +29,24 @@ def pages_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _not_older(candidate: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Candidate fetches of new urls, and those that aren't older than the url's current one."""
-    if current is None:
-        return candidate
-    cur = current.select("url", F.struct("fetched_at", "page_id").alias("cur"))
-    return (candidate.join(cur, "url", "left")
-            .where(F.col("cur").isNull() | (F.struct("fetched_at", "page_id") >= F.col("cur")))
-            .select("url", "page_id", "fetched_at"))
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, games_table: str, fetches_table: str,
                  quarantine: str) -> None:
-    spark = batch.sparkSession
     elements = cut_lineage(PG.page_elements(batch))
-    facts = PG.headers(elements)
     write_parquet(PG.fetch_facts(batch).where(~F.col("good")).drop("good"),
                   f"{quarantine}/fetches/batch={batch_id}")
+    parsed = PG.selected_boxscores(elements)
+    write_parquet(PG.rejected_contests(parsed), f"{quarantine}/contests/batch={batch_id}")
+    changes.append(PG.page_games(parsed), games_table, batch_id)
+    changes.append(PG.selected_fetches(PG.headers(elements)), fetches_table, batch_id)
 
-    candidates = PG.selected_fetches(facts)
-    current = keyed.read_matching(spark, fetches_table, candidates, ["url"], candidates.schema)
-    newer = cut_lineage(_not_older(candidates, current))
 
-    parsed = PG.selected_boxscores(elements).join(newer.select("page_id"), "page_id", "left_semi")
-    write_parquet(PG.rejected_contests(parsed), f"{quarantine}/contests/batch={batch_id}")
-    keyed.upsert(PG.page_games(parsed), games_table, ["url", "pos"], bucket_keys=["url"],
-                 deletes=newer.select("url"))
-    keyed.upsert(newer, fetches_table, ["url"])
+def current_games(games: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Games on the latest fetch of every url."""
+    latest = (fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("f"))
+              .select("url", "f.page_id"))
+    # A page that was delivered twice stands in two batches.
+    return (games.select(*PG.PAGE_GAME_COLUMNS).distinct()
+            .join(latest, ["url", "page_id"], "left_semi").select(*PG.PAGE_GAME_COLUMNS))
 
 
 def run_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -85,7 +66,7 @@ def run_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
              .start())
     query.awaitTermination()
     spark = stream.sparkSession
-    empty = spark.createDataFrame([], SCHEMAS["scoreboard_pages"])
-    shape = PG.page_games(PG.selected_boxscores(PG.page_elements(empty)))
-    games = keyed.read(spark, games_table, shape.schema)
-    return (shape if games is None else games).select(*PG.PAGE_GAME_COLUMNS)
+    elements = PG.page_elements(spark.createDataFrame([], SCHEMAS["scoreboard_pages"]))
+    games = changes.read(spark, games_table, PG.page_games(PG.selected_boxscores(elements)).schema)
+    fetches = changes.read(spark, fetches_table, PG.selected_fetches(PG.headers(elements)).schema)
+    return current_games(games, fetches)
