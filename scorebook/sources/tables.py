@@ -68,6 +68,29 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("source", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
     ]),
+    # Decisions that move a school to another class during a season.
+    "class_rulings": T.StructType([
+        T.StructField("ruling_id", T.LongType()),
+        T.StructField("school_id", T.LongType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("sport", T.StringType()),
+        T.StructField("class_code", T.StringType()),
+        T.StructField("effective_on", T.DateType()),
+        T.StructField("decided_at", T.TimestampType()),
+    ]),
+    # Paper score books of older seasons, one row per typed line.
+    "scorebook_lines": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("league_code", T.StringType()),
+        T.StructField("sport", T.StringType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("game_date", T.DateType()),
+        T.StructField("away_name", T.StringType()),
+        T.StructField("away_score", T.IntegerType()),
+        T.StructField("home_name", T.StringType()),
+        T.StructField("home_score", T.IntegerType()),
+        T.StructField("typed_at", T.TimestampType()),
+    ]),
     # Generic stored web pages (any site), used by element extraction.
     "pages": T.StructType([
         T.StructField("page_id", T.LongType()),
