@@ -11,10 +11,11 @@ and distinct-message counts are planned by Spark with a first shuffle on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.contest import with_parsed_contest
+from scorebook.functions.dates import season_of
 
 GAME_FIELDS = ["away_score", "away_team", "home_score", "home_team"]
 FINAL = "final"
@@ -90,6 +91,19 @@ def final_games(chosen: DataFrame) -> DataFrame:
     return with_parsed_contest(chosen).where("accepted").select(*FINAL_GAME_COLUMNS)
 
 
+def final_games_compat(chosen: DataFrame) -> DataFrame:
+    """Games of the chosen finals by the legacy parsing: any text without the marker that has
+    two scores and two different names. Keyed by game_id, with the season."""
+    parsed = with_parsed_contest(chosen)
+    marked = F.coalesce(F.col("reason") == "marker", F.lit(False))
+    return (parsed.where(~marked & F.col("away_score").isNotNull() & F.col("home_score").isNotNull()
+                         & (F.length("away_team") > 0) & (F.length("home_team") > 0)
+                         & (F.col("away_team") != F.col("home_team")))
+            .withColumn("season", season_of("game_date"))
+            .select(F.col("contest_id").alias("game_id"), "league_code", "sport", "season", "game_date",
+                    *GAME_FIELDS))
+
+
 def late_messages(feed: DataFrame, hours: int = 48) -> DataFrame:
     """Messages received ``hours`` or more after the start (00:00 UTC) of
     their game day, with how late they are beyond that, in hours."""
@@ -201,3 +215,29 @@ def reconcile(feed_side: DataFrame, page_rows: DataFrame) -> DataFrame:
         F.coalesce("in_pages", F.lit(False)).alias("in_pages"),
         "feed_away_score", "feed_home_score", "page_away_score", "page_home_score",
         (F.col("in_feed").isNotNull() & F.col("in_pages").isNotNull() & agree).alias("agree"))
+
+
+def bursts(messages: DataFrame, minutes: int = 30) -> DataFrame:
+    """Runs of each contest's messages without a pause of more than ``minutes``.
+
+    Messages in one slot of that length belong together anyway. They are reduced to one row
+    before the slots of a contest are put in order, so a flooding contest has no more rows
+    there than a day has slots.
+    """
+    length = minutes * 60_000_000
+    at = F.unix_micros(F.coalesce("sent_at", "received_at"))
+    slots = (distinct_messages(messages.select("msg_id", "contest_id", "status", "seq", at.alias("at")))
+             .groupBy("contest_id", F.floor(F.col("at") / length).alias("slot"))
+             .agg(F.min("at").alias("first"), F.max("at").alias("last"),
+                  F.count(F.lit(1)).alias("messages"), F.count_if(F.col("status") == FINAL).alias("finals"),
+                  F.max("seq").alias("max_seq")))
+    order = Window.partitionBy("contest_id").orderBy("first")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) > length, F.lit(True))
+    return (slots.withColumn("begins", begins.cast("int"))
+            .withColumn("burst", F.sum("begins").over(order))
+            .groupBy("contest_id", "burst")
+            .agg(F.timestamp_micros(F.min("first")).alias("burst_start"),
+                 F.timestamp_micros(F.max("last")).alias("burst_end"),
+                 F.sum("messages").alias("messages"), F.sum("finals").alias("finals"),
+                 F.max("max_seq").alias("max_seq"))
+            .drop("burst"))

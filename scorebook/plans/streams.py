@@ -59,6 +59,13 @@ def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(messages, f"{out}/table")
 
 
+def feed_contest_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of messages about each contest, pauses of more than 30 minutes between them."""
+    out = _dirs(spark, data_dir, "feed_contest_bursts")
+    stream = SF.feed_stream(spark, _source(data_dir, "score_feed"))
+    return SF.run_bursts(stream, f"{out}/messages", f"{out}/_checkpoint")
+
+
 def live_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Division win-loss records kept current from the feed stream."""
     out = _dirs(spark, data_dir, "live_standings")

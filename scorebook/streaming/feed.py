@@ -50,19 +50,25 @@ def _run(rows: DataFrame, checkpoint: str, on_batch) -> None:
 
 def collect_messages(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
     """All messages that have arrived, those of each micro-batch once."""
-    rows = stream.drop("sent_at")
-    _run(rows, checkpoint, lambda batch, batch_id: changes.append(batch.distinct(), log, batch_id))
-    return changes.read(stream.sparkSession, log, rows.schema).drop(changes.BATCH)
+    _run(stream, checkpoint, lambda batch, batch_id: changes.append(batch.distinct(), log, batch_id))
+    return changes.read(stream.sparkSession, log, stream.schema).drop(changes.BATCH)
 
 
 def run_latest_state(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
     """Contest state: newest message per contest and its message count."""
-    return FD.latest_state(collect_messages(stream, log, checkpoint))
+    return FD.latest_state(collect_messages(stream.drop("sent_at"), log, checkpoint))
 
 
 def run_dedupe(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
     """Deduplicated feed: first arrival of every message content and its copies."""
-    return FD.dedupe(collect_messages(stream, log, checkpoint))
+    return FD.dedupe(collect_messages(stream.drop("sent_at"), log, checkpoint))
+
+
+def run_bursts(stream: DataFrame, log: str, checkpoint: str) -> DataFrame:
+    """Bursts of each contest's messages. A late message can join two bursts into one, so they
+    are formed from all messages that have arrived, not kept as state behind a watermark."""
+    rows = stream.select("msg_id", "contest_id", "status", "seq", "sent_at", "received_at")
+    return FD.bursts(collect_messages(rows, log, checkpoint))
 
 
 def _final_summary(stream: DataFrame) -> DataFrame:
