@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators import projection as PJ
 from scorebook.operators import scorebooks as SB
 from scorebook.session import dataset_dir
 from scorebook.sources.sinks import write_and_read, write_parquet
@@ -22,3 +23,14 @@ def scorebook_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(links.where(linked).drop("reason"), f"{out}/linked_names")
     write_parquet(links.where(~linked).select("league_code", "name", "reason"), f"{out}/quarantine/names")
     return write_and_read(SB.history_games(lines, links), f"{out}/games")
+
+
+def season_projection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every school's wins as expected before the season, beside its real ones. Writes the
+    strengths and the fitted model, those for the coming season included."""
+    out = f"{dataset_dir(spark, data_dir)}/projection"
+    games = PJ.school_games(scorebook_history_run(spark, data_dir))
+    strengths = write_and_read(PJ.strengths(games), f"{out}/strengths")
+    rated = PJ.with_strength(games, strengths)
+    model = write_and_read(PJ.fit_model(rated), f"{out}/model")
+    return write_and_read(PJ.projected_wins(rated, model), f"{out}/seasons")

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["schools", "classifications", "crawl_dates", "scoreboard_pages", "score_feed",
-          "game_scores", "pages"]
+          "game_scores", "class_rulings", "scorebook_lines", "pages"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
