@@ -123,6 +123,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     The measured rows are stored once and read for the hosts' rates and for the
     result, so that each text is measured once and none is shuffled.
     """
-    names = docs.columns
-    measured = store(measure_texts(docs).withColumn("base_failed", fails_rules()))
-    return judge_hosts(measured, host).where("kept").select(*names)
+    # The row travels as one column, so that its names can't clash with those of the measures.
+    rows = docs.select(F.struct("*").alias("_row"), "text", F.col(host).alias("_source"))
+    measured = store(measure_texts(rows).drop("text").withColumn("base_failed", fails_rules()))
+    return judge_hosts(measured, "_source").where("kept").select("_row.*")

@@ -66,21 +66,21 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      np.zeros(DEPTH + CONTEXT, np.uint64)])
             after, before = beyond[at + DEPTH + CONTEXT], beyond[at]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(doc)),
+                [part.column("doc").take(pa.array(doc)),
                  pa.array((at - words.bounds[doc]).astype(np.int32)), pa.array(keys.view(np.int64)),
                  pa.array(after.astype(np.uint32).view(np.int32)),
                  pa.array(before.astype(np.uint32).view(np.int32))],
-                ["doc_id", "at", "words", "following", "preceding"])
+                ["doc", "at", "words", "following", "preceding"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each sorted suffix whose predecessor has the same words in another document, and
     the first and last suffix of the range, which have an ``edge`` number."""
-    names = ["doc_id", "at", "words", "other_doc_id", "other_at", "edge"]
+    names = ["doc", "at", "words", "other_doc", "other_at", "edge"]
     edge, last = 2 * TaskContext.get().partitionId(), None
 
     def at_edge(row: pa.RecordBatch, number: int) -> pa.RecordBatch:
-        none = [pa.nulls(1, row.column(c).type) for c in ("doc_id", "at")]
+        none = [pa.nulls(1, row.column(c).type) for c in ("doc", "at")]
         return pa.RecordBatch.from_arrays(
             [row.column(c) for c in names[:3]] + none + [pa.array([number], pa.int32())], names)
 
@@ -91,10 +91,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield at_edge(batch.slice(0, 1), edge)
         both = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
         one, two = both.slice(0, both.num_rows - 1), both.slice(1)
-        found = pc.and_(pc.equal(one["words"], two["words"]), pc.not_equal(one["doc_id"], two["doc_id"]))
+        other = [pc.not_equal(*[pc.struct_field(t["doc"], k) for t in (one, two)]) for k in (0, 1)]
+        found = pc.and_(pc.equal(one["words"], two["words"]), pc.or_(*other))
         one, two = one.filter(found), two.filter(found)
         yield from pa.Table.from_arrays(
-            [two["doc_id"], two["at"], two["words"], one["doc_id"], one["at"],
+            [two["doc"], two["at"], two["words"], one["doc"], one["at"],
              pa.nulls(len(two), pa.int32())], names).to_batches()
         last = batch.slice(batch.num_rows - 1)
     if last is not None:
@@ -142,31 +143,35 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Each document is paired with its neighbour among those that have the passage, so
     documents that share one are named without all pairs of them. Words are runs
     between ASCII white space, with A to Z in lower case. Null and empty texts and rows
-    with a null ``doc_id`` have no passages; of rows that repeat a ``doc_id`` one counts.
-    ``min_words`` must be at least ``SPREAD + DEPTH``.
+    with a null ``doc_id`` have no passages. Different texts under one ``doc_id`` are documents
+    of their own; rows that repeat both count once. ``min_words`` must be at least
+    ``SPREAD + DEPTH``.
     """
     if min_words < SPREAD + DEPTH:
         raise ValueError(f"min_words must be {SPREAD + DEPTH} or more")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    suffixes = docs.mapInArrow(_suffixes, f"doc_id {kind}, at int, words long, "
+    key = f"struct<doc_id: {kind}, mark: bigint>"
+    docs = docs.where("doc_id is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("mark")).alias("doc"), "text")
+    suffixes = docs.mapInArrow(_suffixes, f"doc {key}, at int, words long, "
                                           "following int, preceding int")
 
-    order = ["words", "following", "preceding", "doc_id", "at"]
+    order = ["words", "following", "preceding", "doc", "at"]
     near = store(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours, f"doc_id {kind}, at int, words long, other_doc_id {kind}, other_at int, edge int"))
+        _neighbours, f"doc {key}, at int, words long, other_doc {key}, other_at int, edge int"))
     # The last suffix of a range and the first one of the next are neighbours too.
-    last = F.lag(F.struct("doc_id", "at", "words")).over(Window.orderBy("edge"))
+    last = F.lag(F.struct("doc", "at", "words")).over(Window.orderBy("edge"))
     across = (near.where("edge is not null").withColumn("last", last)
-              .where("edge % 2 = 0 and last.words = words and last.doc_id != doc_id")
-              .select("doc_id", "at", F.col("last.doc_id").alias("other_doc_id"),
+              .where("edge % 2 = 0 and last.words = words and last.doc != doc")
+              .select("doc", "at", F.col("last.doc").alias("other_doc"),
                       F.col("last.at").alias("other_at")))
-    matches = (near.where("edge is null").select("doc_id", "at", "other_doc_id", "other_at")
-               .unionByName(across).groupBy("doc_id", "other_doc_id")
+    matches = (near.where("edge is null").select("doc", "at", "other_doc", "other_at")
+               .unionByName(across).groupBy("doc", "other_doc")
                .agg(F.collect_list(F.struct("at", "other_at")).alias("matches")))
-    texts = docs.dropDuplicates(["doc_id"])
-    others = texts.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
-    return (matches.join(texts, "doc_id").join(others, "other_doc_id")
-            .select("doc_id", "text", "other_doc_id", "other_text", "matches")
+    texts = docs.dropDuplicates(["doc"])
+    others = texts.select(F.col("doc").alias("other_doc"), F.col("text").alias("other_text"))
+    return (matches.join(texts, "doc").join(others, "other_doc")
+            .select(F.col("doc.doc_id"), "text", F.col("other_doc.doc_id").alias("other_doc_id"),
+                    "other_text", "matches")
             .mapInArrow(_extend(min_words), f"doc_id {kind}, start long, end long, n_words long, "
                                             f"other_doc_id {kind}, other_start long"))

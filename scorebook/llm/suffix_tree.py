@@ -3,7 +3,8 @@
 The tree's symbols are the bytes of lower-cased words, a space after each word and a
 line feed at the end of a text, so that words that nobody has written before get a
 sensible probability too. A token's probability is a fixed mixture of how the tree
-spells it and how often the training texts have the whole word. A context of up to
+spells it and how often the training texts have the whole word; words that they don't
+have share one part of the mass by their spelling. A context of up to
 ``DEPTH`` symbols is retained if it makes up ``MIN_SHARE`` of the corpus and its
 next-symbol distribution diverges from that of its shorter context by more than storing
 it costs. Distributions are smoothed with those of the shorter contexts, and a text is
@@ -257,7 +258,10 @@ def _score_block(tree, n_train: int, n_words: int):
                 first = words.bounds[:-1] + np.arange(n_texts)
                 plain = np.log10(count + 0.1) - base
                 spelt = tree.value.score(symbol_stream(part.column("text")))
-                both = np.log10(WORD_WEIGHT * 10 ** plain + (1 - WORD_WEIGHT) * 10 ** spelt)
+                # Unknown words share one mass, each by the chance of its spelling.
+                word = np.where(count > 0, plain, plain + spelt)
+                both = np.logaddexp(np.log(WORD_WEIGHT) + word * np.log(10),
+                                    np.log(1 - WORD_WEIGHT) + spelt * np.log(10)) / np.log(10)
                 out.append(pa.Table.from_arrays(
                     [part.column("doc_id"), part.column("held_out"),
                      pa.array(np.diff(words.bounds) + 1),

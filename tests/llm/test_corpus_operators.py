@@ -180,8 +180,10 @@ def test_small_source_among_many_shards(spark):
 def test_scores(spark, odd_dir):
     rows = score_texts(spark.read.parquet(f"{odd_dir}/documents.parquet")).collect()
     assert len({r.train_tokens for r in rows}) == 1 and all(r.score < 0 for r in rows)
-    unseen = [r for r in rows if r.held_out]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+    # Base scores give every unknown word the mass of all of them, so they only compare where
+    # all words are known.
+    unseen = [r for r in rows if r.held_out and r.n_known == r.n_tokens > 1]
+    assert len(unseen) > 5 and sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
 def test_training_order(docs, texts, scratch):
