@@ -66,23 +66,24 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      np.zeros(DEPTH + CONTEXT, np.uint64)])
             after, before = beyond[at + DEPTH + CONTEXT], beyond[at]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc").take(pa.array(doc)),
+                [part.column("doc_id").take(pa.array(doc)), part.column("mark").take(pa.array(doc)),
                  pa.array((at - words.bounds[doc]).astype(np.int32)), pa.array(keys.view(np.int64)),
                  pa.array(after.astype(np.uint32).view(np.int32)),
                  pa.array(before.astype(np.uint32).view(np.int32))],
-                ["doc", "at", "words", "following", "preceding"])
+                ["doc_id", "mark", "at", "words", "following", "preceding"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each sorted suffix whose predecessor has the same words in another document, and
     the first and last suffix of the range, which have an ``edge`` number."""
-    names = ["doc", "at", "words", "other_doc", "other_at", "edge"]
+    place = ["doc_id", "mark", "at"]
+    names = [*place, "words", *[f"other_{c}" for c in place], "edge"]
     edge, last = 2 * TaskContext.get().partitionId(), None
 
     def at_edge(row: pa.RecordBatch, number: int) -> pa.RecordBatch:
-        none = [pa.nulls(1, row.column(c).type) for c in ("doc", "at")]
+        none = [pa.nulls(1, row.column(c).type) for c in place]
         return pa.RecordBatch.from_arrays(
-            [row.column(c) for c in names[:3]] + none + [pa.array([number], pa.int32())], names)
+            [row.column(c) for c in names[:4]] + none + [pa.array([number], pa.int32())], names)
 
     for batch in batches:
         if not batch.num_rows:
@@ -91,12 +92,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield at_edge(batch.slice(0, 1), edge)
         both = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
         one, two = both.slice(0, both.num_rows - 1), both.slice(1)
-        other = [pc.not_equal(*[pc.struct_field(t["doc"], k) for t in (one, two)]) for k in (0, 1)]
-        found = pc.and_(pc.equal(one["words"], two["words"]), pc.or_(*other))
+        other = pc.or_(*[pc.not_equal(one[c], two[c]) for c in ("doc_id", "mark")])
+        found = pc.and_(pc.equal(one["words"], two["words"]), other)
         one, two = one.filter(found), two.filter(found)
         yield from pa.Table.from_arrays(
-            [two["doc"], two["at"], two["words"], one["doc"], one["at"],
-             pa.nulls(len(two), pa.int32())], names).to_batches()
+            [two[c] for c in names[:4]] + [one[c] for c in place] + [pa.nulls(len(two), pa.int32())],
+            names).to_batches()
         last = batch.slice(batch.num_rows - 1)
     if last is not None:
         yield at_edge(last, edge + 1)
@@ -150,28 +151,26 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < SPREAD + DEPTH:
         raise ValueError(f"min_words must be {SPREAD + DEPTH} or more")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    key = f"struct<doc_id: {kind}, mark: bigint>"
-    docs = docs.where("doc_id is not null").select(
-        F.struct("doc_id", F.xxhash64("text").alias("mark")).alias("doc"), "text")
-    suffixes = docs.mapInArrow(_suffixes, f"doc {key}, at int, words long, "
+    docs = docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("mark"), "text")
+    suffixes = docs.mapInArrow(_suffixes, f"doc_id {kind}, mark int, at int, words long, "
                                           "following int, preceding int")
 
-    order = ["words", "following", "preceding", "doc", "at"]
+    order = ["words", "following", "preceding", "doc_id", "mark", "at"]
     near = store(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _neighbours, f"doc {key}, at int, words long, other_doc {key}, other_at int, edge int"))
+        _neighbours, f"doc_id {kind}, mark int, at int, words long, other_doc_id {kind}, "
+                     "other_mark int, other_at int, edge int"))
     # The last suffix of a range and the first one of the next are neighbours too.
-    last = F.lag(F.struct("doc", "at", "words")).over(Window.orderBy("edge"))
+    doc, other = ["doc_id", "mark"], ["other_doc_id", "other_mark"]
+    last = F.lag(F.struct(*doc, "at", "words")).over(Window.orderBy("edge"))
     across = (near.where("edge is not null").withColumn("last", last)
-              .where("edge % 2 = 0 and last.words = words and last.doc != doc")
-              .select("doc", "at", F.col("last.doc").alias("other_doc"),
-                      F.col("last.at").alias("other_at")))
-    matches = (near.where("edge is null").select("doc", "at", "other_doc", "other_at")
-               .unionByName(across).groupBy("doc", "other_doc")
-               .agg(F.collect_list(F.struct("at", "other_at")).alias("matches")))
-    texts = docs.dropDuplicates(["doc"])
-    others = texts.select(F.col("doc").alias("other_doc"), F.col("text").alias("other_text"))
-    return (matches.join(texts, "doc").join(others, "other_doc")
-            .select(F.col("doc.doc_id"), "text", F.col("other_doc.doc_id").alias("other_doc_id"),
-                    "other_text", "matches")
+              .where("edge % 2 = 0 and last.words = words "
+                     "and (last.doc_id != doc_id or last.mark != mark)")
+              .select(*doc, "at", *[F.col(f"last.{c}").alias(f"other_{c}") for c in (*doc, "at")]))
+    matches = (near.where("edge is null").select(*across.columns).unionByName(across)
+               .groupBy(*doc, *other).agg(F.collect_list(F.struct("at", "other_at")).alias("matches")))
+    texts = docs.dropDuplicates(doc)
+    others = texts.select(*[F.col(c).alias(f"other_{c}") for c in texts.columns])
+    return (matches.join(texts, doc).join(others, other)
+            .select("doc_id", "text", "other_doc_id", "other_text", "matches")
             .mapInArrow(_extend(min_words), f"doc_id {kind}, start long, end long, n_words long, "
                                             f"other_doc_id {kind}, other_start long"))
