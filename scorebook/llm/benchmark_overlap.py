@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from scorebook.llm.words import PUNCTUATION, distinct, hash_words, small_slices
+from scorebook.llm.slices import small_slices
+from scorebook.llm.words import PUNCTUATION, distinct, hash_words
 
 WINDOW = 13
 BLOCK_CHARS = 16 << 20

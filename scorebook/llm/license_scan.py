@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from scorebook.llm.words import (PUNCTUATION, character_offsets, distinct, hash_words,
-                                 small_slices, windows)
+from scorebook.llm.slices import small_slices
+from scorebook.llm.words import PUNCTUATION, character_offsets, distinct, hash_words, windows
 
 # Short notices by which texts name their licence, by SPDX-like family.
 NOTICES = {

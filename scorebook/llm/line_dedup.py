@@ -21,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from scorebook.llm.slices import small_slices
 from scorebook.llm.storage import store
-from scorebook.llm.words import (Words, character_offsets, distinct, hash_words, run_marks,
-                                 small_slices)
+from scorebook.llm.words import Words, character_offsets, distinct, hash_words, run_marks
 from scorebook.session import cut_lineage
 
 MIN_WORDS = 20

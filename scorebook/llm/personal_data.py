@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.words import small_slices
+from scorebook.llm.slices import small_slices
 
 # The functions run in Python workers; their code travels with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

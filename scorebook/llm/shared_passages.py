@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from scorebook.llm.slices import small_slices
 from scorebook.llm.storage import store
-from scorebook.llm.words import character_offsets, hash_words, small_slices, windows
+from scorebook.llm.words import character_offsets, hash_words, windows
 
 MIN_WORDS = 50
 SEED_WORDS = 5

@@ -32,8 +32,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from scorebook.llm.components import connected_components
-from scorebook.llm.words import (Words, distinct, hash_words, mixed, run_marks, small_slices,
-                                 windows)
+from scorebook.llm.slices import small_slices
+from scorebook.llm.words import Words, distinct, hash_words, mixed, run_marks, windows
 from scorebook.session import cut_lineage
 
 SHINGLE = 5

@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from scorebook.llm.slices import small_slices
 from scorebook.llm.storage import store
-from scorebook.llm.words import WHITESPACE, distinct, hash_words, mixed, small_slices, text_bytes
+from scorebook.llm.words import WHITESPACE, distinct, hash_words, mixed, text_bytes
 
 DEPTH = 5
 MIN_SHARE = 5e-5

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorebook.llm.words import (AS_WRITTEN, distinct, hash_spans, hash_words, mixed,
-                                 small_slices)
+from scorebook.llm.slices import small_slices
+from scorebook.llm.words import AS_WRITTEN, distinct, hash_spans, hash_words, mixed
 from scorebook.session import cut_lineage
 
 LENGTH = 1024

@@ -8,7 +8,6 @@ words share a hash with a chance near 2**-60.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -101,19 +100,6 @@ def hash_words(texts: pa.Array, breaks: np.ndarray = WHITESPACE) -> Words:
     return Words(hashes, np.searchsorted(starts, at), starts, ends, data, at)
 
 
-def small_slices(batch: pa.RecordBatch, column: str = "text",
-                 size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``size`` bytes of text, one row at least."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-    total = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
-    low = 0
-    while low < batch.num_rows:
-        before = total[low - 1] if low else 0
-        high = max(low + 1, int(np.searchsorted(total, before + size, side="right")))
-        yield batch.slice(low, high - low)
-        low = high
-
-
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive words."""
     n = max(0, len(hashes) - size + 1)
