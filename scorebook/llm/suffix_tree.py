@@ -4,18 +4,17 @@ The tree's symbols are the bytes of lower-cased words, a space after each word a
 line feed at the end of a text, so that words that nobody has written before get a
 sensible probability too. A token's probability is a fixed mixture of how the tree
 spells it and how often the training texts have the whole word; words that they don't
-have share one part of the mass by their spelling. A context of up to
-``DEPTH`` symbols is retained if it makes up ``MIN_SHARE`` of the corpus and its
-next-symbol distribution diverges from that of its shorter context by more than storing
-it costs. Distributions are smoothed with those of the shorter contexts, and a text is
-scored by the longest retained suffix of what came before each symbol.
-
-All training texts are counted. The share that a context needs bounds the number of
-contexts at ``DEPTH / MIN_SHARE``, whatever the size of the corpus, so the finished
-tree can be sent to every task. Word counts, which grow with the corpus, are not:
-each partition of the texts gets the counts of its own words only. This takes two
-passes that must meet the same partitions, so the texts should come from a stored
-table; the second pass fails if a partition has other texts.
+have share one part of the mass by their spelling. A context of up to ``DEPTH`` symbols
+is retained if it occurs ``LEAST_COUNT`` times and its next-symbol distribution diverges
+from that of its shorter context by more than storing it costs. Distributions are
+smoothed with those of the shorter contexts, and a text is scored by the longest
+retained suffix of what came before each symbol.
+
+All training texts are counted, and the tree grows with them. It is a table of symbols
+behind their contexts and never sent whole to a task: each partition of the texts gets
+the probabilities and word counts that its own texts need. This takes two passes that
+must meet the same partitions, so the texts should come from a stored table; the second
+pass fails if a partition has other texts.
 """
 
 from __future__ import annotations
@@ -29,11 +28,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from scorebook.llm.slices import small_slices
 from scorebook.llm.storage import store
-from scorebook.llm.words import WHITESPACE, distinct, hash_words, mixed, text_bytes
+from scorebook.llm.words import WHITESPACE, hash_words, mixed, text_bytes
 
 DEPTH = 5
-MIN_SHARE = 5e-5
-SYMBOLS = 64
+LEAST_COUNT = 64
+# How many occurrences the distribution of the shorter context counts for.
+PRIOR = 64
 WORD_WEIGHT = 0.7
 END = 10
 END_HASH = mixed(np.array([END], np.uint64))
@@ -77,188 +77,118 @@ def token_starts(stream: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], last[:-1] + 1]) if len(last) else last
 
 
-def grams(codes: np.ndarray, size: int) -> np.ndarray:
-    """Each symbol with the ``size - 1`` before it as one number, the newest lowest."""
-    padded = np.concatenate([np.full(size - 1, codes[-1] if len(codes) else 0, codes.dtype), codes])
-    out = np.zeros(len(codes), np.int64)
-    for k in range(size):
-        out *= SYMBOLS
-        out += padded[k:k + len(codes)]
+def grams(stream: np.ndarray) -> np.ndarray:
+    """Each symbol with the ``DEPTH`` before it as one number, the newest lowest. Before a
+    text there are only ends, so what a text gets does not depend on its neighbours."""
+    padded = np.concatenate([np.full(DEPTH, END, np.uint8), stream])
+    out = np.zeros(len(stream), np.int64)
+    for k in range(DEPTH + 1):
+        out <<= 8
+        out |= padded[k:k + len(stream)]
+    after = np.flatnonzero(stream == END) + 1
+    first = np.concatenate([[0], after[:-1]]) if len(after) else after
+    ends = int.from_bytes(bytes([END] * (DEPTH + 1)), "big")
+    for k in range(DEPTH):
+        at = (first + k)[first + k < after]
+        own = (1 << 8 * (k + 1)) - 1
+        out[at] = out[at] & own | ends & ~own
     return out
 
 
-class SuffixTree:
-    """Retained contexts as an automaton: ``step[state + symbol]`` is the next state and
-    ``cost[state + symbol]`` the log10 probability of the symbol."""
-
-    def __init__(self, code: np.ndarray, share: np.ndarray, levels: list):
-        """``levels[d]`` has the contexts of ``d`` symbols and a row of next-symbol counts
-        for each."""
-        total = levels[0][1].sum()
-        self.code, kept, below = code, {}, {}
-        root = (levels[0][1][0] + 0.5) / (total + 0.5 * SYMBOLS) if total else \
-            np.full(SYMBOLS, 1 / SYMBOLS)
-        kept[(0, 0)] = root
-        below[(0, 0)] = root
-        for d in range(1, len(levels)):
-            for context, counts in zip(levels[d][0].tolist(), levels[d][1]):
-                parent = below.get((d - 1, context % SYMBOLS ** (d - 1)), root)
-                n = counts.sum()
-                own = (counts + SYMBOLS * parent) / (n + SYMBOLS)
-                seen = counts > 0
-                gain = (counts[seen] * np.log(counts[seen] / n / parent[seen])).sum()
-                if gain > 0.5 * seen.sum() * np.log(total):
-                    kept[(d, context)] = below[(d, context)] = own
-                else:
-                    below[(d, context)] = parent
-        # States are the retained contexts and their beginnings, through which they are reached.
-        states = {(d - k, c // SYMBOLS ** k) for d, c in kept for k in range(d + 1)}
-        number = {s: i for i, s in enumerate(sorted(states))}
-        self.step = np.zeros((len(number), SYMBOLS), np.int32)
-        self.cost = np.zeros((len(number), SYMBOLS), np.float32)
-        for (d, context), i in number.items():
-            best = next(kept[k, context % SYMBOLS ** k] for k in range(d, -1, -1)
-                        if (k, context % SYMBOLS ** k) in kept)
-            self.cost[i] = np.log10(best)
-            # The longest state behind each symbol follows from that of the shorter context.
-            shorter = number.get((d - 1, context % SYMBOLS ** (d - 1))) if d else None
-            k = d - 1
-            while d and shorter is None:
-                k -= 1
-                shorter = number.get((k, context % SYMBOLS ** k))
-            if d:
-                self.step[i] = self.step[shorter]
-            for symbol in range(SYMBOLS):
-                longer = number.get((d + 1, context * SYMBOLS + symbol))
-                if longer is not None:
-                    self.step[i, symbol] = longer
-        self.rare = np.log10(share).astype(np.float32)
-        # Flat tables: a state is the place where its row begins.
-        self.step, self.cost = (self.step * SYMBOLS).ravel(), self.cost.ravel()
-
-    def score(self, stream: np.ndarray, width: int = 256) -> np.ndarray:
-        """log10 probability of each token. The stream is cut into equal rows that are read
-        side by side; a state depends on the last ``DEPTH`` symbols only, so each row
-        starts that much earlier."""
-        codes = self.code[stream]
-        n = len(codes)
-        rows = -(-n // width)
-        padded = np.concatenate([np.full(DEPTH, self.code[END]), codes,
-                                 np.zeros(rows * width - n, codes.dtype)])
-        state, out = np.zeros(rows, np.int64), np.zeros((width, rows), np.float32)
-        for k in range(-DEPTH, width):
-            at = state + padded[k + DEPTH:k + DEPTH + (rows - 1) * width + 1:width]
-            if k >= 0:
-                out[k] = self.cost.take(at)
-            state = self.step.take(at)
-        each = out.T.ravel()[:n] + self.rare.take(stream)
-        return np.add.reduceat(each, token_starts(stream), dtype=np.float64) if n else np.zeros(0)
-
-
 def held_out(doc_id: Column) -> Column:
     """Every tenth document by a checksum of its id, which the model doesn't learn from."""
     return F.coalesce(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 10 == 0,
                       F.lit(False))
 
 
-def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
+def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a partition, the end of a text among them, and its symbols with their
+    contexts, and how often each occurs in its training texts."""
+    none = np.zeros(0, np.int64)
+    words, times = np.zeros(0, np.uint64), none
+    found, held = [(none, none)], 0
     for batch in batches:
         for part in small_slices(batch):
-            total += np.bincount(symbol_stream(part.column("text")), minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["symbol", "n"])
-
-
-def _count_grams(code: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
-        for batch in batches:
-            for part in small_slices(batch):
-                found.append(count_equal(grams(code[symbol_stream(part.column("text"))], DEPTH + 1)))
-                held += len(found[-1][0])
-                if held > HELD_GRAMS:
-                    found, held = [count_equal(*map(np.concatenate, zip(*found)))], 0
-        keys, counts = count_equal(*map(np.concatenate, zip(*found)))
-        for i in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[i:i + 100_000]), pa.array(counts[i:i + 100_000])], ["gram", "n"])
-    return count
-
-
-def grow_tree(texts: DataFrame) -> SuffixTree:
-    """The suffix tree of all ``text`` in the table."""
-    by_byte = np.zeros(256, np.int64)
-    for symbol, n in texts.select("text").mapInArrow(_count_symbols, "symbol long, n long").groupBy(
-            "symbol").agg(F.sum("n")).collect():
-        by_byte[symbol] = n
-    # The commonest bytes are symbols of their own, all others share the last one.
-    common = [END, 32] + [b for b in np.argsort(-by_byte, kind="stable").tolist() if b not in (END, 32)]
-    code = np.full(256, SYMBOLS - 1, np.uint8)
-    code[common[:SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-    rare = code == SYMBOLS - 1
-    share = np.where(rare, (by_byte + 0.5) / (by_byte + 0.5)[rare].sum(), 1.0)
-    total = int(by_byte.sum())
-    every = store(texts.select("text").mapInArrow(_count_grams(code), "gram long, n long")
-                        .groupBy("gram").agg(F.sum("n").alias("n")))
-    levels = []
-    for d in range(DEPTH + 1):
-        cut = F.pmod(F.col("gram"), F.lit(SYMBOLS ** (d + 1)))
-        context = F.shiftright(cut, 6)
-        # At most 1 / MIN_SHARE contexts of each length are frequent enough.
-        frequent = (every.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-                    .where(F.col("total") >= MIN_SHARE * total).select("context"))
-        found = (every.select(context.alias("context"), (cut % SYMBOLS).alias("next"), "n")
-                 .join(F.broadcast(frequent), "context", "left_semi")
-                 .groupBy("context", "next").agg(F.sum("n")).toArrow())
-        context, following, n = (found.column(i).to_numpy() for i in range(3))
-        contexts = distinct(context.astype(np.int64))
-        counts = np.zeros((max(len(contexts), int(d == 0)), SYMBOLS))
-        counts[np.searchsorted(contexts, context), following] = n
-        levels.append((contexts, counts))
-    return SuffixTree(code, share, levels)
-
-
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a partition, the end of a text among them, and how often each
-    occurs in its training texts."""
-    found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        for part in small_slices(batch):
-            words = hash_words(part.column("text"))
+            own = hash_words(part.column("text"))
             learnt = (~part.column("held_out").to_numpy(zero_copy_only=False)).astype(np.int64)
-            found, times = count_equal(
-                np.concatenate([found, words.hashes, np.repeat(END_HASH, len(learnt))]),
-                np.concatenate([times, np.repeat(learnt, np.diff(words.bounds)), learnt]))
+            words, times = count_equal(
+                np.concatenate([words, own.hashes, np.repeat(END_HASH, len(learnt))]),
+                np.concatenate([times, np.repeat(learnt, np.diff(own.bounds)), learnt]))
+            for weight in (0, 1):
+                some = part.column("text").filter(pa.array(learnt == weight))
+                keys, n = count_equal(grams(symbol_stream(some)))
+                found.append((keys, n * weight))
+                held += len(keys)
+            if held > HELD_GRAMS:
+                found, held = [count_equal(*map(np.concatenate, zip(*found)))], 0
     block = TaskContext.get().partitionId()
-    for i in range(0, len(found), 100_000):
-        word = pa.array(found[i:i + 100_000].view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(word), block)), word, pa.array(times[i:i + 100_000])],
-            ["block", "word", "n"])
+    counted = (words.view(np.int64), times), count_equal(*map(np.concatenate, zip(*found)))
+    for is_gram, (keys, n) in enumerate(counted):
+        for i in range(0, len(keys), 100_000):
+            key = pa.array(keys[i:i + 100_000])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(key), block)), key, pa.array(n[i:i + 100_000]),
+                 pa.array(np.full(len(key), bool(is_gram)))], ["block", "key", "n", "is_gram"])
+
 
+def grow_tree(counts: DataFrame) -> DataFrame:
+    """The suffix tree of ``counts``, which has each ``gram`` once and how often it occurs.
 
-def _score_block(tree, n_train: int, n_words: int):
+    Gives for each gram the log10 probability ``cost`` of its newest symbol and the
+    ``depth`` of the retained context that it comes from. Grams with a count of 0
+    get the probability of what the training texts don't have.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    tree = (counts.groupBy(F.col("gram").bitwiseAND(F.lit(255)).alias("gram")).agg(F.sum("n").alias("n"))
+            .select("gram", ((F.col("n") + 0.5) / (total + 0.5 * 256)).alias("p"), F.lit(0).alias("depth")))
+    for d in range(1, DEPTH + 1):
+        # A context has 256 next symbols at most, and so has each gram longer ones.
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        shorter = tree.select(F.col("gram").alias("end"), F.col("p").alias("q"),
+                              F.col("depth").alias("shorter"))
+        longer = (counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram"))
+                  .agg(F.sum("n").alias("n"))
+                  .join(shorter, F.col("gram").bitwiseAND(F.lit((1 << 8 * d) - 1)) == F.col("end"))
+                  .withColumn("all", F.sum("n").over(context)))
+        gain = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("all") / F.col("q"))
+                      - 0.5 * float(np.log(max(total, 1))))
+        kept = (F.col("all") >= LEAST_COUNT) & (F.col("gain") > 0)
+        tree = longer.withColumn("gain", F.sum(gain).over(context)).select(
+            "gram", F.when(kept, (F.col("n") + PRIOR * F.col("q")) / (F.col("all") + PRIOR))
+            .otherwise(F.col("q")).alias("p"), F.when(kept, d).otherwise(F.col("shorter")).alias("depth"))
+    return tree.select("gram", F.log10("p").alias("cost"), "depth")
+
+
+def _look_up(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    if not np.array_equal(known[at], wanted):
+        raise ValueError("the documents were dealt out differently in the second pass")
+    return values[at]
+
+
+def _score_block(n_train: int, n_words: int):
     base = np.log10(n_train + 0.1 * (n_words + 1))
 
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        known = counts.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known, times = known[order], counts.column("n").to_numpy()[order]
-        end = np.searchsorted(known, END_HASH)[0]
+    def score(texts: pa.Table, needed: pa.Table) -> pa.Table:
+        key, value = needed.column("key").to_numpy(), needed.column("value").to_numpy()
+        is_gram = needed.column("is_gram").to_numpy()
+        tables = []
+        for own in (~is_gram, is_gram):
+            order = np.argsort(key[own])
+            tables.append((key[own][order], value[own][order]))
         out = []
         for batch in texts.combine_chunks().to_batches():
             for part in small_slices(batch):
                 words = hash_words(part.column("text"))
                 n_texts = part.num_rows
                 text = np.repeat(np.arange(n_texts), np.diff(words.bounds))
-                token = np.full(len(text) + n_texts, end)
-                token[np.arange(len(text)) + text] = np.searchsorted(known, words.hashes)
-                if not np.array_equal(known[token[np.arange(len(text)) + text]], words.hashes):
-                    raise ValueError("the documents were dealt out differently in the second pass")
-                count = times[token]
+                token = np.full(len(text) + n_texts, END_HASH)
+                token[np.arange(len(text)) + text] = words.hashes
+                count = _look_up(*tables[0], token.view(np.int64))
                 first = words.bounds[:-1] + np.arange(n_texts)
                 plain = np.log10(count + 0.1) - base
-                spelt = tree.value.score(symbol_stream(part.column("text")))
+                stream = symbol_stream(part.column("text"))
+                spelt = np.add.reduceat(_look_up(*tables[1], grams(stream)), token_starts(stream))
                 # Unknown words share one mass, each by the chance of its spelling.
                 word = np.where(count > 0, plain, plain + spelt)
                 both = np.logaddexp(np.log(WORD_WEIGHT) + word * np.log(10),
@@ -284,20 +214,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     smoothed word counts) and ``score`` (by the suffix tree and word counts). A null text counts as empty.
     Repeated rows are each learnt from and scored.
     """
-    spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        held_out(F.col("doc_id")).alias("held_out"))
-    tree = spark.sparkContext.broadcast(grow_tree(docs.where("not held_out")))
-    same = Window.partitionBy("word")
     counts = store(docs.select("text", "held_out").mapInArrow(
-        _block_words, "block long, word long, n long")
-        .select("block", "word", F.sum("n").over(same).alias("n"),
-                (F.row_number().over(same.orderBy("block")) == 1).alias("is_first")))
-    n_train, n_words = counts.where("is_first and n > 0").agg(F.sum("n"), F.count("*")).first()
+        _count_block, "block long, key long, n long, is_gram boolean"), folders_by="is_gram")
+    words, symbols = counts.where("not is_gram"), counts.where("is_gram")
+    same = Window.partitionBy("key")
+    words = store(words.select(
+        "block", "key", F.sum("n").over(same).alias("n"),
+        (F.row_number().over(same.orderBy("block")) == 1).alias("is_first")))
+    n_train, n_words = words.where("is_first and n > 0").agg(F.sum("n"), F.count("*")).first()
+    tree = grow_tree(store(symbols.groupBy(F.col("key").alias("gram")).agg(F.sum("n").alias("n"))))
+    needed = words.select("block", "key", F.col("n").cast("double").alias("value"),
+                          F.lit(False).alias("is_gram")).unionByName(
+        symbols.join(tree, F.col("key") == F.col("gram")).select(
+            "block", "key", F.col("cost").alias("value"), "is_gram"))
     dealt = docs.withColumn("block", F.spark_partition_id().cast("long"))
-    counts = counts.select("block", "word", "n")
-    return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        _score_block(tree, int(n_train or 0), n_words),
+    return dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+        _score_block(int(n_train or 0), n_words),
         f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double")

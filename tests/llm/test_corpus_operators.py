@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ from scorebook.llm.line_dedup import remove_passages, repeated_passages
 from scorebook.llm.mixing import highest_quotients, mix_documents, plan_mix, source_targets
 from scorebook.llm.shared_passages import shared_passages
 from scorebook.llm.signature_join import near_duplicates, remove_near_duplicates
-from scorebook.llm.suffix_tree import score_texts
+from scorebook.llm.suffix_tree import (
+    count_equal, grams, grow_tree, score_texts, symbol_stream)
 from scorebook.llm.training_order import permute, write_training_order
 
 SCHEMA = "doc_id long, text string, source string, size string, block string"
@@ -186,6 +190,43 @@ def test_scores(spark, odd_dir):
     assert len(unseen) > 5 and sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_base_scores(docs, texts):
+    def tokens(i):
+        return [*words(texts[i]), "\n"]
+
+    learnt = [i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 10]
+    count = Counter(t for i in learnt for t in tokens(i))
+    total = sum(count.values())
+    found = score_texts(docs).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = tokens(r.doc_id)
+        base = sum(math.log10((count[t] + 0.1) / (total + 0.1 * (len(count) + 1))) for t in own)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            r.doc_id not in learnt, len(own), sum(t in count for t in own), total)
+        assert r.base_score == pytest.approx(base)
+
+
+def test_scores_are_probabilities_and_the_tree_grows(spark):
+    random = np.random.default_rng(4)
+    learnt = [" ".join(random.choice(["ab", "ba", "bab", "aa"], 40)) for _ in range(60)]
+    every = ["".join(w) for n in range(1, 6) for w in product("ab", repeat=n)]
+    ids = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    held = dict(zip(ids, every + [""]))
+    rows = [(i, t) for i, t in enumerate(learnt * 20) if i not in ids] + list(held.items())
+    found = {r.doc_id: 10 ** r.score for r in score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.held_out}
+    assert len(found) == len(held) and 0 < sum(found.values()) <= 1
+
+    def contexts(n):
+        keys, times = count_equal(grams(symbol_stream(pa.array(learnt[:n]))))
+        tree = grow_tree(spark.createDataFrame(
+            list(zip(keys.tolist(), times.tolist())), "gram long, n long")).collect()
+        return {(r.depth, (r.gram >> 8) % 256 ** r.depth) for r in tree}
+
+    assert len(contexts(2)) < len(contexts(15)) < len(contexts(60))
+
+
 def test_training_order(docs, texts, scratch):
     for n in (1, 2, 5, 1000):
         assert sorted(permute(np.arange(n), n).tolist()) == list(range(n))
