@@ -207,7 +207,7 @@ def test_base_scores(docs, texts):
         assert r.base_score == pytest.approx(base)
 
 
-def test_scores_are_probabilities_and_the_tree_grows(spark):
+def test_scores_are_probabilities(spark):
     random = np.random.default_rng(4)
     learnt = [" ".join(random.choice(["ab", "ba", "bab", "aa"], 40)) for _ in range(60)]
     every = ["".join(w) for n in range(1, 6) for w in product("ab", repeat=n)]
@@ -218,13 +218,19 @@ def test_scores_are_probabilities_and_the_tree_grows(spark):
         spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.held_out}
     assert len(found) == len(held) and 0 < sum(found.values()) <= 1
 
+
+def test_larger_corpora_retain_more_contexts(spark):
+    random = np.random.default_rng(4)
+    vocabulary = ["".join(random.choice(list("abcdefgh"), 5)) for _ in range(60)]
+    learnt = [" ".join(random.choice(vocabulary, 100)) for _ in range(200)]
+
     def contexts(n):
         keys, times = count_equal(grams(symbol_stream(pa.array(learnt[:n]))))
         tree = grow_tree(spark.createDataFrame(
             list(zip(keys.tolist(), times.tolist())), "gram long, n long")).collect()
         return {(r.depth, (r.gram >> 8) % 256 ** r.depth) for r in tree}
 
-    assert len(contexts(2)) < len(contexts(15)) < len(contexts(60))
+    assert len(contexts(5)) < len(contexts(40)) < len(contexts(200))
 
 
 def test_training_order(docs, texts, scratch):
