@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -159,9 +160,9 @@ def grow_tree(counts: DataFrame) -> DataFrame:
     return tree.select("gram", F.log10("p").alias("cost"), "depth")
 
 
-def _look_up(known: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    if not np.array_equal(known[at], wanted):
+def _look_up(known: pd.Index, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    at = known.get_indexer(wanted)
+    if (at < 0).any():
         raise ValueError("the documents were dealt out differently in the second pass")
     return values[at]
 
@@ -172,10 +173,7 @@ def _score_block(n_train: int, n_words: int):
     def score(texts: pa.Table, needed: pa.Table) -> pa.Table:
         key, value = needed.column("key").to_numpy(), needed.column("value").to_numpy()
         is_gram = needed.column("is_gram").to_numpy()
-        tables = []
-        for own in (~is_gram, is_gram):
-            order = np.argsort(key[own])
-            tables.append((key[own][order], value[own][order]))
+        tables = [(pd.Index(key[own]), value[own]) for own in (~is_gram, is_gram)]
         out = []
         for batch in texts.combine_chunks().to_batches():
             for part in small_slices(batch):
