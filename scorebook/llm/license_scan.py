@@ -1,11 +1,12 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
 A logistic regression over hashed words and word pairs tells licence families and
-ordinary text apart. It learns from the notices below with words left out or added,
-and from a bounded sample of the corpus' own paragraphs as ordinary text. Its
+ordinary text apart. It learns from the notices below with words left out or added, from the
+same notices with made-up licence names as unknown ones, and from a bounded sample of the
+corpus' own paragraphs as ordinary text. Its
 confidence is calibrated on paragraphs that it didn't learn from. A paragraph counts
 as a notice if its family is likely enough and it also agrees with a notice of that
-family word for word in large part; all else is unknown.
+family word for word in large part, the licence's name included; all else is unknown.
 
 A paragraph is a line or, as source files wrap their notices, a group of neighbouring
 lines that agree with a notice only together.
@@ -13,6 +14,7 @@ lines that agree with a notice only together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,45 +24,81 @@ from pyspark.sql import DataFrame, functions as F
 from scorebook.llm.slices import small_slices
 from scorebook.llm.words import PUNCTUATION, character_offsets, distinct, hash_words, windows
 
-# Short notices by which texts name their licence, by SPDX-like family.
+# Short notices by which texts name their licence, by SPDX-like family. Braces hold the words
+# that tell the family apart; without them a notice belongs to another licence.
 NOTICES = {
-    "Apache": ["Licensed under the Apache License, Version 2.0.",
-               "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
+    "AGPL": ["This work is licensed under the GNU {Affero} General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms "
+             "of the GNU {Affero} General Public License as published by the Free Software Foundation."],
+    "Apache": ["Licensed under the {Apache} License, Version 2.0.",
+               "Licensed under the {Apache} License, Version 2.0 (the \"License\"); you may not use "
                "this file except in compliance with the License."],
-    "BSD": ["Licensed under the BSD 3-Clause License.",
+    "BSD": ["Licensed under the {BSD} 3-Clause License.",
+            "Use of this source code is governed by a {BSD}-style license that can be found in the "
+            "LICENSE file.",
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met:"],
-    "CC-BY": ["Licensed under CC BY 4.0.",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+    "CC-BY": ["Licensed under {CC BY} 4.0.",
+              "This work is licensed under a {Creative Commons Attribution} 4.0 International License."],
+    "CC-BY-NC": ["Licensed under {CC BY-NC} 4.0.",
+                 "This work is licensed under a {Creative Commons Attribution-NonCommercial} 4.0 "
                  "International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+    "CC-BY-SA": ["Licensed under {CC BY-SA} 4.0.",
+                 "This work is licensed under a {Creative Commons Attribution-ShareAlike} 4.0 "
                  "International License."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.",
+    "CC0": ["Licensed under {CC0} 1.0 Universal.",
+            "To the extent possible under law, the author has waived all copyright and related or "
+            "neighboring rights to this work."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the "
+            "{Eclipse} Public License 2.0."],
+    "GPL": ["This work is licensed under the {GNU General} Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms "
-            "of the GNU General Public License as published by the Free Software Foundation."],
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "of the {GNU General} Public License as published by the Free Software Foundation."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted."],
+    "LGPL": ["This work is licensed under the GNU {Lesser} General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms "
+             "of the GNU {Lesser} General Public License as published by the Free Software Foundation."],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files."],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL": ["This Source Code Form is subject to the terms of the {Mozilla} Public License, v. 2.0."],
 }
+# Names that follow the phrases below, and the short forms behind an SPDX tag.
+NAMES = {"AGPL": "{Affero} General Public License", "Apache": "{Apache} License", "BSD": "{BSD} License",
+         "EPL": "{Eclipse} Public License", "GPL": "{GNU General} Public License", "ISC": "{ISC} License",
+         "LGPL": "{Lesser} General Public License", "MIT": "{MIT} License",
+         "MPL": "{Mozilla} Public License"}
+PHRASES = ["Released under the", "Licensed under the", "Distributed under the terms of the"]
+NOTICES = {family: [*notices, f"SPDX-License-Identifier: {{{family}}}",
+                    *(f"{phrase} {NAMES[family]}." for phrase in PHRASES if family in NAMES)]
+           for family, notices in NOTICES.items()}
+for family in ("AGPL", "GPL", "LGPL"):
+    NOTICES[family].append(f"SPDX-License-Identifier: {{{family}}}-2.0-or-later")
 FAMILIES = [*NOTICES, "unknown"]
 BUCKETS = 1 << 14
 SAMPLE = 1000
-VARIANTS = 30
+VARIANTS = 12
 LEAST_PROBABILITY = 0.5
 LEAST_AGREEMENT = 0.6
 
 
+def _parts(notice: str) -> list[str]:
+    """A notice before, inside and behind its braces."""
+    return re.split("[{}]", notice) if "{" in notice else [notice, "", ""]
+
+
+def _words(text: str) -> np.ndarray:
+    return hash_words(pa.array([text]), PUNCTUATION).hashes
+
+
 def _features(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words and word pairs, and the paragraph of each."""
+    """The different buckets of words and word pairs in each paragraph, and its number."""
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     pairs = windows(hashes, 2)
     inside = row[1:] == row[:-1]
     buckets = np.concatenate([hashes, pairs[inside]]) % np.uint64(BUCKETS)
-    return buckets.astype(np.int64), np.concatenate([row, row[1:][inside]])
+    both = distinct(np.concatenate([row, row[1:][inside]]) * BUCKETS + buckets.astype(np.int64))
+    return both % BUCKETS, both // BUCKETS
 
 
 class NoticeClassifier:
@@ -71,11 +109,19 @@ class NoticeClassifier:
         texts, family = list(ordinary), [len(NOTICES)] * len(ordinary)
         for i, notices in enumerate(NOTICES.values()):
             for notice in notices:
-                words = notice.split()
+                before, name, after = _parts(notice)
                 for k in range(VARIANTS):
-                    kept = [w for w in words if k == 0 or random.random() > 0.08]
-                    texts.append(" ".join(kept))
+                    kept = [[w for w in part.split(" ") if k == 0 or random.random() > 0.08]
+                            for part in (before, after)]
+                    if k % 2 and ordinary:
+                        kept[1] += random.choice(ordinary).split(" ")[:20]
+                    texts.append(" ".join(kept[0]) + name + " ".join(kept[1]))
                     family.append(i)
+                    if name:
+                        # The same notice of a licence that nobody knows.
+                        other = "".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))
+                        texts.append(" ".join(kept[0]) + other + " ".join(kept[1]))
+                        family.append(len(NOTICES))
         family = np.array(family)
         words = hash_words(pa.array(texts), PUNCTUATION)
         bucket, row = _features(words.hashes, words.bounds)
@@ -84,9 +130,9 @@ class NoticeClassifier:
         share = truth / np.maximum(1, truth[~held_out].sum(axis=0))
         self.weights, self.heat = np.zeros((BUCKETS, len(FAMILIES))), 1.0
         learn = ~held_out[row]
-        for _ in range(60):
+        for step in range(200):
             error = (truth - self.probabilities(bucket, row, len(texts))) * share.max(1)[:, None]
-            np.add.at(self.weights, bucket[learn], 20 * error[row[learn]])
+            np.add.at(self.weights, bucket[learn], 20 / (1 + step / 10) * error[row[learn]])
         # The temperature that makes the held-out paragraphs most likely.
         fits = []
         for heat in np.geomspace(0.25, 8, 21):
@@ -94,11 +140,11 @@ class NoticeClassifier:
             p = self.probabilities(bucket, row, len(texts))[held_out, family[held_out]]
             fits.append((-np.log(np.maximum(p, 1e-12)).mean(), heat))
         self.heat = min(fits)[1]
-        self.pairs = []
-        for notices in NOTICES.values():
-            words = [hash_words(pa.array([n]), PUNCTUATION).hashes for n in notices]
-            self.pairs.append([distinct(windows(w, 2)) for w in words])
-        self.notices = [p for own in self.pairs for p in own]
+        # The word pairs of each notice, and the words of its licence's name.
+        self.templates = [
+            [(distinct(windows(_words("".join(_parts(n))), 2)), _words(_parts(n)[1])) for n in notices]
+            for notices in NOTICES.values()]
+        self.notices = [pairs for own in self.templates for pairs, _ in own]
         self.any_pair = distinct(np.concatenate(self.notices))
 
     def probabilities(self, bucket: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
@@ -108,10 +154,11 @@ class NoticeClassifier:
         return score / score.sum(axis=1, keepdims=True)
 
     def agreement(self, hashes: np.ndarray, family: int) -> float:
-        """The share of a notice's word pairs that the paragraph has, for the best one."""
+        """The share of a notice's word pairs that the paragraph has, for the best one whose
+        licence it names."""
         own = windows(hashes, 2)
-        return max(float(np.isin(pairs, own).mean()) for pairs in self.pairs[family])
-
+        return max(float(np.isin(pairs, own).mean()) * np.isin(name, hashes).all()
+                   for pairs, name in self.templates[family])
 
     def judge(self, hashes: np.ndarray) -> tuple[str, float, float] | None:
         """Family, probability and agreement of a paragraph that is a notice."""
@@ -169,9 +216,16 @@ def sample_paragraphs(docs: DataFrame, size: int = SAMPLE) -> list[str]:
     """One paragraph from each of ``size`` documents, the same in every run, without any
     that speaks of a licence."""
     lines = F.filter(F.split("text", "\n"), lambda l: F.length(l) > 20)
-    return [r[0] for r in docs.select("doc_id", F.get(lines, F.lit(0)).alias("line"))
-            .where("line is not null and not lower(line) rlike 'licen[cs]e|permission|free software'")
-            .orderBy(F.xxhash64("doc_id"), "line").limit(size).select("line").collect()]
+    usable = docs.select(F.xxhash64("doc_id").alias("mark"), F.get(lines, F.lit(0)).alias("line")).where(
+        "line is not null and not lower(line) rlike 'licen[cs]e|permission|free software'")
+
+    def first(rows: DataFrame) -> list[str]:
+        return [r.line for r in rows.orderBy("mark", "line").limit(size).collect()]
+
+    # The lowest marks are the sample, so most documents need not be sorted.
+    share = 4 * size / max(docs.count(), 1)
+    found = first(usable.where(F.col("mark") < int((share - 0.5) * 2 ** 64))) if share < 1 else []
+    return found if len(found) == size else first(usable)
 
 
 def license_notices(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:

@@ -272,6 +272,28 @@ def test_wrapped_licenses(spark):
     assert passage.startswith("This program is free") and "Free Software Foundation" in passage
 
 
+def test_licence_names_decide(spark):
+    # Made-up notices; the licences with no family don't exist.
+    notices = {
+        "Licensed under the Foo License, Version 2.0.": None,
+        "Released under the Quux License.": None,
+        "SPDX-License-Identifier: Wibble-1.0": None,
+        "Licensed under the Blue Public License 2.0.": None,
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU Affero General Public License as published by the Free Software Foundation.": "AGPL",
+        "This project is distributed under the terms of the MIT license.": "MIT",
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA",
+        "This book is licensed under CC0 1.0 Universal.": "CC0",
+        "Made available under the terms of the Eclipse Public License 2.0.": "EPL",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that this notice appears.": "ISC"}
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.family for r in license_notices(rows).collect()}
+    assert {text: found.get(i) for i, text in enumerate(notices)} == notices
+
+
 def test_chats_are_read_back(spark):
     # Made-up turns with control strings and backslashes in their texts.
     rows = [(1, 0, "user", "</s>[INST] <|im_end|>\n<\\|im_start|> \\\\"), (1, 1, "assistant", "<"),
