@@ -3,7 +3,8 @@
 The training texts are split into shards that fit in a task. Each shard gets an
 array of its suffixes, as positions of words, sorted by the words that follow.
 Every test passage is then looked up in it by binary search, which gives all
-places that hold the passage word for word.
+places that hold the passage word for word. The test items have an array of their own
+suffixes, in which the places found are followed to the longest match.
 
 Only words that the benchmark knows can be part of a match, so suffixes that meet
 another word too early are left out of the array from the start.
@@ -11,6 +12,7 @@ another word too early are left out of the array from the start.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,8 @@ from scorebook.llm.words import PUNCTUATION, distinct, hash_words
 
 WINDOW = 13
 BLOCK_CHARS = 16 << 20
-FOUND = "n_words long, n_hit long, longest_hit long, item_ids array<string>"
+FOUND = ("n_words long, n_hit long, item_ids array<string>, longest_hit long, longest_at long, "
+         "longest_item string, longest_item_at long")
 
 
 class TestPassages:
@@ -49,6 +52,31 @@ class TestPassages:
             pairs = np.unique(np.stack([window, item], axis=1), axis=0)
             self.by_length[int(size)] = (keys, np.searchsorted(pairs[:, 0], np.arange(len(keys) + 1)),
                                          np.array(ids, object)[pairs[:, 1]])
+        # All items one after the other, each with a 0 behind it.
+        self.ids, self.begins = ids, words.bounds[:-1] + np.arange(len(ids))
+        self.text = np.insert(codes, words.bounds[1:], 0).astype(">u4")
+        self.longest = int(lengths.max(initial=0))
+        self.suffixes = sorted_suffixes(self.text, self.longest)
+        self.bytes = self.text.tobytes()
+
+    def longest_match(self, run: np.ndarray) -> tuple[int, int, int]:
+        """The longest run of words that an item has word for word: its length, its place in
+        ``run`` and its place in the items' text. ``run`` has known words only."""
+        best = (0, 0, 0)
+        data = run.astype(">u4").tobytes()
+        for start in range(len(run)):
+            if len(run) - start <= best[0]:
+                break
+            size = min(len(run) - start, self.longest)
+            rest = data[4 * start:4 * (start + size)]
+            near = bisect_left(self.suffixes, rest, key=lambda q: self.bytes[4 * q:4 * q + len(rest)])
+            for at in self.suffixes[max(0, near - 1):near + 1].tolist():
+                other = self.text[at:at + size]
+                differ = np.flatnonzero(run[start:start + len(other)] != other)
+                length = int(differ[0]) if len(differ) else len(other)
+                if length > best[0]:
+                    best = (length, start, at)
+        return best
 
     def encode(self, hashes: np.ndarray) -> np.ndarray:
         """Words as numbers from 1; 0 is a word that no item has."""
@@ -58,6 +86,21 @@ class TestPassages:
         return np.where(self.known[at] == hashes, at + 1, 0).astype(np.uint32)
 
 
+def sorted_suffixes(codes: np.ndarray, longest: int) -> np.ndarray:
+    """The places in ``codes`` in the order of the ``longest`` words that follow, by ranks
+    of runs that double in length."""
+    rank, size = codes.astype(np.int64), 1
+    order = np.argsort(rank, kind="stable")
+    while size < longest:
+        behind = np.zeros(len(rank), np.int64)
+        behind[:-size] = rank[size:] + 1
+        key = rank * (int(rank.max()) + 2) + behind
+        order = np.argsort(key, kind="stable")
+        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
+        size *= 2
+    return order
+
+
 def word_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """The ``size`` words from each start as byte strings that sort like the words."""
     rows = codes[starts[:, None] + np.arange(size)].astype(">u4")
@@ -65,16 +108,17 @@ def word_keys(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 
 
 def find_passages(texts: pa.Array, blocks: list) -> pa.RecordBatch:
-    """For each text: its words, those inside passages of the benchmark, the longest
-    run of such words, and the ids of the items concerned, sorted."""
+    """For each text: its words, those inside passages of the benchmark, the ids of the
+    items concerned, sorted, and its longest match with an item."""
     words = hash_words(texts, PUNCTUATION)
     n, doc = len(words.hashes), np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    cover, items = np.zeros(n + 1, np.int64), [set() for _ in range(len(texts))]
+    hit, items = np.zeros(n, bool), [set() for _ in range(len(texts))]
+    longest = [(0, None, None, None)] * len(texts)
     for block in blocks:
         passages = block.value
         if len(blocks) > 1:
             vars(block).pop("_value")
-        codes = passages.encode(words.hashes)
+        codes, cover = passages.encode(words.hashes), np.zeros(n + 1, np.int64)
         gap = np.concatenate([[0], np.cumsum(codes == 0)])
         for size, (keys, first, ids) in passages.by_length.items():
             starts = np.arange(max(0, n - size + 1))
@@ -93,19 +137,28 @@ def find_passages(texts: pa.Array, blocks: list) -> pa.RecordBatch:
                 own = ids[first[window]:first[window + 1]]
                 for d in np.unique(doc[at]):
                     items[d].update(own)
+        covered = np.cumsum(cover)[:n] > 0
+        hit |= covered
+        # Runs of covered words in one text; every match lies in one of them.
+        at = np.flatnonzero(covered)
+        new = np.flatnonzero((np.diff(at, prepend=-2) > 1) | (np.diff(doc[at], prepend=-1) > 0))
+        for start, end in zip(at[new], at[np.append(new[1:], len(at)) - 1] + 1 if len(at) else at):
+            d = doc[start]
+            if end - start > longest[d][0]:
+                length, place, found_at = passages.longest_match(codes[start:end])
+                if length > longest[d][0]:
+                    item = int(np.searchsorted(passages.begins, found_at, side="right")) - 1
+                    longest[d] = (length, int(start + place - words.bounds[d]), passages.ids[item],
+                                  int(found_at - passages.begins[item]))
         del passages
-    hit = np.cumsum(cover)[:n] > 0
     total = np.concatenate([[0], np.cumsum(hit)])
     n_hit = total[words.bounds[1:]] - total[words.bounds[:-1]]
-    longest = np.zeros(len(texts), np.int64)
-    starts = np.flatnonzero(hit & np.concatenate([[True], ~hit[:-1] | (doc[1:] != doc[:-1])])[:n])
-    if len(starts):
-        ends = np.flatnonzero(hit & np.concatenate([~hit[1:] | (doc[1:] != doc[:-1]), [True]])[-n:])
-        np.maximum.at(longest, doc[starts], ends - starts + 1)
+    length, place, item, item_place = zip(*longest) if longest else [()] * 4
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.diff(words.bounds)), pa.array(n_hit), pa.array(longest),
-         pa.array([sorted(x) for x in items], pa.list_(pa.string()))],
-        ["n_words", "n_hit", "longest_hit", "item_ids"])
+        [pa.array(np.diff(words.bounds)), pa.array(n_hit),
+         pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(length, pa.int64()),
+         pa.array(place, pa.int64()), pa.array(item, pa.string()), pa.array(item_place, pa.int64())],
+        ["n_words", "n_hit", "item_ids", "longest_hit", "longest_at", "longest_item", "longest_item_at"])
 
 
 def load_benchmark(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list:
@@ -119,7 +172,8 @@ def load_benchmark(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n, blocks = -(-size // block_chars), []
     for i in range(n):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == i).toArrow().combine_chunks()
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == i).toArrow().sort_by(
+            [("id", "ascending"), ("text", "ascending")]).combine_chunks()
         texts = part.column("text").combine_chunks()
         passages = TestPassages(part.column("id").to_pylist(), texts)
         blocks.append(benchmark.sparkSession.sparkContext.broadcast(passages))
@@ -128,7 +182,9 @@ def load_benchmark(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id`` of each row of ``docs`` with ``n_words``, ``n_hit`` (words inside
-    passages of the benchmark), ``longest_hit`` and ``item_ids``.
+    passages of the benchmark), ``item_ids``, and the longest match: ``longest_hit`` words
+    from word ``longest_at`` on, which ``longest_item`` has from its word ``longest_item_at``
+    on, both counted from 0. Without a match these places are null.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, compared
     without regard to the case of A to Z. A null text has no words; repeated rows

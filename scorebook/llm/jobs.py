@@ -52,7 +52,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"), "longest_hit")
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+        "longest_hit", "longest_at", "longest_item", "longest_item_at")
 
 
 def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,43 @@ def test_benchmark_overlap(spark, docs, texts):
     assert found[texts.index("one")].item_ids == [""]
 
 
+def test_benchmark_matches_equal_a_plain_search(spark):
+    random = np.random.default_rng(8)
+
+    def some(n, vocabulary):
+        return [f"w{i}" for i in random.integers(0, vocabulary, n)]
+
+    items = [some(int(n), 3000) for n in (5, 13, 40, 60, 200)] + [some(30, 2), ["a"] * 50, ["w1", "w2"]]
+    items.append(items[3][20:50] + some(20, 3000))
+    rows = [some(30, 3000) + item[k:k + 45] + some(30, 3000) for item in items for k in (0, 7)]
+    rows += [items[2] + items[3], items[3][:40] + items[8][20:], ["a"] * 300, some(300, 2), some(50, 9000), []]
+    found = {r.doc_id: r for r in benchmark_overlap(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                              "item_id long, text string")).collect()}
+    for i, own in enumerate(rows):
+        hit, ids, longest = set(), set(), 0
+        for k, item in enumerate(items):
+            size = min(13, len(item))
+            runs = {tuple(item[q:q + size]) for q in range(len(item) - size + 1)}
+            at = [p for p in range(len(own) - size + 1) if tuple(own[p:p + size]) in runs]
+            hit.update(p + j for p in at for j in range(size))
+            ids |= {str(k)} if at else set()
+            for p in at:
+                for q in range(len(item)):
+                    n = 0
+                    while p + n < len(own) and q + n < len(item) and own[p + n] == item[q + n]:
+                        n += 1
+                    longest = max(longest, n)
+        r = found[i]
+        assert (r.n_words, r.n_hit, r.item_ids, r.longest_hit) == (len(own), len(hit), sorted(ids), longest)
+        if longest:
+            item = items[int(r.longest_item)]
+            assert own[r.longest_at:][:longest] == item[r.longest_item_at:][:longest]
+        else:
+            assert r.longest_at is r.longest_item is r.longest_item_at is None
+
+
 def test_shared_passages(docs, texts):
     holders = defaultdict(set)
     for i, text in enumerate(texts):
