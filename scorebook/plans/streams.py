@@ -43,14 +43,18 @@ def feed_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(state, f"{out}/table")
 
 
-def feed_final_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished-games table upserted from the feed stream, corrections applied."""
-    out = _dirs(spark, data_dir, "feed_final_games")
+def _final_games(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    out = _dirs(spark, data_dir, job)
     stream = SF.feed_stream(spark, _source(data_dir, "score_feed"))
     games = SF.run_final_games(stream, f"{out}/changes", f"{out}/_checkpoint")
     return write_and_read(games, f"{out}/table")
 
 
+def feed_final_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished-games table upserted from the feed stream, corrections applied."""
+    return _final_games(spark, data_dir, "feed_final_games")
+
+
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated feed table maintained from the feed stream."""
     out = _dirs(spark, data_dir, "feed_dedupe")
@@ -76,7 +80,8 @@ def live_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_standings_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """All standings columns from the finished games of the feed, written as a table."""
-    table = SF.season_standings(feed_final_games(spark, data_dir), roster_frame(spark, data_dir))
+    table = SF.season_standings(_final_games(spark, data_dir, "feed_standings"),
+                                roster_frame(spark, data_dir))
     return write_and_read(table, f"{dataset_dir(spark, data_dir)}/feed_standings")
 
 
