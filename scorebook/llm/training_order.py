@@ -18,7 +18,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorebook.llm.slices import small_slices
-from scorebook.llm.words import AS_WRITTEN, distinct, hash_spans, hash_words, mixed
+from scorebook.llm.words import AS_WRITTEN, distinct, hash_spans, mixed, word_spans
 from scorebook.session import cut_lineage
 
 LENGTH = 1024
@@ -63,9 +63,11 @@ class Tokenizer:
 
     def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
-        self.encode = tiktoken.Encoding(
-            "corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding(
+            "corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values()) + 1
+        self.width = np.zeros(self.end, np.int64)
+        self.width[list(ranks.values())] = list(map(len, ranks))
         self.forget()
 
     def forget(self) -> None:
@@ -73,48 +75,75 @@ class Tokenizer:
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.tokens = np.zeros(0, np.uint16)
 
-    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, an end token after each text that isn't empty, and
-        where each text's tokens begin."""
-        words = hash_words(texts)
-        # A piece is a word with the white space before it; merges never cross pieces.
-        filled = np.flatnonzero(np.diff(words.texts))
-        ends = distinct(np.concatenate([words.ends, words.texts[1:][filled]]))
+    def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all pieces and how many each has. Pieces that begin with white space
+        and end without it are encoded as one text: no match of the pattern crosses them."""
+        texts = [str(piece, "utf-8") for piece in pieces]
+        joined = np.array([text[0] in " \t\n\v\f\r" and not text[-1].isspace() for text in texts],
+                          bool)
+        alone = [self.encoding.encode_ordinary(texts[i]) for i in np.flatnonzero(~joined)]
+        tokens = self.encoding.encode_to_numpy(
+            "".join(compress(texts, joined)), disallowed_special=()).astype(np.uint16)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))[joined]
+        last = np.searchsorted(np.cumsum(self.width[tokens]), np.cumsum(sizes)) + 1
+        count = np.empty(len(pieces), np.int64)
+        count[joined] = np.diff(last, prepend=0)
+        count[~joined] = list(map(len, alone))
+        out = np.empty(count.sum(), np.uint16)
+        of_joined = np.repeat(joined, count)
+        out[of_joined] = tokens
+        out[~of_joined] = list(chain.from_iterable(alone))
+        return out, count
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each piece of the texts, the texts that aren't empty, and their last
+        pieces. A piece is a word with the white space before it; merges never cross pieces."""
+        _, word_ends, bytes_, at = word_spans(texts)
+        filled = np.flatnonzero(np.diff(at))
+        ends = distinct(np.concatenate([word_ends, at[1:][filled]]))
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
-        hashes = hash_spans(words.data, starts, ends, AS_WRITTEN)
+        hashes = hash_spans(bytes_, starts, ends, AS_WRITTEN)
         order = np.argsort(hashes)
         hashes = hashes[order]
         fresh = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
         piece = np.empty(len(order), np.int64)
         piece[order] = np.cumsum(fresh) - 1
-        hashes, at = hashes[fresh], order[fresh]
+        hashes, first = hashes[fresh], order[fresh]
         if len(self.number) > 1_000_000:
             self.forget()
         new = [i for i, h in enumerate(hashes.tolist()) if h not in self.number]
-        data = words.data.tobytes()
-        found = [self.encode(str(data[a:b], "utf-8"))
-                 for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-        self.number.update(zip(hashes[new].tolist(),
-                               range(len(self.count), len(self.count) + len(new))))
-        count = np.array([len(x) for x in found], np.int64)
-        self.first = np.concatenate([self.first, len(self.tokens) + np.cumsum(count) - count])
-        self.count = np.concatenate([self.count, count])
-        self.tokens = np.concatenate(
-            [self.tokens, np.fromiter(chain.from_iterable(found), np.uint16, count.sum())])
+        if new:
+            data = bytes_.tobytes()
+            tokens, count = self._encode(
+                [data[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            self.number.update(zip(hashes[new].tolist(),
+                                   range(len(self.count), len(self.count) + len(new))))
+            self.first = np.concatenate([self.first, len(self.tokens) + np.cumsum(count) - count])
+            self.count = np.concatenate([self.count, count])
+            self.tokens = np.concatenate([self.tokens, tokens])
         number = np.fromiter(map(self.number.__getitem__, hashes.tolist()), np.int64,
                              len(hashes))[piece]
+        return number, filled, np.searchsorted(ends, at[1:][filled])
+
+    def bounds(self, texts: pa.Array) -> np.ndarray:
+        """Where each text's tokens begin in what ``tokenize`` gives, and where the last end."""
+        number, filled, last = self._look_up(texts)
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[filled] = np.diff(np.cumsum(self.count[number])[last], prepend=0) + 1
+        return np.concatenate([[0], np.cumsum(sizes)])
+
+    def tokenize(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of all texts, an end token after each text that isn't empty."""
+        number, _, last = self._look_up(texts)
         count, first = self.count[number], self.first[number]
         # One more place after the last piece of each text, for the end token.
-        last = np.searchsorted(ends, words.texts[1:][filled])
         room = count.copy()
         room[last] += 1
         begin = np.cumsum(room) - room
         out = np.full(room.sum(), self.end, np.uint16)
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         out[np.repeat(begin, count) + inner] = self.tokens[np.repeat(first, count) + inner]
-        sizes = np.zeros(len(texts), np.int64)
-        sizes[filled] = np.diff(np.concatenate([[0], begin[last] + room[last]]))
-        return out, np.concatenate([[0], np.cumsum(sizes)])
+        return out
 
 
 @lru_cache(1)
@@ -135,7 +164,7 @@ def _locate(ranks, length: int):
         tokenizer, done, part = worker_tokenizer(ranks), 0, TaskContext.get().partitionId()
         for batch in batches:
             for rows in small_slices(batch):
-                begin = done + tokenizer.tokenize(rows.column("text"))[1]
+                begin = done + tokenizer.bounds(rows.column("text"))
                 done = begin[-1]
                 doc = np.flatnonzero(np.diff(begin))
                 first, last = begin[doc] // length, (begin[doc + 1] - 1) // length
@@ -168,7 +197,7 @@ def _sequences(ranks, length: int, firsts, n: int, seed: int):
 
         for batch in batches:
             for part in small_slices(batch):
-                rest = np.concatenate([rest, tokenizer.tokenize(part.column("text"))[0]])
+                rest = np.concatenate([rest, tokenizer.tokenize(part.column("text"))])
                 whole = len(rest) // length * length
                 yield cut(rest[:whole])
                 rest = rest[whole:]

@@ -88,7 +88,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mixed(hashes)
 
 
-def hash_words(texts: pa.Array, breaks: np.ndarray = WHITESPACE) -> Words:
+def word_spans(texts: pa.Array, breaks: np.ndarray = WHITESPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``starts``, ``ends``, ``data`` and ``texts`` of ``Words``."""
     data, at = text_bytes(texts)
     inside = np.concatenate([~breaks[data], [False]])
     begins = np.zeros(len(data) + 1, bool)
@@ -96,8 +98,12 @@ def hash_words(texts: pa.Array, breaks: np.ndarray = WHITESPACE) -> Words:
     follows = np.concatenate([[False], inside[:-1]]) & ~begins
     starts = np.flatnonzero(inside & ~follows)
     ends = np.flatnonzero(inside[:-1] & ~follows[1:] | inside[:-1] & ~inside[1:]) + 1
-    hashes = hash_spans(data, starts, ends)
-    return Words(hashes, np.searchsorted(starts, at), starts, ends, data, at)
+    return starts, ends, data, at
+
+
+def hash_words(texts: pa.Array, breaks: np.ndarray = WHITESPACE) -> Words:
+    starts, ends, data, at = word_spans(texts, breaks)
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, at), starts, ends, data, at)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -26,7 +26,7 @@ from scorebook.llm.shared_passages import shared_passages
 from scorebook.llm.signature_join import near_duplicates, remove_near_duplicates
 from scorebook.llm.suffix_tree import (
     count_equal, grams, grow_tree, score_texts, symbol_stream)
-from scorebook.llm.training_order import permute, write_training_order
+from scorebook.llm.training_order import Tokenizer, permute, write_training_order
 
 SCHEMA = "doc_id long, text string, source string, size string, block string"
 
@@ -356,3 +356,15 @@ def test_filters_keep_columns(spark, docs):
     for kept in (keep_good_documents(docs), remove_near_duplicates(docs), mix_documents(docs),
                  remove_contaminated(docs, bench)):
         assert kept.columns == docs.columns and 0 < kept.count() <= 2 * docs.count()
+
+
+def test_pieces_are_encoded_as_if_alone():
+    tokenizer = Tokenizer({bytes([i]): i for i in range(256)} | {b" a": 256, b"bc": 257, b"\xc2\xa0": 258})
+    pieces = ["a", " a", "\n\n bc's", " a\u00a0", "  abc", "\t\u00e9\u4e2d", " \n", " 'tis!?\x1c", "\u3000x"]
+    tokens, count = tokenizer._encode([piece.encode() for piece in pieces])
+    alone = [tokenizer.encoding.encode_ordinary(piece) for piece in pieces]
+    assert count.tolist() == [len(one) for one in alone]
+    assert tokens.tolist() == [token for one in alone for token in one]
+    texts = pa.array(["a bc", None, "", " a\u00a0  abc \n", "bc"])
+    assert tokenizer.bounds(texts).tolist() == [0, 4, 4, 4, 12, 14]
+    assert len(tokenizer.tokenize(texts)) == 14
