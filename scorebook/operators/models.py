@@ -98,9 +98,10 @@ def ranking_model(games: DataFrame, standings: DataFrame) -> DataFrame:
     two teams' scores, plus a home term, predicts the margin of their games.
     Teams are then ranked by score within their division.
     """
-    stats = standings.select(*GROUP, "team", "school_id", "class_code",
-                             *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c)
-                               for c in RANKING_FEATURES])
+    # Used by the fit and the ranking.
+    stats = cut_lineage(standings.select(
+        *GROUP, "team", "school_id", "class_code",
+        *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in RANKING_FEATURES]))
     named = stats.groupBy(*GROUP, "team").agg(
         *[F.avg(c).alias(c) for c in RANKING_FEATURES])
     home = named.select(*GROUP, F.col("team").alias("home_team"),
@@ -111,10 +112,13 @@ def ranking_model(games: DataFrame, standings: DataFrame) -> DataFrame:
     rows = rows.select(
         (F.col("home_score") - F.col("away_score")).cast("double").alias("margin"),
         *[(F.col(f"h_{c}") - F.col(f"a_{c}")).alias(c) for c in RANKING_FEATURES])
+    # The fit reads its rows several times.
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = Pipeline(stages=[
         VectorAssembler(inputCols=RANKING_FEATURES, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="margin", regParam=0.01),
     ]).fit(rows)
+    rows.unpersist()
     weights = fitted.stages[-1].coefficients.toArray().tolist()
     score = sum((F.col(c) * F.lit(float(w)) for c, w in zip(RANKING_FEATURES, weights)),
                 F.lit(0.0))

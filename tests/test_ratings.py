@@ -124,3 +124,23 @@ def test_sparse_solver_matches_dense():
     assert abs(sparse[:half].sum()) < 1e-9 and abs(sparse[half:].sum()) < 1e-9
     colley = R._conjugate_gradient(degree + 2, rows, cols, ones, b)
     assert np.abs(colley - np.linalg.solve(np.diag(degree + 2) - between, b)).max() < 1e-9
+
+
+def test_ranking_model_computes_its_inputs_once(spark, small_dir):
+    from scorebook.operators.models import ranking_model
+    from scorebook.plans.standings import archive_frame, standings_frame
+
+    def counted(df):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(count, df.schema), seen
+
+    games, standings = archive_frame(spark, small_dir), standings_frame(spark, small_dir)
+    (counted_games, seen_games), (counted_standings, seen_standings) = map(counted, (games, standings))
+    assert ranking_model(counted_games, counted_standings).count() == standings.count()
+    assert seen_games.value == games.count()
+    assert seen_standings.value == standings.count()
