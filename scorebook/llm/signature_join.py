@@ -295,9 +295,13 @@ def remove_near_duplicates(docs: DataFrame, shingle: int = SHINGLE,
     marked = docs.mapInArrow(_mark_rows, StructType([
         *docs.schema.fields, StructField("_copy_1", LongType()), StructField("_copy_2", LongType()),
         StructField("_has_words", BooleanType())]))
+    # No join key, unlike eqNullSafe: so the texts are dealt out by their marks only, which also
+    # serves to drop the copies, and are shuffled once.
+    same_id = F.coalesce(F.col("doc_id") == F.col("component_id"),
+                         F.col("doc_id").isNull() & F.col("component_id").isNull())
     kept = (marked.where("_has_words")
             .join(firsts, (F.col("_copy_1") == F.col("c1")) & (F.col("_copy_2") == F.col("c2"))
-                  & F.col("doc_id").eqNullSafe(F.col("component_id")))
+                  & same_id)
             .dropDuplicates(["_copy_1", "_copy_2"]))
     return kept.select(*docs.columns).unionByName(
         marked.where("not _has_words").select(*docs.columns))

@@ -368,3 +368,14 @@ def test_pieces_are_encoded_as_if_alone():
     texts = pa.array(["a bc", None, "", " a\u00a0  abc \n", "bc"])
     assert tokenizer.bounds(texts).tolist() == [0, 4, 4, 4, 12, 14]
     assert len(tokenizer.tokenize(texts)) == 14
+
+
+def test_kept_texts_are_shuffled_once(spark, docs):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = remove_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert len(re.findall(r"Exchange hashpartitioning\(_copy_1", plan)) == 1
