@@ -18,6 +18,11 @@ are still in different components are compared. So no link is lost, while a larg
 group of copies costs a few comparisons for each copy. Every link is
 confirmed on the full sets.
 
+A large group can have many documents around it that are not quite alike enough. In long
+lists, documents are therefore described by their differences from the group's middle. These
+decide whether two documents are linked, so that only links leave the comparison and no
+texts have to be brought together for it.
+
 Texts with the same words are one document here, with a number of its own. So rows that
 repeat a ``doc_id`` or have none are linked by their texts like all others.
 """
@@ -41,6 +46,8 @@ PERCENT = 80
 COORDINATES = 32
 MATCHES = 16
 HUB_ROUNDS = 2
+LONG_LIST = 64
+MIDDLE_OF = 15
 SKETCH = 8
 SKETCH_COLUMNS = [f"bits_{i}" for i in range(SKETCH)]
 
@@ -152,23 +159,91 @@ def _hub_pairs(placed: DataFrame, seed: int) -> DataFrame:
             .select(F.col("top.id").alias("a"), F.col("hub.top.id").alias("b")).distinct())
 
 
-def _split_pairs(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in one list but in different components that can be linked.
-    Documents of a list's largest component are only compared with the others."""
+def _split_lists(placed: DataFrame) -> DataFrame:
+    """The postings of lists with several components, with the largest one as ``main``."""
     sizes = placed.groupBy("pair", "component").agg(F.count("*").alias("n"))
     largest = (sizes.groupBy(F.col("pair").alias("p"))
                .agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                    F.count("*").alias("n_components")).where("n_components > 1"))
-    split = (placed.join(largest, F.col("pair") == F.col("p"))
-             .withColumn("in_main", F.col("component") == F.col("main"))
-             .join(sketches, "id").select("pair", "id", "component", "in_main", *SKETCH_COLUMNS))
-    small = split.where("not in_main").select(
-        F.col("pair").alias("p"), F.col("id").alias("a"), F.col("component").alias("c"),
-        *[F.col(c).alias(f"other_{c}") for c in SKETCH_COLUMNS])
-    return (small.join(split, (F.col("p") == F.col("pair")) & (F.col("c") != F.col("component"))
+                    F.sum("n").alias("n_listed"), F.count("*").alias("n_components"))
+               .where("n_components > 1"))
+    return cut_lineage(placed.join(largest, F.col("pair") == F.col("p")).select(
+        "pair", "id", "component", "main", (F.col("n_listed") > LONG_LIST).alias("is_long")))
+
+
+def _sets(size: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_slices(batch):
+                every, bounds = shingles(hash_words(part.column("text")), size)
+                own = [distinct(every[a:b]) for a, b in zip(bounds, bounds[1:])]
+                ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
+                flat = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(ends, pa.array(flat))],
+                    ["id", "marks"])
+    return sets
+
+
+def _differences(split: DataFrame, known: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """How the documents of long lists differ from the middle of the list's ``main`` component.
+
+    The middle holds the shingles of more than half of some members; any set would give right
+    links, this one gives few differences. With ``d`` differences and ``n`` shingles, a
+    document is ``(100 + percent) * d - (100 - percent) * n`` ``away``. Two documents are linked
+    exactly if their sum of these is at most ``2 * (100 + percent)`` times the number of
+    differences they share. So all whose sum with the nearest member is not above 0 are linked
+    with it (``nearest``), without a comparison. Documents far from the middle have no row.
+    """
+    members = split.where("is_long").select("main", "id", "component").distinct()
+    sets = (known.select("id", "text").join(members.select("id").distinct(), "id", "left_semi")
+            .mapInArrow(_sets(shingle), "id long, marks array<long>"))
+    picked = (members.where("component = main")
+              .groupBy("main", F.pmod(F.xxhash64("id"), F.lit(MIDDLE_OF)).alias("slot"))
+              .agg(F.min("id").alias("id")))
+    middles = (picked.join(sets, "id").select("main", F.explode("marks").alias("mark"))
+               .groupBy("main", "mark").agg(F.count("*").alias("n"))
+               .join(picked.groupBy("main").agg(F.count("*").alias("n_picked")), "main")
+               .where("2 * n > n_picked").groupBy("main").agg(F.collect_list("mark").alias("middle")))
+    n_differences, n_marks = F.size("differences"), F.size("marks")
+    away = (100 + percent) * n_differences - (100 - percent) * n_marks
+    near = cut_lineage(
+        members.join(sets, "id").join(middles, "main")
+        .withColumn("differences", F.concat(F.array_except("marks", "middle"),
+                                            F.array_except("middle", "marks")))
+        .where(3 * n_differences <= n_marks + F.size("middle"))
+        .select("main", "id", "component", "differences", away.cast("long").alias("away")))
+    nearest = near.where("component = main").groupBy("main").agg(
+        F.min(F.struct("away", "id")).alias("least"))
+    return near.join(nearest, "main", "left").select(
+        "main", "id", "component", "differences", "away",
+        F.when(F.col("away") + F.col("least.away") <= 0, F.col("least.id")).alias("nearest"))
+
+
+def _split_pairs(split: DataFrame, near: DataFrame, sketches: DataFrame,
+                 percent: int) -> DataFrame:
+    """Pairs of documents in one list but in different components that can be linked, and
+    whether they are ``sure`` to be. Documents of a list's largest component are only
+    compared with the others."""
+    columns = ["component", "differences", "away", *SKETCH_COLUMNS]
+    apart = near.select(F.col("main").alias("m"), F.col("id").alias("i"), "differences", "away",
+                        "nearest", F.lit(True).alias("long"))
+    listed = (split.join(apart, (F.col("id") == F.col("i")) & (F.col("main") == F.col("m"))
+                         & (F.col("is_long") == F.col("long")), "left")
+              .withColumn("component", F.when(F.col("nearest").isNotNull(), F.col("main"))
+                          .otherwise(F.col("component")))
+              .withColumn("in_main", F.col("component") == F.col("main"))
+              .join(sketches, "id").select("pair", "id", "in_main", *columns))
+    small = listed.where("not in_main").select(
+        F.col("pair").alias("p"), F.col("id").alias("a"),
+        *[F.col(c).alias(f"other_{c}") for c in columns])
+    sure = F.col("away").isNotNull() & F.col("other_away").isNotNull()
+    shared = F.size(F.array_intersect("differences", "other_differences"))
+    linked = F.col("away") + F.col("other_away") <= 2 * (100 + percent) * shared
+    return (small.join(listed, (F.col("p") == F.col("pair"))
+                       & (F.col("other_component") != F.col("component"))
                        & (F.col("in_main") | (F.col("a") < F.col("id")))
-                       & _maybe_alike(percent))
-            .select("a", F.col("id").alias("b")).distinct())
+                       & F.when(~_maybe_alike(percent), False).when(sure, linked).otherwise(True))
+            .select("a", F.col("id").alias("b"), sure.alias("sure")).distinct())
 
 
 def _sketch(size: int):
@@ -253,8 +328,15 @@ def _group_texts(docs: DataFrame, signed: DataFrame, shingle: int, percent: int)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).withColumnRenamed("id", "member")
         placed = _placed(posted, groups)
-    rest = confirmed(_split_pairs(placed, sketches, percent))
-    groups = connected_components(links.unionByName(rest)).withColumnRenamed("id", "member")
+    split = _split_lists(placed)
+    near = _differences(split, known, shingle, percent)
+    pairs = cut_lineage(_split_pairs(split, near, sketches, percent))
+    for more in (near.where("nearest is not null and component != main")
+                 .select(F.col("id").alias("a"), F.col("nearest").alias("b")),
+                 pairs.where("sure").select("a", "b"),
+                 confirmed(pairs.where("not sure").select("a", "b"))):
+        links = links.unionByName(more)
+    groups = connected_components(links).withColumnRenamed("id", "member")
     placed = copies.join(groups, F.col("id") == F.col("member"), "left").select(
         "copy_1", "copy_2", "doc_id", "id", F.coalesce("component", "id").alias("component"))
     firsts = placed.groupBy("component").agg(

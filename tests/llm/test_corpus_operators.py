@@ -6,6 +6,7 @@ import glob
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.llm import signature_join
 from scorebook.llm.benchmark_overlap import benchmark_overlap, remove_contaminated
 from scorebook.llm.chat_format import chat_digests
 from scorebook.llm.host_rules import MEASURES, keep_good_documents, measure_texts, quality_verdicts
@@ -100,6 +102,40 @@ def test_near_duplicates(docs, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_texts_around_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    """Made-up texts: 150 near copies, and 100 with more changes, most of them not alike enough."""
+    rng, rows, sets = random.Random(5), [], []
+    for i in range(250):
+        own = [f"w{k}" for k in range(150)]
+        for at in rng.sample(range(0, 150, 2), 1 if i < 150 else 4):
+            own[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(own)))
+        sets.append({tuple(own[k:k + 5]) for k in range(146)})
+    group = list(range(250))
+    for a, b in combinations(range(250), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    compared, confirm = spark.sparkContext.accumulator(0), signature_join._confirm
+
+    def counted(*args):
+        def run(batches):
+            def seen():
+                for batch in batches:
+                    compared.add(batch.num_rows)
+                    yield batch
+            return inner(seen())
+        inner = confirm(*args)
+        return run
+
+    monkeypatch.setattr(signature_join, "_confirm", counted)
+    found = {r.doc_id: r.component_id for r in
+             near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(group))
+    assert 50 < len(set(group)) < 102
+    assert compared.value < 40 * len(rows)
+
+
 def test_near_duplicates_with_repeated_and_null_ids(spark):
     def text(name, last):
         return " ".join(f"{name}{i}" for i in range(100)) + f" {last}"
